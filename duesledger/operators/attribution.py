@@ -5,8 +5,9 @@ by id, as the administration stores them: the organisation's type and
 activity are not checked. Instead of joining the whole partner table five
 times, a lookup table holds only the partner rows that some partner refers
 to (as branch, recruiter or parent) - in practice the organisations. Its size
-is checked at run time by adaptive execution, which broadcasts it when small
-and falls back to a sort-merge join otherwise.
+is checked once, when it is stored (:func:`sized_lookup`): up to a row limit
+it is broadcast to every task, so the member rows are never shuffled for the
+lookups; beyond it the joins fall back to sort-merge.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from duesledger.config import DEFAULT_RULES, SettlementRules
 from duesledger.functions.money import per_member_amount, zero_fee
+from duesledger.functions.sizing import broadcast_if_small
 
 LINK_COLUMNS = ("default_branch_id", "chosen_branch_id", "recruiter_id", "parent_id")
 
@@ -44,6 +46,11 @@ def partner_lookup(partners: DataFrame) -> DataFrame:
     )
 
 
+def sized_lookup(partners: DataFrame, rules: SettlementRules = DEFAULT_RULES) -> DataFrame:
+    """:func:`partner_lookup`, stored once and broadcast when its size allows."""
+    return broadcast_if_small(partner_lookup(partners), rules.broadcast_row_limit)
+
+
 def _role(lookup: DataFrame, role: str, *columns: str) -> DataFrame:
     """The lookup with columns prefixed by ``role``, for one self-join."""
     return lookup.select(

@@ -6,15 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duesledger.config import DEFAULT_RULES, SettlementRules
-from duesledger.operators.attribution import attribute, partner_lookup
+from duesledger.operators.attribution import attribute, sized_lookup
 from duesledger.operators.calendar import SettlementRuns
 from duesledger.operators.cohorts import settled_members
 from duesledger.schemas import LEDGER
 from duesledger.sources.tables import SettlementTables
 
 
-def ledger_types(attributed: DataFrame, rules: SettlementRules = DEFAULT_RULES) -> DataFrame:
-    """Project attributed members onto the ledger's declared columns and types."""
+def ledger_types(
+    attributed: DataFrame, rules: SettlementRules = DEFAULT_RULES, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Project attributed members onto the ledger's declared columns and types.
+
+    ``keep`` names further columns of the member (such as
+    ``default_branch_id``) to carry along after the ledger columns.
+    """
     derived = {
         "new_member_id": F.when(
             F.col("cohort") == F.lit(rules.new_label), F.col("member_id").cast("string")
@@ -24,7 +30,8 @@ def ledger_types(attributed: DataFrame, rules: SettlementRules = DEFAULT_RULES)
     }
     with_derived = attributed.withColumns(derived)
     return with_derived.select(
-        *[F.col(field.name).cast(field.dataType).alias(field.name) for field in LEDGER.fields]
+        *[F.col(field.name).cast(field.dataType).alias(field.name) for field in LEDGER.fields],
+        *keep,
     )
 
 
@@ -33,8 +40,9 @@ def member_ledger(
     runs: SettlementRuns,
     rules: SettlementRules = DEFAULT_RULES,
     lookup: DataFrame | None = None,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Cohort, attribution and per-member amounts of every settled member of the runs."""
     settled = settled_members(tables.partners, tables.lines, tables.products, runs, rules)
-    lookup = partner_lookup(tables.partners) if lookup is None else lookup
-    return ledger_types(attribute(settled, lookup, rules), rules)
+    lookup = sized_lookup(tables.partners, rules) if lookup is None else lookup
+    return ledger_types(attribute(settled, lookup, rules), rules, keep)

@@ -253,3 +253,176 @@ LEDGER_HISTORY_SQL = f"""WITH {ledger_ctes(HISTORY)}
 SELECT year, period, member_id, branch_id, branch, branch_fee, recruiter_id, premium, umbrella_id,
     umbrella_fee, cohort
 FROM ledger"""
+
+AUDIT_DUPLICATES_SQL = f"""WITH {ledger_ctes(DEC2024)},
+numbered AS (
+    SELECT member_id, branch_id, branch,
+        ROW_NUMBER() OVER (PARTITION BY member_id ORDER BY branch DESC NULLS FIRST) AS rn
+    FROM ledger
+)
+SELECT a.member_id, a.branch_id, a.branch, CAST(x.rn AS INTEGER) AS rank
+FROM ledger a JOIN numbered x ON x.member_id = a.member_id WHERE x.rn > 1"""
+
+CANCELLATION_DATES_SQL = """SELECT partner_id, MAX(date_cancel) AS canceled_on
+FROM membership_lines WHERE date_cancel IS NOT NULL GROUP BY partner_id"""
+
+AUDIT_ORPHAN_PREMIUMS_SQL = f"""WITH {ledger_ctes(Y2024)}
+SELECT year, period, member_id, recruiter_id, recruiter, premium FROM ledger
+WHERE premium <> 0 AND (recruiter = '' OR recruiter_id = 0)"""
+
+AUDIT_MEMBER_DETAIL_SQL = f"""WITH {ledger_ctes(DEC2024)},
+canc AS (SELECT partner_id, MAX(date_cancel) AS latest_cancel FROM membership_lines
+         WHERE date_cancel IS NOT NULL GROUP BY partner_id)
+SELECT l.member_id, l.cohort, l.branch_id, m.status,
+    COALESCE(CAST(m.created_at AS DATE), m.member_since) AS joined_on,
+    m.member_since, m.stopped_on, m.paid_on, m.renewed_on, m.ends_on, m.canceled_on,
+    c.latest_cancel, m.active
+FROM ledger l JOIN p m ON m.id = l.member_id LEFT JOIN canc c ON c.partner_id = l.member_id"""
+
+TRACE_MEMBERS_SQL = f"""WITH {ledger_ctes(DEC2024)}
+SELECT member_id, cohort, branch_id, branch, recruiter_id, recruiter, premium FROM ledger
+WHERE member_id IN (100000, 100007, 100042, 100777) OR strpos(recruiter, 'Fair') > 0"""
+
+AUDIT_PAYEE_NAMES_SQL = f"""WITH {statement_ctes(DEC2024)},
+named AS (
+    SELECT DISTINCT id, name FROM (
+        SELECT org_id AS id, org AS name FROM payees
+        UNION ALL
+        SELECT id, name FROM p WHERE id IN (SELECT recruiter_id FROM p WHERE recruiter_id IS NOT NULL)
+    ) x WHERE name IS NOT NULL
+)
+SELECT c.id AS org_id, c.name, n.k AS namesakes
+FROM named c JOIN (SELECT name, COUNT(DISTINCT id) AS k FROM named GROUP BY name HAVING COUNT(DISTINCT id) > 1) n
+  ON n.name = c.name"""
+
+AUDIT_DANGLING_LINKS_SQL = """WITH p AS (SELECT * FROM partners UNION ALL SELECT * FROM organisations),
+links AS (
+    SELECT id AS partner_id, 'default_branch' AS link, default_branch_id AS target_id FROM p
+    UNION ALL SELECT id, 'chosen_branch', chosen_branch_id FROM p
+    UNION ALL SELECT id, 'recruiter', recruiter_id FROM p
+    UNION ALL SELECT id, 'parent', parent_id FROM p
+)
+SELECT partner_id, link, target_id FROM links
+WHERE target_id IS NOT NULL AND target_id NOT IN (SELECT id FROM p)"""
+
+AUDIT_UNCLASSIFIED_PAYERS_SQL = f"""WITH {ledger_ctes(DEC2024)},
+payers AS (
+    SELECT DISTINCT partner_id AS member_id FROM paid
+    WHERE date_from <= DATE '2024-12-31' AND date_to >= DATE '2024-01-01'
+)
+SELECT y.member_id,
+    CASE WHEN y.member_id NOT IN (SELECT id FROM p) THEN 'no_partner'
+         WHEN y.member_id NOT IN (SELECT id FROM elig) THEN 'ineligible'
+         WHEN y.member_id IN (SELECT member_id FROM cand WHERE year = 2024) THEN 'tenure'
+         ELSE 'window' END AS reason
+FROM payers y WHERE y.member_id NOT IN (SELECT member_id FROM cohorts)"""
+
+AUDIT_UNRECONCILED_PAYMENTS_SQL = f"""WITH {ledger_ctes(DEC2024)},
+terms AS (SELECT DISTINCT line_id, partner_id, date_from FROM paid WHERE year(date_from) = 2024),
+pays AS (SELECT move_line_id, partner_id, date_from FROM payments
+         WHERE reconciled_on IS NOT NULL AND year(date_from) = 2024)
+SELECT 'term_unpaid' AS kind, t.line_id AS id, t.partner_id, t.date_from FROM terms t
+WHERE NOT EXISTS (SELECT 1 FROM pays y WHERE y.partner_id = t.partner_id AND y.date_from = t.date_from)
+UNION ALL
+SELECT 'payment_unmatched', y.move_line_id, y.partner_id, y.date_from FROM pays y
+WHERE NOT EXISTS (SELECT 1 FROM terms t WHERE y.partner_id = t.partner_id AND y.date_from = t.date_from)"""
+
+EFFECTIVE_PAYMENT_DATES_SQL = f"""WITH {ledger_ctes(DEC2024)},
+terms AS (SELECT DISTINCT line_id, partner_id, date_from FROM paid)
+SELECT t.line_id, t.partner_id, t.date_from,
+    COALESCE((SELECT MAX(reconciled_on) FROM payments y
+              WHERE y.partner_id = t.partner_id AND y.date_from = t.date_from), t.date_from) AS effective_paid_on,
+    (SELECT MAX(reconciled_on) FROM payments y
+     WHERE y.partner_id = t.partner_id AND y.date_from = t.date_from) IS NOT NULL AS reconciled
+FROM terms t"""
+
+NEW_BY_CREATION_DATE_SQL = f"""WITH {ledger_ctes(Y2024)},
+j AS (SELECT id, COALESCE(CAST(created_at AS DATE), member_since) AS joined_on FROM elig)
+SELECT r.year, r.period, j.id AS member_id, j.joined_on FROM runs r JOIN j
+  ON j.joined_on BETWEEN r.year_start AND r.new_to"""
+
+RENEWALS_WITH_LATE_CANCEL_SQL = f"""WITH {ledger_ctes(Y2024)}
+SELECT DISTINCT 2024 AS year, e.id AS member_id
+FROM ml l JOIN elig e ON e.id = l.partner_id
+WHERE l.product_id IN (SELECT id FROM products WHERE is_membership)
+  AND (l.state = 'paid' OR (l.state = 'canceled' AND l.date_cancel > DATE '2024-12-31'))
+  AND l.date_from <= DATE '2024-08-31' AND l.date_to > DATE '2024-01-01'"""
+
+
+def renewals_by_period_sql(overrides: bool) -> str:
+    window = "runs"
+    extra = ""
+    if overrides:
+        extra = """,
+ov AS (SELECT DISTINCT year, period, renewal_from, renewal_to FROM calendar_overrides),
+wins AS (
+    SELECT r.year, r.period, r.year_start,
+        COALESCE(o.renewal_from, r.renewal_from) AS renewal_from,
+        COALESCE(o.renewal_to, r.renewal_to) AS renewal_to
+    FROM runs r LEFT JOIN ov o ON o.year = r.year AND o.period = r.period
+)"""
+        window = "wins"
+    return f"""WITH {ledger_ctes(Y2024)}{extra}
+SELECT DISTINCT w.year, w.period, l.partner_id AS member_id
+FROM {window} w JOIN paid l ON
+    CASE WHEN w.period = 'APR' THEN l.date_to > w.year_start
+        AND (l.date_from BETWEEN w.renewal_from AND w.renewal_to OR w.year_start BETWEEN l.date_from AND l.date_to)
+    ELSE l.date_from BETWEEN w.renewal_from AND w.renewal_to END"""
+
+
+RENEWALS_BY_PERIOD_SQL = renewals_by_period_sql(False)
+RENEWALS_BY_OVERRIDDEN_PERIOD_SQL = renewals_by_period_sql(True)
+
+RECRUITER_FALLBACK_LEDGER_SQL = f"""WITH {ledger_ctes(DEC2024)}
+SELECT l.year, l.period, l.member_id, l.cohort,
+    CASE WHEN l.recruiter_id = 0 AND b.id IS NOT NULL THEN b.id ELSE l.recruiter_id END AS recruiter_id,
+    CASE WHEN l.recruiter_id = 0 AND b.id IS NOT NULL THEN b.name ELSE l.recruiter END AS recruiter,
+    CASE WHEN l.recruiter_id = 0 AND b.id IS NOT NULL THEN CAST(3.0 AS DECIMAL(3, 1)) ELSE l.premium END AS premium
+FROM ledger l LEFT JOIN p b ON b.id = l.default_branch_id"""
+
+_RULE_WINNER = """rw AS (
+    SELECT l.year, l.period, l.member_id, r.umbrella_id, r.umbrella, r.rate,
+        ROW_NUMBER() OVER (PARTITION BY l.year, l.period, l.member_id ORDER BY r.priority) AS k
+    FROM ledger l JOIN umbrella_rules r ON r.branch_id = l.branch_id
+      AND (r.except_postcode IS NULL OR r.except_postcode <> l.postcode)
+),
+rl AS (
+    SELECT l.year, l.period, l.member_id, l.branch_id, w.umbrella_id AS umbrella_id,
+        COALESCE(w.umbrella, 'no umbrella') AS umbrella,
+        CAST(COALESCE(w.rate, 0) AS DECIMAL(3, 1)) AS umbrella_fee
+    FROM ledger l LEFT JOIN (SELECT * FROM rw WHERE k = 1) w
+      ON w.year = l.year AND w.period = l.period AND w.member_id = l.member_id
+)"""
+
+UMBRELLA_BY_RULES_SQL = f"""WITH {ledger_ctes(DEC2024)},
+{_RULE_WINNER}
+SELECT year, period, member_id, branch_id, umbrella_id, umbrella, umbrella_fee FROM rl"""
+
+UNKNOWN_BUCKET_SQL = f"""WITH {statement_ctes(Y2024)}
+SELECT r.year, r.period, 1 AS level, CAST(0 AS BIGINT) AS org_id, 'unknown' AS org,
+    (SELECT COUNT(*) FROM counted c WHERE c.year = r.year AND c.period = r.period AND c.branch_id = 0) AS members,
+    CAST(COALESCE((SELECT SUM(branch_fee) FROM counted c
+                   WHERE c.year = r.year AND c.period = r.period AND c.branch_id = 0), 0) AS DECIMAL(18, 1)) AS fees,
+    0 AS recruits, CAST(0 AS DECIMAL(18, 1)) AS premiums,
+    CAST(COALESCE((SELECT SUM(branch_fee) FROM counted c
+                   WHERE c.year = r.year AND c.period = r.period AND c.branch_id = 0), 0) AS DECIMAL(18, 1)) AS total
+FROM runs r"""
+
+PAYMENT_CUTOFF_LEDGER_SQL = f"""WITH {ledger_ctes(APR2024)}
+SELECT year, period, member_id, cohort, branch_id, recruiter_id, umbrella_id, paid_on FROM ledger
+WHERE paid_on <= DATE '2024-04-30'"""
+
+STATEMENT_PAID_BY_CUTOFF_SQL = f"""WITH {statement_ctes(APR2024, ledger_filter="paid_on <= DATE '2024-04-30'")}
+SELECT {STATEMENT_COLUMNS} FROM stmt"""
+
+STATEMENT_AS_OF_SQL = f"""WITH {statement_ctes(APR2024, lines_filter=RUN_AS_OF)}
+SELECT {STATEMENT_COLUMNS} FROM stmt"""
+
+APR_DRIFT_MEMBERS_SQL = f"""WITH then_c AS (
+    WITH {ledger_ctes(APR2024, lines_filter=RUN_AS_OF)} SELECT member_id, cohort FROM cohorts
+), now_c AS (
+    WITH {ledger_ctes(APR2024)} SELECT member_id, cohort FROM cohorts
+)
+SELECT COALESCE(t.member_id, n.member_id) AS member_id, t.cohort AS then_cohort, n.cohort AS now_cohort
+FROM then_c t FULL OUTER JOIN now_c n ON n.member_id = t.member_id
+WHERE t.cohort IS DISTINCT FROM n.cohort"""

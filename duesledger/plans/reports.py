@@ -8,14 +8,19 @@ Reports that store results write them under the session's shared folder
 
 from __future__ import annotations
 
+from datetime import date, datetime
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duesledger.config import DEFAULT_RULES
+from duesledger.operators import audits as au
 from duesledger.operators import cohorts as co
 from duesledger.operators import lines as li
 from duesledger.operators import statement as st
-from duesledger.operators.attribution import attribute_branch, attribute_recruiter, attribute_umbrella, partner_lookup
+from duesledger.operators import variants as va
+from duesledger.operators.attribution import attribute_branch, attribute_recruiter, attribute_umbrella, sized_lookup
 from duesledger.operators.calendar import SettlementRuns, calendar_override, period_calendar
 from duesledger.operators.ledger import member_ledger as build_ledger
 from duesledger.plans import jobs
@@ -97,7 +102,7 @@ def member_cohorts(spark: SparkSession, src: str) -> DataFrame:
 def branch_attribution(spark: SparkSession, src: str) -> DataFrame:
     """Branch of each 2024 settled member: chosen, else assigned, else unknown."""
     t = _tables(spark, src)
-    return attribute_branch(_settled(t), partner_lookup(t.partners)).select(
+    return attribute_branch(_settled(t), sized_lookup(t.partners)).select(
         "year", "period", "member_id", "branch_id", "branch"
     )
 
@@ -105,7 +110,7 @@ def branch_attribution(spark: SparkSession, src: str) -> DataFrame:
 def recruiter_attribution(spark: SparkSession, src: str) -> DataFrame:
     """Recruiting organisation and per-recruit premium of each 2024 settled member."""
     t = _tables(spark, src)
-    return attribute_recruiter(_settled(t), partner_lookup(t.partners)).select(
+    return attribute_recruiter(_settled(t), sized_lookup(t.partners)).select(
         "year", "period", "member_id", "recruiter_id", "recruiter", "premium"
     )
 
@@ -113,7 +118,7 @@ def recruiter_attribution(spark: SparkSession, src: str) -> DataFrame:
 def umbrella_attribution(spark: SparkSession, src: str) -> DataFrame:
     """Regional umbrella and its per-member rate for each 2024 settled member."""
     t = _tables(spark, src)
-    lookup = partner_lookup(t.partners)
+    lookup = sized_lookup(t.partners)
     return attribute_umbrella(attribute_branch(_settled(t), lookup), lookup).select(
         "year", "period", "member_id", "umbrella_id", "umbrella", "umbrella_fee"
     )
@@ -165,7 +170,7 @@ def recruiter_totals(spark: SparkSession, src: str) -> DataFrame:
 def cohort_counts_by_branch(spark: SparkSession, src: str) -> DataFrame:
     """New and renewing members per attributed branch of 2024."""
     t = _tables(spark, src)
-    attributed = attribute_branch(_settled(t), partner_lookup(t.partners))
+    attributed = attribute_branch(_settled(t), sized_lookup(t.partners))
     return attributed.groupBy("year", "period", "branch_id", "branch").agg(
         F.count_if(F.col("cohort") == DEFAULT_RULES.new_label).alias("new_members"),
         F.count_if(F.col("cohort") == DEFAULT_RULES.renewal_label).alias("renewals"),
@@ -228,14 +233,11 @@ def audit_headcount(spark: SparkSession, src: str) -> DataFrame:
 
 def settlement_delta(spark: SparkSession, src: str) -> DataFrame:
     """December payout of 2024: the DEC statement minus the APR statement, stored by year."""
-    t = _tables(spark, src)
-    statement = st.settlement_statement(
-        build_ledger(t, BOTH_PERIODS), t.partners, BOTH_PERIODS, ordered=False
-    )
+    statement = _settle(spark, src, BOTH_PERIODS, "settlement_delta")
     return jobs.store_payout(
         statement.filter(F.col("period") == "DEC"),
         statement.filter(F.col("period") == "APR"),
-        result_folder(spark, src, "settlement_delta"),
+        result_folder(spark, src, "settlement_delta/payout"),
         [YEAR],
     )
 
@@ -255,3 +257,167 @@ def calendar_with_overrides(spark: SparkSession, src: str) -> DataFrame:
     return calendar_override(calendar, t.calendar_overrides).select(
         "year", "period", "renewal_from", "renewal_to", "overridden"
     )
+
+
+# Audits --------------------------------------------------------------------
+
+TRACE_IDS = (100000, 100007, 100042, 100777)
+TRACE_RECRUITER_TEXT = "Fair"
+
+
+def audit_duplicates(spark: SparkSession, src: str) -> DataFrame:
+    """Members appearing more than once in the 2024 year-end ledger; empty when correct."""
+    return au.audit_duplicates(_ledger(spark, src, YEAR_END))
+
+
+def audit_orphan_premiums(spark: SparkSession, src: str) -> DataFrame:
+    """2024 ledger rows with a premium but no identifiable recruiter."""
+    return au.audit_orphan_premiums(_ledger(spark, src))
+
+
+def audit_member_detail(spark: SparkSession, src: str) -> DataFrame:
+    """2024 year-end ledger rows next to the member's status and lifecycle dates."""
+    t = _tables(spark, src)
+    return au.audit_member_detail(
+        build_ledger(t, YEAR_END), t.partners, li.cancellation_dates(t.lines)
+    )
+
+
+def trace_members(spark: SparkSession, src: str) -> DataFrame:
+    """Drill-down into the 2024 year-end ledger by member id or recruiter name text."""
+    return au.trace_members(_ledger(spark, src, YEAR_END), TRACE_IDS, TRACE_RECRUITER_TEXT).select(
+        "member_id", "cohort", "branch_id", "branch", "recruiter_id", "recruiter", "premium"
+    )
+
+
+def audit_payee_names(spark: SparkSession, src: str) -> DataFrame:
+    """Payees and recruiters sharing a name, where name matching would misroute money."""
+    return au.audit_payee_names(_tables(spark, src).partners)
+
+
+def audit_dangling_links(spark: SparkSession, src: str) -> DataFrame:
+    """Partner links to branches, recruiters or parents that exist nowhere."""
+    return au.audit_dangling_links(_tables(spark, src).partners)
+
+
+def audit_unclassified_payers(spark: SparkSession, src: str) -> DataFrame:
+    """Members who paid a 2024 term but are in neither year-end cohort, with the reason."""
+    t = _tables(spark, src)
+    return au.audit_unclassified_payers(
+        li.paid_membership_lines(t.lines, t.products), t.partners, _classified(t, YEAR_END), YEAR
+    )
+
+
+def audit_unreconciled_payments(spark: SparkSession, src: str) -> DataFrame:
+    """Paid 2024 terms without a reconciled payment, and reconciled 2024 payments without a term."""
+    t = _tables(spark, src)
+    paid = li.paid_membership_lines(t.lines, t.products, one_per_line=True)
+    return au.audit_unreconciled_payments(paid, t.payments, YEAR)
+
+
+def effective_payment_dates(spark: SparkSession, src: str) -> DataFrame:
+    """Date each paid term was actually paid: latest reconciled payment, else term start."""
+    t = _tables(spark, src)
+    paid = li.paid_membership_lines(t.lines, t.products, one_per_line=True)
+    return li.effective_payment_dates(paid, t.payments)
+
+
+# Earlier rules -------------------------------------------------------------
+
+FLAT_PREMIUM = Decimal("3.0")
+PAYMENT_CUTOFF = date(2024, 4, 30)
+APRIL_RUN_TIME = datetime(2024, 5, 8, 0, 0, 0)
+
+
+def new_by_creation_date(spark: SparkSession, src: str) -> DataFrame:
+    """Earlier new-member rule: record created or membership started in the 2024 window."""
+    t = _tables(spark, src)
+    return va.new_by_creation_date(t.partners, period_calendar(spark, BOTH_PERIODS))
+
+
+def renewals_with_late_cancel(spark: SparkSession, src: str) -> DataFrame:
+    """2024 renewal candidates when a term canceled after year end still counts."""
+    t = _tables(spark, src)
+    return va.renewals_with_late_cancel(t.partners, t.lines, t.products, BOTH_PERIODS)
+
+
+def renewals_by_period(spark: SparkSession, src: str) -> DataFrame:
+    """Earlier renewal rule: paid terms starting in the 2024 renewal windows."""
+    t = _tables(spark, src)
+    paid = li.paid_membership_lines(t.lines, t.products)
+    return va.renewals_by_period(paid, period_calendar(spark, BOTH_PERIODS), BOTH_PERIODS)
+
+
+def renewals_by_overridden_period(spark: SparkSession, src: str) -> DataFrame:
+    """Earlier renewal rule with the hand-set 2024 renewal windows."""
+    t = _tables(spark, src)
+    paid = li.paid_membership_lines(t.lines, t.products)
+    calendar = calendar_override(period_calendar(spark, BOTH_PERIODS), t.calendar_overrides)
+    return va.renewals_by_period(paid, calendar, BOTH_PERIODS)
+
+
+def recruiter_fallback_ledger(spark: SparkSession, src: str) -> DataFrame:
+    """Earlier premium rule: members without a recruiter credit their branch a flat premium."""
+    t = _tables(spark, src)
+    lookup = sized_lookup(t.partners)
+    ledger = build_ledger(t, YEAR_END, lookup=lookup, keep=("default_branch_id",))
+    return va.recruiter_fallback(ledger, lookup, FLAT_PREMIUM).select(
+        "year", "period", "member_id", "cohort", "recruiter_id", "recruiter", "premium"
+    )
+
+
+def _rule_umbrella_ledger(t: SettlementTables) -> DataFrame:
+    return va.umbrella_by_rules(build_ledger(t, YEAR_END), t.umbrella_rules)
+
+
+def umbrella_by_rules(spark: SparkSession, src: str) -> DataFrame:
+    """Earlier umbrella rule: static priority rules map each branch to an umbrella."""
+    return _rule_umbrella_ledger(_tables(spark, src)).select(
+        "year", "period", "member_id", "branch_id", "umbrella_id", "umbrella", "umbrella_fee"
+    )
+
+
+def statement_with_rule_umbrellas(spark: SparkSession, src: str) -> DataFrame:
+    """2024 year-end statement whose umbrella figures follow the static rule list."""
+    t = _tables(spark, src)
+    return st.settlement_statement(_rule_umbrella_ledger(t), t.partners, YEAR_END)
+
+
+def unknown_bucket(spark: SparkSession, src: str) -> DataFrame:
+    """The 2024 members no branch was found for, as one extra statement row per period."""
+    counted = st.counted_members(_ledger(spark, src))
+    return va.unknown_bucket(counted, BOTH_PERIODS.as_rows(spark))
+
+
+def payment_cutoff_ledger(spark: SparkSession, src: str) -> DataFrame:
+    """April 2024 ledger members who had paid by 30 April 2024."""
+    return (
+        _ledger(spark, src, SPRING)
+        .filter(F.col("paid_on") <= F.lit(PAYMENT_CUTOFF))
+        .select("year", "period", "member_id", "cohort", "branch_id", "recruiter_id", "umbrella_id", "paid_on")
+    )
+
+
+def statement_paid_by_cutoff(spark: SparkSession, src: str) -> DataFrame:
+    """April 2024 statement counting only members who had paid by 30 April 2024."""
+    t = _tables(spark, src)
+    ledger = build_ledger(t, SPRING).filter(F.col("paid_on") <= F.lit(PAYMENT_CUTOFF))
+    return st.settlement_statement(ledger, t.partners, SPRING)
+
+
+def _as_of(t: SettlementTables, moment: datetime) -> SettlementTables:
+    return t.replace(membership_lines=t.lines.filter(F.col("created_at") <= F.lit(moment)))
+
+
+def statement_as_of(spark: SparkSession, src: str) -> DataFrame:
+    """The April 2024 statement as it stood on its run date: later-entered lines ignored."""
+    t = _as_of(_tables(spark, src), APRIL_RUN_TIME)
+    return st.settlement_statement(build_ledger(t, SPRING), t.partners, SPRING)
+
+
+def apr_drift_members(spark: SparkSession, src: str) -> DataFrame:
+    """Members whose April 2024 cohort changed between the run date and now."""
+    t = _tables(spark, src)
+    then = co.member_cohorts(_settled(_as_of(t, APRIL_RUN_TIME), SPRING))
+    now = co.member_cohorts(_settled(t, SPRING))
+    return co.cohort_changes(then, now, "then_cohort", "now_cohort")

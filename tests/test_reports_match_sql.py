@@ -35,6 +35,27 @@ REPORTS = [
     "statement_grand_total",
     "audit_headcount",
     "settlement_delta",
+    "audit_duplicates",
+    "cancellation_dates",
+    "audit_orphan_premiums",
+    "audit_member_detail",
+    "trace_members",
+    "audit_payee_names",
+    "audit_dangling_links",
+    "audit_unclassified_payers",
+    "audit_unreconciled_payments",
+    "effective_payment_dates",
+    "new_by_creation_date",
+    "renewals_with_late_cancel",
+    "renewals_by_period",
+    "renewals_by_overridden_period",
+    "recruiter_fallback_ledger",
+    "umbrella_by_rules",
+    "unknown_bucket",
+    "payment_cutoff_ledger",
+    "statement_paid_by_cutoff",
+    "statement_as_of",
+    "apr_drift_members",
 ]
 
 FOLDERS = ["sf0.001", "odd"]
