@@ -426,3 +426,112 @@ APR_DRIFT_MEMBERS_SQL = f"""WITH then_c AS (
 SELECT COALESCE(t.member_id, n.member_id) AS member_id, t.cohort AS then_cohort, n.cohort AS now_cohort
 FROM then_c t FULL OUTER JOIN now_c n ON n.member_id = t.member_id
 WHERE t.cohort IS DISTINCT FROM n.cohort"""
+
+AUDIT_HIERARCHY_DEPTH_SQL = """WITH RECURSIVE p AS (SELECT * FROM partners UNION ALL SELECT * FROM organisations),
+walk(org_id, cur_id, cur_parent, depth, visited, done) AS (
+    SELECT id, id, parent_id, 0, [id], NULL::VARCHAR FROM p WHERE parent_id IS NOT NULL
+    UNION ALL
+    SELECT w.org_id,
+        CASE WHEN nx.id IS NOT NULL AND NOT list_contains(w.visited, w.cur_parent) THEN nx.id ELSE w.cur_id END,
+        CASE WHEN nx.id IS NOT NULL AND NOT list_contains(w.visited, w.cur_parent) THEN nx.parent_id ELSE w.cur_parent END,
+        CASE WHEN nx.id IS NOT NULL AND NOT list_contains(w.visited, w.cur_parent) THEN w.depth + 1 ELSE w.depth END,
+        CASE WHEN nx.id IS NOT NULL AND NOT list_contains(w.visited, w.cur_parent)
+             THEN list_append(w.visited, nx.id) ELSE w.visited END,
+        CASE WHEN w.cur_parent IS NULL THEN 'root'
+             WHEN nx.id IS NULL THEN 'dangling'
+             WHEN list_contains(w.visited, w.cur_parent) THEN 'cycle' END
+    FROM walk w LEFT JOIN p nx ON nx.id = w.cur_parent
+    WHERE w.done IS NULL
+)
+SELECT org_id, CAST(depth AS INTEGER) AS depth, cur_id AS top_id, done AS outcome FROM walk WHERE done IS NOT NULL"""
+
+MEMBERSHIP_LINE_CHECKS_SQL = """WITH p AS (SELECT * FROM partners UNION ALL SELECT * FROM organisations),
+l AS (SELECT DISTINCT * FROM membership_lines),
+c AS (
+    SELECT
+        (SELECT COUNT(*) FROM membership_lines) - (SELECT COUNT(DISTINCT line_id) FROM membership_lines) AS repeated_export,
+        COUNT(DISTINCT line_id) FILTER (WHERE date_to IS NULL) AS null_date_to,
+        COUNT(DISTINCT line_id) FILTER (WHERE date_to < date_from) AS date_to_before_from,
+        COUNT(DISTINCT line_id) FILTER (WHERE product_id IS NULL) AS null_product,
+        COUNT(DISTINCT line_id) FILTER (WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT id FROM products)) AS unknown_product,
+        COUNT(DISTINCT line_id) FILTER (WHERE partner_id NOT IN (SELECT id FROM p)) AS unknown_partner,
+        COUNT(DISTINCT line_id) FILTER (WHERE state IS NULL) AS null_state,
+        COUNT(DISTINCT line_id) FILTER (WHERE created_at > CAST(date_from AS TIMESTAMP) + INTERVAL 60 DAY) AS entered_late
+    FROM l
+)
+SELECT * FROM (UNPIVOT c ON repeated_export, null_date_to, date_to_before_from, null_product, unknown_product,
+    unknown_partner, null_state, entered_late INTO NAME "check" VALUE failing)"""
+
+PARTNER_CHECKS_SQL = """WITH p AS (SELECT * FROM partners UNION ALL SELECT * FROM organisations),
+c AS (
+    SELECT
+        COUNT(*) FILTER (WHERE m.active IS NULL) AS null_active,
+        COUNT(*) FILTER (WHERE m.member_since IS NULL) AS null_member_since,
+        COUNT(*) FILTER (WHERE m.active AND m.inactive_reason IS NOT NULL) AS stale_reason,
+        COUNT(*) FILTER (WHERE m.default_branch_id IS NOT NULL AND m.default_branch_id NOT IN (SELECT id FROM p)) AS dangling_default_branch,
+        COUNT(*) FILTER (WHERE m.chosen_branch_id IS NOT NULL AND m.chosen_branch_id NOT IN (SELECT id FROM p)) AS dangling_chosen_branch,
+        COUNT(*) FILTER (WHERE m.recruiter_id IS NOT NULL AND m.recruiter_id NOT IN (SELECT id FROM p)) AS dangling_recruiter,
+        COUNT(*) FILTER (WHERE b.id IS NOT NULL AND b.org_type IS DISTINCT FROM 1) AS branch_not_type_1,
+        COUNT(*) FILTER (WHERE m.postcode IS NULL OR NOT regexp_full_match(m.postcode, '[0-9]{4}')) AS postcode_not_4_digits
+    FROM partners m LEFT JOIN p b ON b.id = m.default_branch_id
+)
+SELECT * FROM (UNPIVOT c ON null_active, null_member_since, stale_reason, dangling_default_branch,
+    dangling_chosen_branch, dangling_recruiter, branch_not_type_1, postcode_not_4_digits
+    INTO NAME "check" VALUE failing)"""
+
+STAGE_MEMBERSHIP_LINES_SQL = """WITH p AS (SELECT * FROM partners UNION ALL SELECT * FROM organisations)
+SELECT DISTINCT line_id, partner_id, product_id, date_from, date_to, state, date_cancel, member_price, created_at
+FROM membership_lines
+WHERE date_to IS NOT NULL AND date_to >= date_from AND product_id IS NOT NULL
+  AND product_id IN (SELECT id FROM products) AND partner_id IN (SELECT id FROM p)"""
+
+PAYING_MEMBERS_BY_YEAR_SQL = f"""WITH {ledger_ctes(DEC2024)}
+SELECT y.year, (SELECT COUNT(DISTINCT partner_id) FROM paid
+                WHERE date_from <= make_date(y.year, 12, 31) AND date_to >= make_date(y.year, 1, 1)) AS paying_members
+FROM (SELECT CAST(range AS INTEGER) AS year FROM range(2008, 2026)) y"""
+
+RETURNING_MEMBERS_SQL = f"""WITH {ledger_ctes(DEC2024)},
+r AS (
+    SELECT partner_id,
+        MIN(date_from) FILTER (WHERE year(date_from) = 2024) AS resumed_on,
+        MAX(date_to) FILTER (WHERE date_from < DATE '2024-01-01') AS previous_end
+    FROM paid GROUP BY partner_id
+)
+SELECT r.partner_id AS member_id, r.previous_end, r.resumed_on,
+    CAST(r.resumed_on - r.previous_end AS INTEGER) AS gap_days, c.cohort
+FROM r LEFT JOIN cohorts c ON c.member_id = r.partner_id
+WHERE r.resumed_on IS NOT NULL AND r.previous_end IS NOT NULL AND r.resumed_on - r.previous_end > 365"""
+
+_DEC_HISTORY = [(y, "DEC") for y in range(2016, 2026)]
+
+COHORT_HISTORY_SQL = f"""WITH {ledger_ctes(_DEC_HISTORY)}
+SELECT r.year,
+    (SELECT COUNT(*) FROM cohorts c WHERE c.year = r.year AND c.cohort = 'new') AS new_members,
+    (SELECT COUNT(*) FROM cohorts c WHERE c.year = r.year AND c.cohort = 'renewal') AS renewals
+FROM runs r"""
+
+BRANCH_RETENTION_SQL = f"""WITH {ledger_ctes(_DEC_HISTORY)}
+SELECT l.year, l.branch_id, COUNT(*) AS members,
+    COUNT(*) FILTER (WHERE EXISTS (SELECT 1 FROM ledger n WHERE n.year = l.year + 1 AND n.member_id = l.member_id)) AS retained,
+    COUNT(*) FILTER (WHERE EXISTS (SELECT 1 FROM ledger n WHERE n.year = l.year + 1 AND n.member_id = l.member_id))
+        / COUNT(*) AS retention
+FROM ledger l WHERE l.year <= 2024 GROUP BY l.year, l.branch_id"""
+
+STATEMENT_YEAR_OVER_YEAR_SQL = f"""WITH {statement_ctes([(2023, "DEC"), (2024, "DEC")])},
+c AS (SELECT * FROM stmt WHERE year = 2024), v AS (SELECT * FROM stmt WHERE year = 2023)
+SELECT COALESCE(c.level, v.level) AS level, COALESCE(c.org_id, v.org_id) AS org_id, COALESCE(c.org, v.org) AS org,
+    CAST(COALESCE(v.total, 0) AS DECIMAL(18, 1)) AS total_prev, CAST(COALESCE(c.total, 0) AS DECIMAL(18, 1)) AS total_curr,
+    CAST(COALESCE(c.total, 0) - COALESCE(v.total, 0) AS DECIMAL(18, 1)) AS change
+FROM c FULL OUTER JOIN v ON c.level = v.level AND c.org_id IS NOT DISTINCT FROM v.org_id"""
+
+TOP_RECRUITERS_SQL = f"""WITH {ledger_ctes(_DEC_HISTORY)},
+n AS (SELECT recruiter_id, COUNT(*) AS recruits FROM ledger WHERE cohort = 'new' AND recruiter_id <> 0 GROUP BY recruiter_id),
+t AS (SELECT *, ROW_NUMBER() OVER (ORDER BY recruits DESC, recruiter_id) AS rank FROM n)
+SELECT CAST(t.rank AS INTEGER) AS rank, t.recruiter_id, x.name AS recruiter, t.recruits
+FROM t LEFT JOIN p x ON x.id = t.recruiter_id WHERE t.rank <= 10"""
+
+MONTHLY_NEW_MEMBERS_SQL = f"""WITH {ledger_ctes(DEC2024)}
+SELECT CAST(month(n.first_paid) AS INTEGER) AS month, l.branch_id, COUNT(*) AS new_members,
+    COUNT(*) FILTER (WHERE l.recruiter <> 'unknown') AS recruited
+FROM new_m n JOIN ledger l ON l.member_id = n.member_id AND l.year = n.year AND l.period = n.period
+GROUP BY ALL"""

@@ -164,3 +164,20 @@ def backfill_payouts(
         april = statement.filter(F.col("period") == "APR")
         write_partitions(settlement_delta(december, april, rules), path, by=("year",))
     return ordered_payout(read_partitions(spark, path, PAYOUT).filter(years_filter(years)))
+
+
+def stage_lines(tables: SettlementTables, path: str, rules: SettlementRules = DEFAULT_RULES) -> DataFrame:
+    """Write the staged membership lines and their quarantine; return the staged rows.
+
+    Both tables are replaced as a whole, so a rerun over the same input
+    gives the same tables.
+    """
+    import os
+
+    from duesledger.operators.quality import stage_membership_lines
+    from duesledger.schemas import MEMBERSHIP_LINE
+
+    staged, quarantined = stage_membership_lines(tables.lines, tables.products, tables.partners, rules)
+    staged.write.mode("overwrite").parquet(os.path.join(path, "staged"))
+    quarantined.write.mode("overwrite").parquet(os.path.join(path, "quarantine"))
+    return tables.spark.read.schema(MEMBERSHIP_LINE).parquet(os.path.join(path, "staged"))

@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duesledger.config import DEFAULT_RULES
+from duesledger.operators import analytics as an
 from duesledger.operators import audits as au
 from duesledger.operators import cohorts as co
 from duesledger.operators import lines as li
+from duesledger.operators import quality as qu
 from duesledger.operators import statement as st
 from duesledger.operators import variants as va
 from duesledger.operators.attribution import attribute_branch, attribute_recruiter, attribute_umbrella, sized_lookup
@@ -421,3 +423,125 @@ def apr_drift_members(spark: SparkSession, src: str) -> DataFrame:
     then = co.member_cohorts(_settled(_as_of(t, APRIL_RUN_TIME), SPRING))
     now = co.member_cohorts(_settled(t, SPRING))
     return co.cohort_changes(then, now, "then_cohort", "now_cohort")
+
+
+def audit_hierarchy_depth(spark: SparkSession, src: str) -> DataFrame:
+    """Every partner's parent chain: depth, top row and how the chain ends."""
+    t = _tables(spark, src)
+    return au.audit_hierarchy_depth(t.partners, sized_lookup(t.partners))
+
+
+# Data quality and staging --------------------------------------------------
+
+
+def membership_line_checks(spark: SparkSession, src: str) -> DataFrame:
+    """How many exported membership lines fail each data-quality check."""
+    t = _tables(spark, src)
+    return qu.membership_line_checks(t.lines, t.products, t.partners)
+
+
+def partner_checks(spark: SparkSession, src: str) -> DataFrame:
+    """How many member records have a status, date, link or postcode that disturbs settlement."""
+    t = _tables(spark, src)
+    return qu.partner_checks(t.members, t.partners, sized_lookup(t.partners))
+
+
+def stage_membership_lines(spark: SparkSession, src: str) -> DataFrame:
+    """Staged membership lines, one per line id; unusable lines go to a quarantine table."""
+    t = _tables(spark, src)
+    return jobs.stage_lines(t, result_folder(spark, src, "stage_membership_lines"))
+
+
+# History and analytics -----------------------------------------------------
+
+
+def paying_members_by_year(spark: SparkSession, src: str) -> DataFrame:
+    """Members with a paid term in each calendar year 2008 to 2025."""
+    t = _tables(spark, src)
+    return an.paying_members_by_year(li.paid_membership_lines(t.lines, t.products), list(range(2008, 2026)))
+
+
+def approx_paying_members_by_branch(spark: SparkSession, src: str) -> DataFrame:
+    """Approximate paying members per year 2008 to 2025 and assigned branch."""
+    t = _tables(spark, src)
+    paid = li.paid_membership_lines(t.lines, t.products)
+    return an.approx_paying_members_by_branch(paid, t.members, list(range(2008, 2026)))
+
+
+def returning_members(spark: SparkSession, src: str) -> DataFrame:
+    """Members paying again in 2024 after more than a year without membership."""
+    t = _tables(spark, src)
+    cohorts = co.member_cohorts(_settled(t, YEAR_END))
+    return an.returning_members(li.paid_membership_lines(t.lines, t.products), cohorts, YEAR)
+
+
+def cohort_history(spark: SparkSession, src: str) -> DataFrame:
+    """New and renewing year-end cohort sizes for 2016 to 2025."""
+    runs = SettlementRuns.of(HISTORY_YEARS, "DEC")
+    return an.cohort_history(_settled(_tables(spark, src), runs), HISTORY_YEARS)
+
+
+def branch_retention(spark: SparkSession, src: str) -> DataFrame:
+    """Per branch and year 2016 to 2024, the share of year-end members still members a year later."""
+    years = list(range(2016, 2025))
+    runs = SettlementRuns.of(years + [years[-1] + 1], "DEC")
+    return an.branch_retention(_ledger(spark, src, runs), years)
+
+
+def statement_year_over_year(spark: SparkSession, src: str) -> DataFrame:
+    """Each payee's year-end total of 2024 against 2023."""
+    t = _tables(spark, src)
+    runs = SettlementRuns.of([YEAR - 1, YEAR], "DEC")
+    statement = st.settlement_statement(build_ledger(t, runs), t.partners, runs, ordered=False)
+    return an.statement_comparison(
+        statement.filter(F.col("year") == YEAR), statement.filter(F.col("year") == YEAR - 1)
+    )
+
+
+def top_recruiters(spark: SparkSession, src: str) -> DataFrame:
+    """The ten organisations that recruited most new members over the year ends 2016 to 2025."""
+    t = _tables(spark, src)
+    ledgers = build_ledger(t, SettlementRuns.of(HISTORY_YEARS, "DEC"))
+    return an.top_recruiters(ledgers, t.partners)
+
+
+def monthly_new_members(spark: SparkSession, src: str) -> DataFrame:
+    """New members of 2024 per month of their first paid term and per branch."""
+    t = _tables(spark, src)
+    lookup = sized_lookup(t.partners)
+    new = _settled(t, YEAR_END).filter(F.col("cohort") == DEFAULT_RULES.new_label)
+    attributed = attribute_recruiter(attribute_branch(new, lookup), lookup)
+    return an.monthly_new_members(attributed)
+
+
+def approx_tenure_quantiles(spark: SparkSession, src: str) -> DataFrame:
+    """Approximate median and 90th percentile of tenure per branch at the 2024 year end."""
+    return an.tenure_quantiles(_ledger(spark, src, YEAR_END), date(YEAR, 12, 31))
+
+
+def audit_sample(spark: SparkSession, src: str) -> DataFrame:
+    """Up to twenty random 2024 year-end ledger members per branch for manual checking."""
+    return an.audit_sample(_ledger(spark, src, YEAR_END)).select(
+        "member_id", "branch_id", "cohort", "branch_fee", "recruiter_id", "premium", "umbrella_id", "umbrella_fee"
+    )
+
+
+def settlement_history(spark: SparkSession, src: str) -> DataFrame:
+    """Statements of every year 2016 to 2025 and both periods, stored by run, restartable."""
+    runs = SettlementRuns.of(HISTORY_YEARS)
+    return jobs.backfill_statements(_tables(spark, src), runs, result_folder(spark, src, "settlement_history"))
+
+
+def ledger_history(spark: SparkSession, src: str) -> DataFrame:
+    """Member ledgers of every year 2016 to 2025 and both periods, stored by run, restartable."""
+    runs = SettlementRuns.of(HISTORY_YEARS)
+    stored = jobs.backfill_ledgers(_tables(spark, src), runs, result_folder(spark, src, "ledger_history"))
+    return stored.select(
+        "year", "period", "member_id", "branch_id", "branch", "branch_fee", "recruiter_id", "premium",
+        "umbrella_id", "umbrella_fee", "cohort",
+    )
+
+
+def payout_history(spark: SparkSession, src: str) -> DataFrame:
+    """December payouts (DEC minus APR) for every year 2016 to 2025, one partition per year."""
+    return jobs.backfill_payouts(_tables(spark, src), HISTORY_YEARS, result_folder(spark, src, "payout_history"))

@@ -56,6 +56,20 @@ REPORTS = [
     "statement_paid_by_cutoff",
     "statement_as_of",
     "apr_drift_members",
+    "audit_hierarchy_depth",
+    "membership_line_checks",
+    "partner_checks",
+    "stage_membership_lines",
+    "paying_members_by_year",
+    "returning_members",
+    "cohort_history",
+    "branch_retention",
+    "statement_year_over_year",
+    "top_recruiters",
+    "monthly_new_members",
+    "settlement_history",
+    "ledger_history",
+    "payout_history",
 ]
 
 FOLDERS = ["sf0.001", "odd"]
