@@ -179,3 +179,52 @@ def settlement_statement(
     total = grand_total(payees, F.broadcast(runs.as_rows(spark)), rules)
     rows = typed_statement(payees.unionByName(total))
     return ordered_statement(rows) if ordered else rows
+
+
+def name_matched_statement(
+    ledger: DataFrame,
+    partners: DataFrame,
+    runs: SettlementRuns,
+    rules: SettlementRules = DEFAULT_RULES,
+) -> DataFrame:
+    """The statement as the original report matched it: premiums and row totals by name.
+
+    Members and fees are matched by id as in :func:`settlement_statement`.
+    Premiums are pooled per (recruiter name, premium) over all ledger rows,
+    counting new members only, and given to every payee with that name; a
+    payee's row total is the fees plus premiums of a payee row with its name,
+    0 when NULL. Where several pools or rows share a name, the original takes
+    an arbitrary one; this takes the largest, so the result is repeatable.
+    Namesakes therefore each receive the pooled premium
+    (see :func:`duesledger.operators.audits.audit_payee_names`).
+    """
+    spark = partners.sparkSession
+    spine = payee_list(partners, rules).select(F.inline(runs.as_column()), "level", "org_id", "org")
+    by_id = _statement_rows(spine, payee_figures(ledger, rules)).drop("recruits", "premiums", "total")
+    pools = (
+        ledger.groupBy("year", "period", "recruiter", "premium")
+        .agg(F.count("new_member_id").alias("recruits"))
+        .withColumn("premiums", as_amount(F.col("recruits") * F.col("premium")))
+        .groupBy("year", "period", F.col("recruiter").alias("org"))
+        .agg(F.max(F.struct("recruits", "premiums")).alias("pool"))
+    )
+    with_premiums = by_id.join(pools, ["year", "period", "org"], "left").select(
+        "year",
+        "period",
+        "level",
+        "org_id",
+        "org",
+        "members",
+        "fees",
+        F.coalesce(F.col("pool.recruits"), F.lit(0).cast("bigint")).alias("recruits"),
+        F.coalesce(F.col("pool.premiums"), zero_amount()).alias("premiums"),
+    )
+    visible = visible_payees(with_premiums, rules)
+    row_totals = visible.groupBy("year", "period", "org").agg(
+        F.max(F.col("fees") + F.col("premiums")).alias("name_total")
+    )
+    payees = visible.join(row_totals, ["year", "period", "org"], "left").withColumn(
+        "total", F.coalesce(as_amount(F.col("name_total")), zero_amount())
+    ).drop("name_total")
+    total = grand_total(payees, F.broadcast(runs.as_rows(spark)), rules)
+    return ordered_statement(typed_statement(payees.unionByName(total)))

@@ -535,3 +535,48 @@ SELECT CAST(month(n.first_paid) AS INTEGER) AS month, l.branch_id, COUNT(*) AS n
     COUNT(*) FILTER (WHERE l.recruiter <> 'unknown') AS recruited
 FROM new_m n JOIN ledger l ON l.member_id = n.member_id AND l.year = n.year AND l.period = n.period
 GROUP BY ALL"""
+
+STATEMENT_EXPORT_SQL = f"""WITH {statement_ctes(Y2024)}
+SELECT {STATEMENT_COLUMNS} FROM stmt"""
+
+LEDGER_CHANGES_SQL = f"""WITH saved AS (
+    WITH {ledger_ctes(APR2024, lines_filter=RUN_AS_OF)} SELECT {LEDGER_COLUMNS} FROM ledger
+), cur AS (
+    WITH {ledger_ctes(APR2024)} SELECT {LEDGER_COLUMNS} FROM ledger
+)
+SELECT COALESCE(s.member_id, c.member_id) AS member_id,
+    CASE WHEN s.member_id IS NULL THEN 'insert' WHEN c.member_id IS NULL THEN 'delete' ELSE 'update' END AS action,
+    s.cohort AS old_cohort, c.cohort AS new_cohort
+FROM saved s FULL OUTER JOIN cur c ON c.member_id = s.member_id
+WHERE s.member_id IS NULL OR c.member_id IS NULL
+   OR {" OR ".join(f"s.{c} IS DISTINCT FROM c.{c}" for c in LEDGER_COLUMNS.split(", "))}"""
+
+SETTLEMENT_INVARIANTS_SQL = f"""WITH {statement_ctes(Y2024)},
+dup AS (SELECT period, COUNT(*) AS k FROM (SELECT period, member_id FROM ledger GROUP BY ALL HAVING COUNT(*) > 1) GROUP BY period),
+split AS (
+    SELECT period, abs(COUNT(*) - COUNT(*) FILTER (WHERE NOT (cohort = 'new' AND recruiter <> 'unknown'))
+        - COUNT(*) FILTER (WHERE cohort = 'new' AND recruiter <> 'unknown')) AS k
+    FROM ledger GROUP BY period
+),
+spring AS (
+    SELECT COUNT(*) AS k FROM ledger a WHERE a.period = 'APR' AND a.cohort = 'new'
+      AND NOT EXISTS (SELECT 1 FROM ledger d WHERE d.period = 'DEC' AND d.cohort = 'new' AND d.member_id = a.member_id)
+),
+sums AS (
+    SELECT t.period,
+        CASE WHEN t.fees IS NOT DISTINCT FROM s.f THEN 0 ELSE 1 END AS kf,
+        CASE WHEN t.premiums IS NOT DISTINCT FROM s.p THEN 0 ELSE 1 END AS kp,
+        CASE WHEN t.total IS NOT DISTINCT FROM s.t THEN 0 ELSE 1 END AS kt
+    FROM (SELECT * FROM stmt WHERE level = 3) t
+    JOIN (SELECT period, SUM(fees) AS f, SUM(premiums) AS p, SUM(total) AS t FROM stmt WHERE level < 3 GROUP BY period) s
+      ON s.period = t.period
+),
+checks AS (
+    SELECT r.period, 'one_row_per_member' AS "check", COALESCE((SELECT k FROM dup WHERE dup.period = r.period), 0) AS offending FROM runs r
+    UNION ALL SELECT r.period, 'counted_plus_recruited', COALESCE((SELECT k FROM split WHERE split.period = r.period), 0) FROM runs r
+    UNION ALL SELECT r.period, 'apr_new_within_dec', (SELECT k FROM spring) FROM runs r
+    UNION ALL SELECT period, 'total_fees', kf FROM sums
+    UNION ALL SELECT period, 'total_premiums', kp FROM sums
+    UNION ALL SELECT period, 'total_total', kt FROM sums
+)
+SELECT period, "check", offending = 0 AS holds, CAST(offending AS BIGINT) AS offending FROM checks"""

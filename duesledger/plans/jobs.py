@@ -181,3 +181,73 @@ def stage_lines(tables: SettlementTables, path: str, rules: SettlementRules = DE
     staged.write.mode("overwrite").parquet(os.path.join(path, "staged"))
     quarantined.write.mode("overwrite").parquet(os.path.join(path, "quarantine"))
     return tables.spark.read.schema(MEMBERSHIP_LINE).parquet(os.path.join(path, "staged"))
+
+
+def export_statements(
+    tables: SettlementTables, runs: SettlementRuns, folder: str, rules: SettlementRules = DEFAULT_RULES
+) -> DataFrame:
+    """Export the ledger and the statements of ``runs`` as CSV and verify the statement files.
+
+    The ledger is stored first (Parquet, by run) and exported from there; the
+    statement is built from the stored ledger, exported, read back with its
+    schema and compared with the computed rows. A difference stops the job.
+    Returns the statement rows as read back, ordered.
+    """
+    import os
+
+    from duesledger.sources.export import read_csv, same_rows, write_csv
+
+    statement = settle(tables, runs, os.path.join(folder, "ledger"), os.path.join(folder, "statement"), rules)
+    ledger = read_partitions(tables.spark, os.path.join(folder, "ledger"), LEDGER).filter(runs_filter(runs))
+    write_csv(ledger, os.path.join(folder, "csv", "ledger"))
+    write_csv(statement, os.path.join(folder, "csv", "statement"))
+    exported = read_csv(tables.spark, os.path.join(folder, "csv", "statement"), STATEMENT).filter(runs_filter(runs))
+    if not same_rows(exported, statement):
+        raise RuntimeError("the exported statement differs from the computed statement")
+    return ordered_statement(exported)
+
+
+def ledger_differences(stored: DataFrame, current: DataFrame) -> DataFrame:
+    """Per member: ``insert``, ``delete`` or ``update`` between two ledgers of one run.
+
+    Rows are compared on every ledger column, NULL equal to NULL; unchanged
+    members are not listed.
+    """
+    columns = [c for c in LEDGER.fieldNames() if c != "member_id"]
+    old = stored.select("member_id", F.lit(True).alias("in_old"), *[F.col(c).alias(f"old_{c}") for c in columns])
+    new = current.select("member_id", F.lit(True).alias("in_new"), *[F.col(c).alias(f"new_{c}") for c in columns])
+    joined = old.join(new, "member_id", "full")
+    same = functools.reduce(operator.and_, [F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}")) for c in columns])
+    action = (
+        F.when(F.col("in_old").isNull(), F.lit("insert"))
+        .when(F.col("in_new").isNull(), F.lit("delete"))
+        .when(~same, F.lit("update"))
+    )
+    return joined.select(
+        "member_id",
+        action.alias("action"),
+        F.col("old_cohort").alias("old_cohort"),
+        F.col("new_cohort").alias("new_cohort"),
+    ).filter(F.col("action").isNotNull())
+
+
+def merge_ledger(
+    spark_tables: SettlementTables,
+    current: DataFrame,
+    run: tuple[int, str],
+    stored_path: str,
+    changes_path: str,
+) -> DataFrame:
+    """Merge the current ledger of one run into the stored ledger; return the changes.
+
+    Inserts, updates and deletes are first recorded (against the stored rows
+    as they were), then the run's partition is replaced by the current rows,
+    which is the upsert with deletion of vanished members. Merging the same
+    rows again records no change and leaves the table as it is.
+    """
+    runs = SettlementRuns((run,))
+    stored = read_partitions(spark_tables.spark, stored_path, LEDGER).filter(runs_filter(runs))
+    changes = ledger_differences(stored, current)
+    changes.write.mode("overwrite").parquet(changes_path)
+    write_partitions(current, stored_path)
+    return spark_tables.spark.read.parquet(changes_path)

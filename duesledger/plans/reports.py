@@ -18,6 +18,7 @@ from duesledger.config import DEFAULT_RULES
 from duesledger.operators import analytics as an
 from duesledger.operators import audits as au
 from duesledger.operators import cohorts as co
+from duesledger.operators import invariants as iv
 from duesledger.operators import lines as li
 from duesledger.operators import quality as qu
 from duesledger.operators import statement as st
@@ -27,6 +28,7 @@ from duesledger.operators.calendar import SettlementRuns, calendar_override, per
 from duesledger.operators.ledger import member_ledger as build_ledger
 from duesledger.plans import jobs
 from duesledger.plans.storage import result_folder
+from duesledger.schemas import LEDGER
 from duesledger.sources.tables import SettlementTables
 
 YEAR = 2024
@@ -545,3 +547,36 @@ def ledger_history(spark: SparkSession, src: str) -> DataFrame:
 def payout_history(spark: SparkSession, src: str) -> DataFrame:
     """December payouts (DEC minus APR) for every year 2016 to 2025, one partition per year."""
     return jobs.backfill_payouts(_tables(spark, src), HISTORY_YEARS, result_folder(spark, src, "payout_history"))
+
+
+# Exports, merges and controls ----------------------------------------------
+
+
+def statement_export(spark: SparkSession, src: str) -> DataFrame:
+    """Export the 2024 ledger and both statements as header CSV; return the statements read back."""
+    return jobs.export_statements(_tables(spark, src), BOTH_PERIODS, result_folder(spark, src, "statement_export"))
+
+
+def ledger_changes(spark: SparkSession, src: str) -> DataFrame:
+    """Merge the current April 2024 ledger into the one saved on the April run date; list the changes."""
+    t = _tables(spark, src)
+    folder = result_folder(spark, src, "ledger_changes")
+    stored = f"{folder}/ledger"
+    # The ledger as saved on the run date: lines entered later are left out.
+    jobs.store_ledger(_as_of(t, APRIL_RUN_TIME), SPRING, stored)
+    return jobs.merge_ledger(t, build_ledger(t, SPRING), (YEAR, "APR"), stored, f"{folder}/changes")
+
+
+def settlement_invariants(spark: SparkSession, src: str) -> DataFrame:
+    """Control checks over the 2024 ledger and statements, one row per period and check."""
+    t = _tables(spark, src)
+    folder = result_folder(spark, src, "settlement_invariants")
+    statement = jobs.settle(t, BOTH_PERIODS, f"{folder}/ledger", f"{folder}/statement")
+    ledger = jobs.read_partitions(spark, f"{folder}/ledger", LEDGER).filter(jobs.runs_filter(BOTH_PERIODS))
+    return iv.settlement_invariants(ledger, statement).select("period", "check", "holds", "offending")
+
+
+def statement_name_matched(spark: SparkSession, src: str) -> DataFrame:
+    """The 2024 year-end statement with premiums and row totals matched to payees by name."""
+    t = _tables(spark, src)
+    return st.name_matched_statement(build_ledger(t, YEAR_END), t.partners, YEAR_END)

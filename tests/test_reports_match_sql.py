@@ -70,6 +70,9 @@ REPORTS = [
     "settlement_history",
     "ledger_history",
     "payout_history",
+    "statement_export",
+    "ledger_changes",
+    "settlement_invariants",
 ]
 
 FOLDERS = ["sf0.001", "odd"]
