@@ -86,8 +86,18 @@ def classified_members(
     tenure_ok, cohort (``new``, ``renewal`` or NULL) and the member's own
     columns needed for attribution. New beats renewal.
     """
-    spark = partners.sparkSession
     profile = member_paid_profile(paid_membership_lines(lines, products, rules), runs)
+    return classify_profiles(profile, partners, runs, rules)
+
+
+def classify_profiles(
+    profile: DataFrame,
+    partners: DataFrame,
+    runs: SettlementRuns,
+    rules: SettlementRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Classify members from their paid profile (:func:`member_paid_profile`) for every run."""
+    spark = partners.sparkSession
     members = eligible_partners(partners, rules).select(
         F.col("id").alias("partner_id"), *MEMBER_COLUMNS
     )

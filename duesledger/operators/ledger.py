@@ -35,6 +35,18 @@ def ledger_types(
     )
 
 
+def ledger_from_settled(
+    settled: DataFrame,
+    partners: DataFrame,
+    rules: SettlementRules = DEFAULT_RULES,
+    lookup: DataFrame | None = None,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
+    """Ledger rows of already classified members (:func:`settled_members`)."""
+    lookup = sized_lookup(partners, rules) if lookup is None else lookup
+    return ledger_types(attribute(settled, lookup, rules), rules, keep)
+
+
 def member_ledger(
     tables: SettlementTables,
     runs: SettlementRuns,
@@ -44,5 +56,4 @@ def member_ledger(
 ) -> DataFrame:
     """Cohort, attribution and per-member amounts of every settled member of the runs."""
     settled = settled_members(tables.partners, tables.lines, tables.products, runs, rules)
-    lookup = sized_lookup(tables.partners, rules) if lookup is None else lookup
-    return ledger_types(attribute(settled, lookup, rules), rules, keep)
+    return ledger_from_settled(settled, tables.partners, rules, lookup, keep)

@@ -94,10 +94,17 @@ ledger AS (
 )"""
 
 
-def statement_ctes(runs: list[tuple[int, str]], lines_filter: str = "TRUE", ledger_filter: str = "TRUE") -> str:
+def statement_ctes(
+    runs: list[tuple[int, str]],
+    lines_filter: str = "TRUE",
+    ledger_filter: str = "TRUE",
+    extra_ctes: str = "",
+    ledger_name: str = "ledger",
+) -> str:
     """Adds counted, bt, ut, rt, payees, prow and stmt to :func:`ledger_ctes`."""
-    return f"""{ledger_ctes(runs, lines_filter)},
-sledger AS (SELECT * FROM ledger WHERE {ledger_filter}),
+    extra = f",\n{extra_ctes}" if extra_ctes else ""
+    return f"""{ledger_ctes(runs, lines_filter)}{extra},
+sledger AS (SELECT * FROM {ledger_name} WHERE {ledger_filter}),
 counted AS (SELECT * FROM sledger WHERE NOT (cohort = 'new' AND recruiter <> 'unknown')),
 bt AS (SELECT year, period, branch_id AS id, COUNT(*) AS n, SUM(branch_fee) AS fees FROM counted GROUP BY ALL),
 ut AS (SELECT year, period, umbrella_id AS id, COUNT(*) AS n, SUM(umbrella_fee) AS fees FROM counted GROUP BY ALL),
@@ -580,3 +587,22 @@ checks AS (
     UNION ALL SELECT period, 'total_total', kt FROM sums
 )
 SELECT period, "check", offending = 0 AS holds, CAST(offending AS BIGINT) AS offending FROM checks"""
+
+STREAM_LINE_DEDUP_SQL = """SELECT DISTINCT line_id, partner_id, product_id, date_from, date_to, state, created_at
+FROM membership_lines"""
+
+STREAM_FIRST_PAID_DATES_SQL = FIRST_PAID_DATES_SQL
+
+STREAM_NEW_MEMBER_COUNTS_SQL = f"""WITH {ledger_ctes(DEC2024)}
+SELECT branch_id, COUNT(*) AS new_members FROM ledger WHERE cohort = 'new' GROUP BY branch_id"""
+
+STREAM_STATEMENT_DEC_SQL = STATEMENT_DEC_SQL
+
+_RULE_LEDGER = f"""{_RULE_WINNER},
+rledger AS (
+    SELECT l.* REPLACE (rl.umbrella_id AS umbrella_id, rl.umbrella AS umbrella, rl.umbrella_fee AS umbrella_fee)
+    FROM ledger l JOIN rl ON rl.year = l.year AND rl.period = l.period AND rl.member_id = l.member_id
+)"""
+
+STATEMENT_WITH_RULE_UMBRELLAS_SQL = f"""WITH {statement_ctes(DEC2024, extra_ctes=_RULE_LEDGER, ledger_name="rledger")}
+SELECT {STATEMENT_COLUMNS} FROM stmt"""

@@ -25,10 +25,12 @@ from duesledger.operators import statement as st
 from duesledger.operators import variants as va
 from duesledger.operators.attribution import attribute_branch, attribute_recruiter, attribute_umbrella, sized_lookup
 from duesledger.operators.calendar import SettlementRuns, calendar_override, period_calendar
+from duesledger.operators.ledger import ledger_from_settled
 from duesledger.operators.ledger import member_ledger as build_ledger
 from duesledger.plans import jobs
 from duesledger.plans.storage import result_folder
-from duesledger.schemas import LEDGER
+from duesledger.schemas import LEDGER, STATEMENT
+from duesledger.streaming import jobs as sj
 from duesledger.sources.tables import SettlementTables
 
 YEAR = 2024
@@ -580,3 +582,73 @@ def statement_name_matched(spark: SparkSession, src: str) -> DataFrame:
     """The 2024 year-end statement with premiums and row totals matched to payees by name."""
     t = _tables(spark, src)
     return st.name_matched_statement(build_ledger(t, YEAR_END), t.partners, YEAR_END)
+
+
+# Streams -------------------------------------------------------------------
+
+
+def _line_files(src: str) -> str:
+    """Export files of membership lines in ``src``: one or more ``membership_lines*.parquet``."""
+    return f"{src}/membership_lines*.parquet"
+
+
+def stream_line_dedup(spark: SparkSession, src: str) -> DataFrame:
+    """Each exported membership line once, delivered by a restartable stream."""
+    folder = result_folder(spark, src, "stream_line_dedup")
+    sink = f"{folder}/lines"
+    sj.deduplicate_lines(sj.line_stream(spark, _line_files(src)), sink, f"{folder}/checkpoint")
+    return spark.read.schema(sj.DEDUPLICATED_LINE).parquet(sink)
+
+
+def _profiles_stream(spark: SparkSession, src: str, name: str, runs: SettlementRuns, publish=None) -> str:
+    t = _tables(spark, src)
+    folder = result_folder(spark, src, name)
+    sj.maintain_paid_profiles(
+        sj.line_stream(spark, _line_files(src)),
+        t.products,
+        runs,
+        f"{folder}/changes",
+        f"{folder}/checkpoint",
+        publish,
+    )
+    return folder
+
+
+def stream_first_paid_dates(spark: SparkSession, src: str) -> DataFrame:
+    """Each member's first paid date, kept current by a restartable stream of lines."""
+    folder = _profiles_stream(spark, src, "stream_first_paid_dates", YEAR_END)
+    return sj.current_profiles(spark, f"{folder}/changes").select(
+        "partner_id", "first_paid", "last_paid_to", "paid_lines"
+    )
+
+
+def stream_new_member_counts(spark: SparkSession, src: str) -> DataFrame:
+    """2024 new members per attributed branch, republished after every batch of lines."""
+    t = _tables(spark, src)
+    target = result_folder(spark, src, "stream_new_member_counts") + "/published"
+
+    def publish(profiles: DataFrame, batch_id: int) -> None:
+        new = co.classify_profiles(profiles, t.partners, YEAR_END).filter(
+            F.col("cohort") == DEFAULT_RULES.new_label
+        )
+        counts = attribute_branch(new, sized_lookup(t.partners)).groupBy("branch_id").agg(
+            F.count("*").alias("new_members")
+        )
+        counts.write.mode("overwrite").parquet(target)
+
+    _profiles_stream(spark, src, "stream_new_member_counts", YEAR_END, publish)
+    return spark.read.parquet(target)
+
+
+def stream_statement_dec(spark: SparkSession, src: str) -> DataFrame:
+    """The 2024 year-end statement, republished in full after every batch of lines."""
+    t = _tables(spark, src)
+    target = result_folder(spark, src, "stream_statement_dec") + "/published"
+
+    def publish(profiles: DataFrame, batch_id: int) -> None:
+        settled = co.classify_profiles(profiles, t.partners, YEAR_END).filter(F.col("cohort").isNotNull())
+        ledger = ledger_from_settled(settled, t.partners)
+        st.settlement_statement(ledger, t.partners, YEAR_END, ordered=False).write.mode("overwrite").parquet(target)
+
+    _profiles_stream(spark, src, "stream_statement_dec", YEAR_END, publish)
+    return st.ordered_statement(spark.read.schema(STATEMENT).parquet(target))

@@ -73,6 +73,11 @@ REPORTS = [
     "statement_export",
     "ledger_changes",
     "settlement_invariants",
+    "statement_with_rule_umbrellas",
+    "stream_line_dedup",
+    "stream_first_paid_dates",
+    "stream_new_member_counts",
+    "stream_statement_dec",
 ]
 
 FOLDERS = ["sf0.001", "odd"]
