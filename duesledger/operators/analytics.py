@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from duesledger.config import DEFAULT_RULES, SettlementRules
+from duesledger.functions.sizing import broadcast_if_small
 
 
 def year_rows(spark: SparkSession, years: list[int]) -> DataFrame:
@@ -36,21 +37,51 @@ def paying_members_by_year(paid_lines: DataFrame, years: list[int]) -> DataFrame
 
 
 def approx_paying_members_by_branch(
-    paid_lines: DataFrame, members: DataFrame, years: list[int], relative_error: float = 0.01
+    paid_lines: DataFrame,
+    members: DataFrame,
+    years: list[int],
+    relative_error: float = 0.01,
+    exact_below: int = 1000,
+    rules: SettlementRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Approximate distinct paying members per year and assigned branch (HyperLogLog++).
+    """Approximate distinct paying members per year and assigned branch.
 
-    The sketch is merged per (year, branch) without moving member ids, so a
-    hot branch costs no more than a small one.
+    Large groups are counted with HyperLogLog++ sketches, merged per (year,
+    branch) without moving member ids. A sketch can be off by a whole member
+    in a tiny group (one hash collision among ten members is 10%), so groups
+    the sketch puts below ``exact_below`` are counted exactly; there are at
+    most as many of them as groups, and they hold few members each.
     """
     spans = paid_lines.select("partner_id", F.explode(_years_spanned(min(years), max(years))).alias("year"))
     branch = members.select(F.col("id").alias("partner_id"), F.col("default_branch_id").alias("branch_id"))
-    return (
-        spans.join(branch, "partner_id")
+    rows = spans.join(branch, "partner_id")
+    sketched = rows.groupBy("year", "branch_id").agg(
+        F.approx_count_distinct("partner_id", relative_error).alias("approx")
+    )
+    small = broadcast_if_small(
+        sketched.filter(F.col("approx") < exact_below).select(
+            F.col("year").alias("small_year"), F.col("branch_id").alias("small_branch")
+        ),
+        rules.broadcast_row_limit,
+    )
+    exact = (
+        rows.join(
+            small,
+            (F.col("year") == F.col("small_year")) & F.col("branch_id").eqNullSafe(F.col("small_branch")),
+            "left_semi",
+        )
         .groupBy("year", "branch_id")
-        .agg(F.approx_count_distinct("partner_id", relative_error).cast("double").alias("approx_members"))
-        .filter(F.col("approx_members") > 0)
+        .agg(F.countDistinct("partner_id").alias("exact"))
+        .select(F.col("year").alias("exact_year"), F.col("branch_id").alias("exact_branch"), "exact")
     )
+    joined = sketched.join(
+        exact,
+        (F.col("year") == F.col("exact_year")) & F.col("branch_id").eqNullSafe(F.col("exact_branch")),
+        "left",
+    )
+    return joined.select(
+        "year", "branch_id", F.coalesce("exact", "approx").cast("double").alias("approx_members")
+    ).filter(F.col("approx_members") > 0)
 
 
 def returning_members(paid_lines: DataFrame, cohorts: DataFrame, year: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 One folder per year and period. Fields holding the separator or quotes are
 quoted, quotes doubled; NULL is an empty field and the empty string a
-quoted empty field, so both survive a round trip. Blanks around names are
+quoted empty field (Spark's defaults), so both survive a round trip. Blanks around names are
 kept (Spark trims them on write by default).
 """
 
@@ -16,12 +16,16 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
 
+# When reading, an unquoted empty field is handed over as the null marker and
+# a quoted empty field as the empty string; the marker must differ from the
+# empty string, or quoted empty names would come back as NULL.
+READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
+
 
 def write_csv(df: DataFrame, path: str, by: tuple[str, ...] = ("year", "period")) -> None:
     """Write ``df`` as header CSV, one folder per value of ``by``, replacing those folders."""
@@ -34,7 +38,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an export back with its declared schema."""
     from duesledger.plans.storage import read_partitions
 
-    return read_partitions(spark, path, schema, fmt="csv", **CSV_OPTIONS)
+    return read_partitions(spark, path, schema, fmt="csv", **READ_OPTIONS)
 
 
 def same_rows(left: DataFrame, right: DataFrame) -> bool:
