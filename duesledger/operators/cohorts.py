@@ -60,6 +60,27 @@ def renewal_years(date_from: Column, date_to: Column, first_year: int, last_year
     return F.when(known & (lo <= hi), F.sequence(lo, hi))
 
 
+def covering_lines(paid_lines: DataFrame, calendar: DataFrame, runs: SettlementRuns) -> DataFrame:
+    """Paid lines with each run year they count for towards renewal (``year`` column).
+
+    A line counts for year Y when it starts by Y-08-31 and ends after
+    Y-01-01. The range condition against the calendar becomes an equi-join
+    on the expanded years, which are bounded by the run years.
+    """
+    years = renewal_years(F.col("date_from"), F.col("date_to"), runs.first_year, runs.last_year)
+    expanded = paid_lines.withColumn("year", F.explode(years))
+    return expanded.join(F.broadcast(calendar.select("year").distinct()), "year", "left_semi")
+
+
+def tenure_filter(members: DataFrame) -> DataFrame:
+    """Rows whose member joined before the run's tenure bound (1 July of the year before).
+
+    ``members`` carries ``member_since`` and the calendar's ``tenure_before``;
+    a NULL start date fails.
+    """
+    return members.filter(F.coalesce(F.col("member_since") < F.col("tenure_before"), F.lit(False)))
+
+
 def member_paid_profile(paid_lines: DataFrame, runs: SettlementRuns) -> DataFrame:
     """Per member: ``first_paid`` over all history and ``renewal_years`` within the runs."""
     years = renewal_years(F.col("date_from"), F.col("date_to"), runs.first_year, runs.last_year)

@@ -65,13 +65,18 @@ def renewals_with_late_cancel(
     )
 
 
-def renewals_by_period(paid_lines: DataFrame, calendar: DataFrame, runs: SettlementRuns) -> DataFrame:
+def renewals_by_period(
+    paid_lines: DataFrame,
+    calendar: DataFrame,
+    runs: SettlementRuns,
+    product_ids: tuple[int, ...] | None = None,
+) -> DataFrame:
     """Earlier renewal rule: terms starting inside the run's renewal window.
 
     In APR a term also qualifies when it spans 1 January; an APR term must
     end after 1 January. ``calendar`` has one row per run of ``runs`` with
     ``renewal_from`` and ``renewal_to`` (possibly set by hand). No
-    eligibility test.
+    eligibility test. ``product_ids`` optionally restricts the products.
 
     Both conditions are range conditions; they become equi-joins on a year
     bucket: a window is expanded into the years it touches, and a term into
@@ -80,6 +85,8 @@ def renewals_by_period(paid_lines: DataFrame, calendar: DataFrame, runs: Settlem
     windows = calendar.select("year", "period", "year_start", "renewal_from", "renewal_to")
     spring = F.col("period") == F.lit("APR")
     ends_after_new_year = F.col("date_to") > F.col("year_start")
+    if product_ids is not None:
+        paid_lines = paid_lines.filter(F.col("product_id").isin(*product_ids))
     terms = paid_lines.select("partner_id", "date_from", "date_to")
 
     by_start_year = windows.withColumn(
@@ -106,6 +113,11 @@ def renewals_by_period(paid_lines: DataFrame, calendar: DataFrame, runs: Settlem
     return started_in_window.select(*columns).unionByName(spans_new_year.select(*columns)).distinct()
 
 
+def payment_cutoff(ledger: DataFrame, cutoff) -> DataFrame:
+    """Ledger rows of members who had paid by ``cutoff``; a NULL payment date drops the row."""
+    return ledger.filter(F.col("paid_on") <= F.lit(cutoff))
+
+
 def recruiter_fallback(ledger: DataFrame, lookup: DataFrame, flat_premium: Decimal, rules: SettlementRules = DEFAULT_RULES) -> DataFrame:
     """Earlier premium rule: without a recruiter, the assigned branch earns a flat premium.
 

@@ -151,19 +151,30 @@ def backfill_payouts(
     rules: SettlementRules = DEFAULT_RULES,
     years_per_job: int = 5,
 ) -> DataFrame:
-    """DEC minus APR for every year, one partition per year, restartable."""
+    """DEC minus APR for every year, one partition per year, restartable.
+
+    The statements are backfilled first (stored by year and period under
+    ``path/statements``), then each missing year's payout is taken from the
+    stored statements, so a stop in either step loses no finished work.
+    """
     spark = tables.spark
-    pending = [y for y in years if not path_exists(spark, partition_path(path, year=y))]
-    for start in range(0, len(pending), years_per_job):
-        chunk = pending[start : start + years_per_job]
-        runs = SettlementRuns.of(chunk)
-        statement = settlement_statement(
-            member_ledger(tables, runs, rules), tables.partners, runs, rules, ordered=False
+    import os
+
+    statements = backfill_statements(
+        tables, SettlementRuns.of(years), os.path.join(path, "statements"), rules, years_per_job
+    )
+    payouts = os.path.join(path, "payouts")
+    pending = [y for y in years if not path_exists(spark, partition_path(payouts, year=y))]
+    if pending:
+        chosen = statements.filter(years_filter(pending))
+        write_partitions(
+            settlement_delta(
+                chosen.filter(F.col("period") == "DEC"), chosen.filter(F.col("period") == "APR"), rules
+            ),
+            payouts,
+            by=("year",),
         )
-        december = statement.filter(F.col("period") == "DEC")
-        april = statement.filter(F.col("period") == "APR")
-        write_partitions(settlement_delta(december, april, rules), path, by=("year",))
-    return ordered_payout(read_partitions(spark, path, PAYOUT).filter(years_filter(years)))
+    return ordered_payout(read_partitions(spark, payouts, PAYOUT).filter(years_filter(years)))
 
 
 def stage_lines(tables: SettlementTables, path: str, rules: SettlementRules = DEFAULT_RULES) -> DataFrame:

@@ -237,15 +237,22 @@ def audit_headcount(spark: SparkSession, src: str) -> DataFrame:
     )
 
 
-def settlement_delta(spark: SparkSession, src: str) -> DataFrame:
-    """December payout of 2024: the DEC statement minus the APR statement, stored by year."""
-    statement = _settle(spark, src, BOTH_PERIODS, "settlement_delta")
-    return jobs.store_payout(
-        statement.filter(F.col("period") == "DEC"),
-        statement.filter(F.col("period") == "APR"),
-        result_folder(spark, src, "settlement_delta/payout"),
-        [YEAR],
-    )
+def settlement_delta(spark: SparkSession, src: str, april_statement: str | None = None) -> DataFrame:
+    """December payout of 2024: the DEC statement minus the APR statement, stored by year.
+
+    ``april_statement`` names a stored statement table (by year and period)
+    to use as the April side, such as the one saved by the spring run; a
+    rerun of April drifts as late lines arrive. Without it both sides are
+    computed now.
+    """
+    if april_statement is None:
+        statement = _settle(spark, src, BOTH_PERIODS, "settlement_delta")
+        december = statement.filter(F.col("period") == "DEC")
+        april = statement.filter(F.col("period") == "APR")
+    else:
+        december = _settle(spark, src, YEAR_END, "settlement_delta")
+        april = jobs.read_partitions(spark, april_statement, STATEMENT).filter(jobs.runs_filter(SPRING))
+    return jobs.store_payout(december, april, result_folder(spark, src, "settlement_delta/payout"), [YEAR])
 
 
 # Lines and calendar --------------------------------------------------------
@@ -398,8 +405,7 @@ def unknown_bucket(spark: SparkSession, src: str) -> DataFrame:
 def payment_cutoff_ledger(spark: SparkSession, src: str) -> DataFrame:
     """April 2024 ledger members who had paid by 30 April 2024."""
     return (
-        _ledger(spark, src, SPRING)
-        .filter(F.col("paid_on") <= F.lit(PAYMENT_CUTOFF))
+        va.payment_cutoff(_ledger(spark, src, SPRING), PAYMENT_CUTOFF)
         .select("year", "period", "member_id", "cohort", "branch_id", "recruiter_id", "umbrella_id", "paid_on")
     )
 
@@ -407,7 +413,7 @@ def payment_cutoff_ledger(spark: SparkSession, src: str) -> DataFrame:
 def statement_paid_by_cutoff(spark: SparkSession, src: str) -> DataFrame:
     """April 2024 statement counting only members who had paid by 30 April 2024."""
     t = _tables(spark, src)
-    ledger = build_ledger(t, SPRING).filter(F.col("paid_on") <= F.lit(PAYMENT_CUTOFF))
+    ledger = va.payment_cutoff(build_ledger(t, SPRING), PAYMENT_CUTOFF)
     return st.settlement_statement(ledger, t.partners, SPRING)
 
 
