@@ -258,3 +258,29 @@ def audit_hierarchy_depth(partners: DataFrame, lookup: DataFrame) -> DataFrame:
     for part in finished[1:]:
         result = result.unionByName(part)
     return result
+
+
+def audit_status_mismatch(ledger: DataFrame, partners: DataFrame, year: int) -> DataFrame:
+    """Settled members whose master data contradicts the settlement of ``year``.
+
+    One row per ledger row with a reason, the first that applies:
+    ``status_not_paid`` (the member's current status is not ``paid``),
+    ``no_payment_date`` (no last payment date), ``paid_after_year_end`` (the
+    last payment is dated after 31 December of ``year``, so the year's fee
+    may not have been paid by then).
+    """
+    own = partners.select(F.col("id").alias("member_id"), "status", F.col("paid_on").alias("own_paid_on"))
+    reason = (
+        F.when(~F.coalesce(F.col("status") == F.lit("paid"), F.lit(False)), F.lit("status_not_paid"))
+        .when(F.col("own_paid_on").isNull(), F.lit("no_payment_date"))
+        .when(F.col("own_paid_on") > F.lit(date(year, 12, 31)), F.lit("paid_after_year_end"))
+    )
+    return (
+        ledger.select("year", "period", "member_id", "cohort", "branch_id")
+        .join(own, "member_id")
+        .select(
+            "year", "period", "member_id", "cohort", "branch_id", "status",
+            F.col("own_paid_on").alias("paid_on"), reason.alias("reason"),
+        )
+        .filter(F.col("reason").isNotNull())
+    )

@@ -606,3 +606,13 @@ rledger AS (
 
 STATEMENT_WITH_RULE_UMBRELLAS_SQL = f"""WITH {statement_ctes(DEC2024, extra_ctes=_RULE_LEDGER, ledger_name="rledger")}
 SELECT {STATEMENT_COLUMNS} FROM stmt"""
+
+AUDIT_STATUS_MISMATCH_SQL = f"""WITH {ledger_ctes(DEC2024)},
+r AS (
+    SELECT l.year, l.period, l.member_id, l.cohort, l.branch_id, m.status, m.paid_on,
+        CASE WHEN m.status IS DISTINCT FROM 'paid' THEN 'status_not_paid'
+             WHEN m.paid_on IS NULL THEN 'no_payment_date'
+             WHEN m.paid_on > DATE '2024-12-31' THEN 'paid_after_year_end' END AS reason
+    FROM ledger l JOIN p m ON m.id = l.member_id
+)
+SELECT * FROM r WHERE reason IS NOT NULL"""

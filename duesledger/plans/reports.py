@@ -658,3 +658,9 @@ def stream_statement_dec(spark: SparkSession, src: str) -> DataFrame:
 
     _profiles_stream(spark, src, "stream_statement_dec", YEAR_END, publish)
     return st.ordered_statement(spark.read.schema(STATEMENT).parquet(target))
+
+
+def audit_status_mismatch(spark: SparkSession, src: str) -> DataFrame:
+    """2024 year-end ledger members whose current status or payment date contradicts their settlement."""
+    t = _tables(spark, src)
+    return au.audit_status_mismatch(build_ledger(t, YEAR_END), t.partners, YEAR)

@@ -78,6 +78,7 @@ REPORTS = [
     "stream_first_paid_dates",
     "stream_new_member_counts",
     "stream_statement_dec",
+    "audit_status_mismatch",
 ]
 
 FOLDERS = ["sf0.001", "odd"]
