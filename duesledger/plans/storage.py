@@ -8,6 +8,7 @@ temporary folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -44,8 +45,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def result_folder(spark: SparkSession, src: str, name: str) -> str:
-    """Folder of one stored result, kept apart per input export."""
-    tag = os.path.basename(os.path.normpath(src)) or "input"
+    """Folder of one stored result, kept apart per input export.
+
+    The export is named by its folder name and a digest of its full path, so
+    two exports in folders of the same name never share results.
+    """
+    path = os.path.normpath(src)
+    digest = hashlib.sha1(path.encode("utf-8")).hexdigest()[:10]
+    tag = f"{os.path.basename(path) or 'input'}-{digest}"
     return os.path.join(shared_folder(spark), "duesledger", tag, name)
 
 
