@@ -128,24 +128,34 @@ def visible_payees(statement: DataFrame, rules: SettlementRules = DEFAULT_RULES,
     return shown if level is None else shown.filter(F.col("level") == F.lit(level))
 
 
-def grand_total(payee_rows: DataFrame, runs_rows: DataFrame, rules: SettlementRules = DEFAULT_RULES) -> DataFrame:
-    """The level-3 TOTAL row per run: sums over payee rows, NULL id and counts."""
-    sums = payee_rows.groupBy("year", "period").agg(
-        as_amount(F.sum("fees")).alias("fees"),
-        as_amount(F.sum("premiums")).alias("premiums"),
-        as_amount(F.sum("total")).alias("total"),
+def with_grand_total(payee_rows: DataFrame, rules: SettlementRules = DEFAULT_RULES) -> DataFrame:
+    """Payee rows plus the level-3 TOTAL row of each run, in one aggregation.
+
+    Grouping sets give every payee row unchanged (its own group) and the
+    per-run total of fees, premiums and total in the same pass, so the
+    ledger below is not evaluated a second time for the total.
+    """
+    keys = ["year", "period", "level", "org_id", "org", "members", "recruits"]
+    grouped = payee_rows.groupingSets([keys, ["year", "period"]], *keys).agg(
+        F.sum("fees").alias("fees"),
+        F.sum("premiums").alias("premiums"),
+        F.sum("total").alias("total"),
+        F.grouping("level").alias("is_total"),
     )
-    return runs_rows.join(sums, ["year", "period"], "left").select(
-        "year",
-        "period",
-        F.lit(3).alias("level"),
-        F.lit(None).cast("bigint").alias("org_id"),
-        F.lit(rules.total_label).alias("org"),
-        F.lit(None).cast("bigint").alias("members"),
-        "fees",
-        F.lit(None).cast("bigint").alias("recruits"),
-        "premiums",
-        "total",
+    is_total = F.col("is_total") == 1
+    return typed_statement(
+        grouped.select(
+            "year",
+            "period",
+            F.when(is_total, F.lit(3)).otherwise(F.col("level")).alias("level"),
+            "org_id",
+            F.when(is_total, F.lit(rules.total_label)).otherwise(F.col("org")).alias("org"),
+            "members",
+            "fees",
+            "recruits",
+            "premiums",
+            "total",
+        )
     )
 
 
@@ -172,12 +182,10 @@ def settlement_statement(
     (used by rule variants that route umbrella fees differently). Rows are
     ordered unless ``ordered`` is false, as when they are only stored.
     """
-    spark = partners.sparkSession
     spine = payee_list(partners, rules).select(F.inline(runs.as_column()), "level", "org_id", "org")
     figures = payee_figures(ledger, rules) if figures is None else figures
     payees = visible_payees(_statement_rows(spine, figures), rules)
-    total = grand_total(payees, F.broadcast(runs.as_rows(spark)), rules)
-    rows = typed_statement(payees.unionByName(total))
+    rows = with_grand_total(payees, rules)
     return ordered_statement(rows) if ordered else rows
 
 
@@ -187,18 +195,18 @@ def name_matched_statement(
     runs: SettlementRuns,
     rules: SettlementRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """The statement as the original report matched it: premiums and row totals by name.
+    """The statement with premiums and row totals matched to payees by name, not by id.
 
     Members and fees are matched by id as in :func:`settlement_statement`.
     Premiums are pooled per (recruiter name, premium) over all ledger rows,
     counting new members only, and given to every payee with that name; a
     payee's row total is the fees plus premiums of a payee row with its name,
-    0 when NULL. Where several pools or rows share a name, the original takes
-    an arbitrary one; this takes the largest, so the result is repeatable.
+    0 when NULL. Where several pools or rows share a name, a name-keyed
+    update may take any of them; this takes the largest, so the result is
+    repeatable.
     Namesakes therefore each receive the pooled premium
     (see :func:`duesledger.operators.audits.audit_payee_names`).
     """
-    spark = partners.sparkSession
     spine = payee_list(partners, rules).select(F.inline(runs.as_column()), "level", "org_id", "org")
     by_id = _statement_rows(spine, payee_figures(ledger, rules)).drop("recruits", "premiums", "total")
     pools = (
@@ -226,5 +234,4 @@ def name_matched_statement(
     payees = visible.join(row_totals, ["year", "period", "org"], "left").withColumn(
         "total", F.coalesce(as_amount(F.col("name_total")), zero_amount())
     ).drop("name_total")
-    total = grand_total(payees, F.broadcast(runs.as_rows(spark)), rules)
-    return ordered_statement(typed_statement(payees.unionByName(total)))
+    return ordered_statement(with_grand_total(payees, rules))
