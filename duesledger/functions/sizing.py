@@ -6,6 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Store ``df`` once in the session's checkpoint folder and cut its lineage.
+
+    For a result read by several later steps: without it, each step would
+    evaluate the whole plan again. The stored copy survives the loss of an
+    executor.
+    """
+    from duesledger.plans.storage import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Materialise ``df`` once and mark it for broadcast when it has at most ``max_rows`` rows.
 
@@ -13,8 +26,5 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     lineage and survives the loss of an executor, then counted. A larger
     table is returned unmarked and joins fall back to sort-merge.
     """
-    from duesledger.plans.storage import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(df.sparkSession)
-    stored = df.checkpoint(eager=True)
+    stored = materialize(df)
     return F.broadcast(stored) if stored.count() <= max_rows else stored

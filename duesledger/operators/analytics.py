@@ -131,45 +131,55 @@ def branch_retention(year_end_ledgers: DataFrame, years: list[int]) -> DataFrame
     """Share of each branch's year-end members still in the next year-end ledger.
 
     ``year_end_ledgers`` holds the DEC ledgers of ``years`` and of the year
-    after the last one.
+    after the last one. Each ledger row stands for its own year and, as a
+    marker, for the year before; one grouping per (year, member) then tells
+    whether a member of a year is still there a year later, in a single
+    pass over the ledgers.
     """
-    next_year = (
-        year_end_ledgers.select((F.col("year") - 1).alias("year"), "member_id")
-        .distinct()
-        .withColumn("retained", F.lit(True))
+    entries = F.array(
+        F.struct(F.col("year").alias("y"), F.col("branch_id").alias("b"), F.lit(True).alias("current")),
+        F.struct((F.col("year") - 1).alias("y"), F.lit(None).cast("bigint").alias("b"), F.lit(False).alias("current")),
+    )
+    per_member = (
+        year_end_ledgers.select("member_id", F.inline(entries))
+        .filter(F.col("y").isin(*years))
+        .groupBy("y", "member_id")
+        .agg(
+            F.max(F.when(F.col("current"), F.col("b"))).alias("branch_id"),
+            F.max(F.col("current").cast("int")).alias("present"),
+            F.min(F.col("current").cast("int")).alias("not_retained"),
+        )
+        .filter(F.col("present") == 1)
     )
-    rows = year_end_ledgers.filter(F.col("year").isin(*years)).join(next_year, ["year", "member_id"], "left")
     return (
-        rows.groupBy("year", "branch_id")
-        .agg(F.count("*").alias("members"), F.count_if(F.col("retained").isNotNull()).alias("retained"))
+        per_member.groupBy(F.col("y").alias("year"), "branch_id")
+        .agg(F.count("*").alias("members"), F.count_if(F.col("not_retained") == 0).alias("retained"))
         .withColumn("retention", F.col("retained") / F.col("members"))
     )
 
 
-def statement_comparison(current: DataFrame, previous: DataFrame) -> DataFrame:
-    """Per payee (and the TOTAL row), total of two statements and the change; missing as 0.0."""
-    cur = current.select("level", "org_id", F.col("org").alias("org_curr"), F.col("total").alias("total_curr"))
-    prev = previous.select(
-        F.col("level").alias("prev_level"),
-        F.col("org_id").alias("prev_org_id"),
-        F.col("org").alias("org_prev"),
-        F.col("total").alias("total_prev"),
-    )
-    joined = cur.join(
-        prev,
-        (F.col("level") == F.col("prev_level")) & F.col("org_id").eqNullSafe(F.col("prev_org_id")),
-        "full",
-    )
+def statement_comparison(statements: DataFrame, current_year: int, previous_year: int) -> DataFrame:
+    """Per payee (and the TOTAL row), total of two years' statements and the change.
+
+    ``statements`` holds both years; one grouping per payee puts the two
+    totals side by side (0.0 where the payee is missing), so the statements
+    are evaluated once.
+    """
     zero = F.lit(0).cast("decimal(18,1)")
-    total_prev = F.coalesce("total_prev", zero)
-    total_curr = F.coalesce("total_curr", zero)
-    return joined.select(
-        F.coalesce("level", "prev_level").alias("level"),
-        F.coalesce("org_id", "prev_org_id").alias("org_id"),
-        F.coalesce("org_curr", "org_prev").alias("org"),
-        total_prev.alias("total_prev"),
-        total_curr.alias("total_curr"),
-        (total_curr - total_prev).cast("decimal(18,1)").alias("change"),
+    cur = F.col("year") == F.lit(current_year)
+    prev = F.col("year") == F.lit(previous_year)
+    grouped = statements.filter(cur | prev).groupBy("level", "org_id").agg(
+        F.coalesce(F.max(F.when(cur, F.col("org"))), F.max(F.when(prev, F.col("org")))).alias("org"),
+        F.coalesce(F.sum(F.when(prev, F.col("total"))), zero).alias("total_prev"),
+        F.coalesce(F.sum(F.when(cur, F.col("total"))), zero).alias("total_curr"),
+    )
+    return grouped.select(
+        "level",
+        "org_id",
+        "org",
+        F.col("total_prev").cast("decimal(18,1)").alias("total_prev"),
+        F.col("total_curr").cast("decimal(18,1)").alias("total_curr"),
+        (F.col("total_curr") - F.col("total_prev")).cast("decimal(18,1)").alias("change"),
     )
 
 

@@ -161,9 +161,10 @@ def audit_unclassified_payers(
         .select(F.col("partner_id").alias("member_id"))
         .distinct()
     )
-    year_end = classified.filter((F.col("year") == year) & (F.col("period") == "DEC"))
-    settled = year_end.filter(F.col("cohort").isNotNull()).select("member_id")
-    candidates = year_end.filter(F.col("is_candidate")).select("member_id", F.lit(True).alias("candidate"))
+    # One row per classified member of the year end: its cohort and whether it is a candidate.
+    year_end = classified.filter((F.col("year") == year) & (F.col("period") == "DEC")).select(
+        "member_id", "cohort", F.col("is_candidate").alias("candidate")
+    )
     own = partners.select(F.col("id").alias("member_id"), is_eligible(rules).alias("eligible"), F.lit(True).alias("known"))
     reason = (
         F.when(F.col("known").isNull(), F.lit("no_partner"))
@@ -172,9 +173,9 @@ def audit_unclassified_payers(
         .otherwise(F.lit("window"))
     )
     return (
-        payers.join(settled, "member_id", "left_anti")
+        payers.join(year_end, "member_id", "left")
+        .filter(F.col("cohort").isNull())
         .join(own, "member_id", "left")
-        .join(candidates, "member_id", "left")
         .select("member_id", reason.alias("reason"))
     )
 

@@ -256,7 +256,11 @@ def merge_ledger(
     which is the upsert with deletion of vanished members. Merging the same
     rows again records no change and leaves the table as it is.
     """
+    from duesledger.functions.sizing import materialize
+
     runs = SettlementRuns((run,))
+    # Read twice (differences, then the new partition): evaluate it once.
+    current = materialize(current)
     stored = read_partitions(spark_tables.spark, stored_path, LEDGER).filter(runs_filter(runs))
     changes = ledger_differences(stored, current)
     changes.write.mode("overwrite").parquet(changes_path)

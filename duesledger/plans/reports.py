@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duesledger.config import DEFAULT_RULES
+from duesledger.functions.sizing import materialize
 from duesledger.operators import analytics as an
 from duesledger.operators import audits as au
 from duesledger.operators import cohorts as co
@@ -280,7 +281,8 @@ TRACE_RECRUITER_TEXT = "Fair"
 
 def audit_duplicates(spark: SparkSession, src: str) -> DataFrame:
     """Members appearing more than once in the 2024 year-end ledger; empty when correct."""
-    return au.audit_duplicates(_ledger(spark, src, YEAR_END))
+    # The check reads the ledger twice (counts, then rows), so it is stored once.
+    return au.audit_duplicates(materialize(_ledger(spark, src, YEAR_END)))
 
 
 def audit_orphan_premiums(spark: SparkSession, src: str) -> DataFrame:
@@ -503,9 +505,7 @@ def statement_year_over_year(spark: SparkSession, src: str) -> DataFrame:
     t = _tables(spark, src)
     runs = SettlementRuns.of([YEAR - 1, YEAR], "DEC")
     statement = st.settlement_statement(build_ledger(t, runs), t.partners, runs, ordered=False)
-    return an.statement_comparison(
-        statement.filter(F.col("year") == YEAR), statement.filter(F.col("year") == YEAR - 1)
-    )
+    return an.statement_comparison(statement, YEAR, YEAR - 1)
 
 
 def top_recruiters(spark: SparkSession, src: str) -> DataFrame:
@@ -587,7 +587,8 @@ def settlement_invariants(spark: SparkSession, src: str) -> DataFrame:
 def statement_name_matched(spark: SparkSession, src: str) -> DataFrame:
     """The 2024 year-end statement with premiums and row totals matched to payees by name."""
     t = _tables(spark, src)
-    return st.name_matched_statement(build_ledger(t, YEAR_END), t.partners, YEAR_END)
+    # Payee figures and name-keyed premium pools both read the ledger; store it once.
+    return st.name_matched_statement(materialize(build_ledger(t, YEAR_END)), t.partners, YEAR_END)
 
 
 # Streams -------------------------------------------------------------------
