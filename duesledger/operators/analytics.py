@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -127,37 +127,57 @@ def cohort_history(settled: DataFrame, years: list[int], rules: SettlementRules
     )
 
 
-def branch_retention(year_end_ledgers: DataFrame, years: list[int]) -> DataFrame:
-    """Share of each branch's year-end members still in the next year-end ledger.
+def retention(
+    year_end_ledgers: DataFrame, years: list[int], key: str, counted: Column | None = None
+) -> DataFrame:
+    """Per ``key`` and year: members, those still in the next year-end ledger, and the share.
 
     ``year_end_ledgers`` holds the DEC ledgers of ``years`` and of the year
-    after the last one. Each ledger row stands for its own year and, as a
-    marker, for the year before; one grouping per (year, member) then tells
-    whether a member of a year is still there a year later, in a single
-    pass over the ledgers.
+    after the last one; ``counted`` optionally limits which rows of a year
+    are followed (any row of the next year counts as still a member). Each
+    ledger row stands for its own year and, as a marker, for the year
+    before; one grouping per (year, member) then tells whether a member of a
+    year is still there a year later, in a single pass over the ledgers.
     """
+    counted = F.lit(True) if counted is None else counted
     entries = F.array(
-        F.struct(F.col("year").alias("y"), F.col("branch_id").alias("b"), F.lit(True).alias("current")),
-        F.struct((F.col("year") - 1).alias("y"), F.lit(None).cast("bigint").alias("b"), F.lit(False).alias("current")),
+        F.when(
+            counted,
+            F.struct(F.col("year").alias("y"), F.col(key).alias("k"), F.lit(True).alias("current")),
+        ),
+        F.struct(
+            (F.col("year") - 1).alias("y"), F.lit(None).cast("bigint").alias("k"), F.lit(False).alias("current")
+        ),
     )
     per_member = (
-        year_end_ledgers.select("member_id", F.inline(entries))
+        year_end_ledgers.select("member_id", F.inline(F.array_compact(entries)))
         .filter(F.col("y").isin(*years))
         .groupBy("y", "member_id")
         .agg(
-            F.max(F.when(F.col("current"), F.col("b"))).alias("branch_id"),
+            F.max(F.when(F.col("current"), F.col("k"))).alias(key),
             F.max(F.col("current").cast("int")).alias("present"),
             F.min(F.col("current").cast("int")).alias("not_retained"),
         )
         .filter(F.col("present") == 1)
     )
     return (
-        per_member.groupBy(F.col("y").alias("year"), "branch_id")
+        per_member.groupBy(F.col("y").alias("year"), key)
         .agg(F.count("*").alias("members"), F.count_if(F.col("not_retained") == 0).alias("retained"))
         .withColumn("retention", F.col("retained") / F.col("members"))
     )
 
 
+def branch_retention(year_end_ledgers: DataFrame, years: list[int]) -> DataFrame:
+    """Share of each branch's year-end members still members at the next year end."""
+    return retention(year_end_ledgers, years, "branch_id")
+
+
+def recruit_retention(year_end_ledgers: DataFrame, years: list[int], rules: SettlementRules = DEFAULT_RULES) -> DataFrame:
+    """Per recruiting organisation and year: recruited new members and how many are still members a year later."""
+    recruited = (F.col("cohort") == F.lit(rules.new_label)) & (F.col("recruiter_id") != F.lit(0))
+    return retention(year_end_ledgers, years, "recruiter_id", recruited).withColumnRenamed("members", "recruits")
+
+
 def statement_comparison(statements: DataFrame, current_year: int, previous_year: int) -> DataFrame:
     """Per payee (and the TOTAL row), total of two years' statements and the change.
 

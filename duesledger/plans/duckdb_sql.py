@@ -616,3 +616,10 @@ r AS (
     FROM ledger l JOIN p m ON m.id = l.member_id
 )
 SELECT * FROM r WHERE reason IS NOT NULL"""
+
+RECRUIT_RETENTION_SQL = f"""WITH {ledger_ctes(_DEC_HISTORY)}
+SELECT l.year, l.recruiter_id, COUNT(*) AS recruits,
+    COUNT(*) FILTER (WHERE EXISTS (SELECT 1 FROM ledger n WHERE n.year = l.year + 1 AND n.member_id = l.member_id)) AS retained,
+    COUNT(*) FILTER (WHERE EXISTS (SELECT 1 FROM ledger n WHERE n.year = l.year + 1 AND n.member_id = l.member_id))
+        / COUNT(*) AS retention
+FROM ledger l WHERE l.year <= 2024 AND l.cohort = 'new' AND l.recruiter_id <> 0 GROUP BY l.year, l.recruiter_id"""

@@ -665,3 +665,10 @@ def audit_status_mismatch(spark: SparkSession, src: str) -> DataFrame:
     """2024 year-end ledger members whose current status or payment date contradicts their settlement."""
     t = _tables(spark, src)
     return au.audit_status_mismatch(build_ledger(t, YEAR_END), t.partners, YEAR)
+
+
+def recruit_retention(spark: SparkSession, src: str) -> DataFrame:
+    """Per recruiting organisation and year 2016 to 2024: recruits, and how many renewed a year later."""
+    years = list(range(2016, 2025))
+    runs = SettlementRuns.of(years + [years[-1] + 1], "DEC")
+    return an.recruit_retention(_ledger(spark, src, runs), years)

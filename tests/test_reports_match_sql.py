@@ -79,6 +79,7 @@ REPORTS = [
     "stream_new_member_counts",
     "stream_statement_dec",
     "audit_status_mismatch",
+    "recruit_retention",
 ]
 
 FOLDERS = ["sf0.001", "odd"]
