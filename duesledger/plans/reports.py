@@ -624,7 +624,8 @@ def _profiles_stream(spark: SparkSession, src: str, name: str, runs: SettlementR
 def stream_first_paid_dates(spark: SparkSession, src: str) -> DataFrame:
     """Each member's first paid date, kept current by a restartable stream of lines."""
     folder = _profiles_stream(spark, src, "stream_first_paid_dates", YEAR_END)
-    return sj.current_profiles(spark, f"{folder}/changes").select(
+    changes = f"{folder}/changes"
+    return sj.current_profiles(spark, changes, sj.snapshot_path(changes)).select(
         "partner_id", "first_paid", "last_paid_to", "paid_lines"
     )
 

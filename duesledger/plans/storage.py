@@ -68,6 +68,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def partition_values(spark: SparkSession, root: str, key: str) -> list[str]:
+    """Values of partition column ``key`` present directly under ``root`` (a directory listing)."""
+    hadoop_path, fs = _hadoop_path(spark, root)
+    if not fs.exists(hadoop_path):
+        return []
+    prefix = f"{key}="
+    names = [status.getPath().getName() for status in fs.listStatus(hadoop_path) if status.isDirectory()]
+    return [n[len(prefix):] for n in names if n.startswith(prefix)]
+
+
 def partition_path(root: str, **values: object) -> str:
     return os.path.join(root, *[f"{k}={v}" for k, v in values.items()])
 

@@ -26,7 +26,7 @@ from duesledger.config import DEFAULT_RULES, SettlementRules
 from duesledger.operators.calendar import SettlementRuns
 from duesledger.operators.cohorts import renewal_years
 from duesledger.operators.lines import paid_membership_lines
-from duesledger.plans.storage import write_partitions
+from duesledger.plans.storage import partition_path, partition_values, write_partitions
 from duesledger.schemas import MEMBERSHIP_LINE
 
 DEDUPLICATED_LINE = T.StructType(
@@ -93,9 +93,21 @@ def paid_profiles(lines: DataFrame, products: DataFrame, runs: SettlementRuns, r
     )
 
 
-def current_profiles(spark: SparkSession, changes: str) -> DataFrame:
-    """The latest profile of every member from the change table."""
+def current_profiles(spark: SparkSession, changes: str, snapshots: str | None = None) -> DataFrame:
+    """The latest profile of every member.
+
+    Combines the latest compacted snapshot (if any) with the changes of
+    later batches, so the work per read stays bounded by the snapshot size
+    plus the changes since it was taken.
+    """
     versions = spark.read.parquet(changes)
+    taken = [int(v) for v in partition_values(spark, snapshots, "upto")] if snapshots else []
+    if taken:
+        latest = max(taken)
+        snapshot = spark.read.parquet(partition_path(snapshots, upto=latest)).withColumn(
+            "batch", F.lit(latest)
+        )
+        versions = versions.filter(F.col("batch") > latest).unionByName(snapshot)
     return versions.groupBy("partner_id").agg(
         F.min("first_paid").alias("first_paid"),
         F.max("last_paid_to").alias("last_paid_to"),
@@ -113,14 +125,25 @@ def maintain_paid_profiles(
     publish: Callable[[DataFrame, int], None] | None = None,
     until_caught_up: bool = True,
     rules: SettlementRules = DEFAULT_RULES,
+    compact_every: int = 20,
 ) -> StreamingQuery:
-    """Keep the member profiles current; after each batch call ``publish(profiles, batch_id)``."""
+    """Keep the member profiles current; after each batch call ``publish(profiles, batch_id)``.
+
+    Every ``compact_every`` batches the current profiles are also written as
+    a snapshot (``<changes>_snapshots/upto=<batch>``), which later reads
+    start from. A replayed batch rewrites its own change partition and
+    snapshot, so replays leave the same tables.
+    """
     spark = lines.sparkSession
+    snapshots = snapshot_path(changes)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         write_partitions(batch.withColumn("batch", F.lit(batch_id)), changes, by=("batch",))
+        if (batch_id + 1) % compact_every == 0:
+            compacted = current_profiles(spark, changes, snapshots).withColumn("upto", F.lit(batch_id))
+            write_partitions(compacted, snapshots, by=("upto",))
         if publish is not None:
-            publish(current_profiles(spark, changes), batch_id)
+            publish(current_profiles(spark, changes, snapshots), batch_id)
 
     writer = (
         paid_profiles(lines, products, runs, rules)
@@ -135,5 +158,9 @@ def maintain_paid_profiles(
     return query
 
 
+def snapshot_path(changes: str) -> str:
+    return changes.rstrip("/") + "_snapshots"
+
+
 def published_path(folder: str) -> str:
     return os.path.join(folder, "published")

@@ -68,6 +68,7 @@ def test_stream_restart_neither_loses_nor_double_counts(spark):
             run,
             os.path.join(folder, "changes"),
             os.path.join(folder, "checkpoint"),
+            compact_every=2,
         )
         sj.deduplicate_lines(
             sj.line_stream(spark, os.path.join(arrivals, "*.parquet")),
@@ -80,7 +81,9 @@ def test_stream_restart_neither_loses_nor_double_counts(spark):
     deliver("part2", "b")
     run_stream()
     run_stream()
-    profiles = sj.current_profiles(spark, os.path.join(folder, "changes")).select(
+    changes = os.path.join(folder, "changes")
+    assert os.path.isdir(sj.snapshot_path(changes))
+    profiles = sj.current_profiles(spark, changes, sj.snapshot_path(changes)).select(
         "partner_id", "first_paid", "last_paid_to", "paid_lines"
     )
     expected = first_paid_dates(paid_membership_lines(lines, tables.products))
