@@ -164,3 +164,16 @@ def test_approximations_stay_within_bounds(spark):
             k = next(i for i in range(n) if i + 1 >= q * n)
             assert abs(got - values[k]) <= 0.02 * abs(values[k]) + 1e-9
         assert quantiles[branch].members == n
+
+
+def test_payout_can_take_the_saved_april_statement(spark):
+    from duesledger.plans import reports
+    from duesledger.plans.storage import result_folder
+
+    src = data_dir("sf0.001")
+    reports.statement_apr(spark, src)
+    saved = result_folder(spark, src, "statement_apr/statement")
+    with_saved = reports.settlement_delta(spark, src, april_statement=saved)
+    computed = reports.settlement_delta(spark, src)
+    assert_same_rows(rows_of(with_saved), rows_of(computed))
+    assert with_saved.filter("level = 3").count() == 1
