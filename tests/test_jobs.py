@@ -173,7 +173,8 @@ def test_payout_can_take_the_saved_april_statement(spark):
     src = data_dir("sf0.001")
     reports.statement_apr(spark, src)
     saved = result_folder(spark, src, "statement_apr/statement")
-    with_saved = reports.settlement_delta(spark, src, april_statement=saved)
-    computed = reports.settlement_delta(spark, src)
-    assert_same_rows(rows_of(with_saved), rows_of(computed))
-    assert with_saved.filter("level = 3").count() == 1
+    # Both runs store the payout in the same partition, so each is read before the next run.
+    with_saved = rows_of(reports.settlement_delta(spark, src, april_statement=saved))
+    computed = rows_of(reports.settlement_delta(spark, src))
+    assert_same_rows(with_saved, computed)
+    assert sum(1 for r in with_saved if r[1] == 3) == 1
