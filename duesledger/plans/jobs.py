@@ -31,6 +31,18 @@ from duesledger.schemas import LEDGER, PAYOUT, STATEMENT
 from duesledger.sources.tables import SettlementTables
 
 
+def kept(df: DataFrame) -> DataFrame:
+    """A stored result as returned to the caller: a checkpointed copy of the rows read back.
+
+    Rerunning a job replaces its partitions; the copy keeps a returned
+    result readable after that. Used for the small results (statements,
+    payouts, change lists), not for ledgers.
+    """
+    from duesledger.functions.sizing import materialize
+
+    return materialize(df)
+
+
 def runs_filter(runs: SettlementRuns) -> Column:
     """Rows of the given runs; on a stored table this prunes partitions."""
     return functools.reduce(
@@ -68,7 +80,7 @@ def settle(
     statement = settlement_statement(ledger, tables.partners, runs, rules, ordered=False)
     write_partitions(statement, statement_path)
     stored = read_partitions(tables.spark, statement_path, STATEMENT).filter(runs_filter(runs))
-    return ordered_statement(stored)
+    return ordered_statement(kept(stored))
 
 
 def store_payout(
@@ -81,7 +93,7 @@ def store_payout(
     """DEC minus APR per payee for ``years``, stored by year; returns the stored rows."""
     write_partitions(settlement_delta(december, april, rules), path, by=("year",))
     stored = read_partitions(december.sparkSession, path, PAYOUT).filter(years_filter(years))
-    return ordered_payout(stored)
+    return ordered_payout(kept(stored))
 
 
 def pending_runs(tables: SettlementTables, runs: SettlementRuns, path: str) -> list[tuple[int, str]]:
@@ -130,7 +142,7 @@ def backfill_statements(
             member_ledger(tables, chunk, rules), tables.partners, chunk, rules, ordered=False
         )
 
-    return ordered_statement(backfill(tables, runs, path, build, STATEMENT, years_per_job))
+    return ordered_statement(kept(backfill(tables, runs, path, build, STATEMENT, years_per_job)))
 
 
 def backfill_ledgers(
@@ -174,7 +186,7 @@ def backfill_payouts(
             payouts,
             by=("year",),
         )
-    return ordered_payout(read_partitions(spark, payouts, PAYOUT).filter(years_filter(years)))
+    return ordered_payout(kept(read_partitions(spark, payouts, PAYOUT).filter(years_filter(years))))
 
 
 def stage_lines(tables: SettlementTables, path: str, rules: SettlementRules = DEFAULT_RULES) -> DataFrame:
@@ -215,7 +227,7 @@ def export_statements(
     exported = read_csv(tables.spark, os.path.join(folder, "csv", "statement"), STATEMENT).filter(runs_filter(runs))
     if not same_rows(exported, statement):
         raise RuntimeError("the exported statement differs from the computed statement")
-    return ordered_statement(exported)
+    return ordered_statement(kept(exported))
 
 
 def ledger_differences(stored: DataFrame, current: DataFrame) -> DataFrame:
@@ -265,4 +277,4 @@ def merge_ledger(
     changes = ledger_differences(stored, current)
     changes.write.mode("overwrite").parquet(changes_path)
     write_partitions(current, stored_path)
-    return spark_tables.spark.read.parquet(changes_path)
+    return kept(spark_tables.spark.read.parquet(changes_path))

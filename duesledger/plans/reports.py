@@ -645,7 +645,7 @@ def stream_new_member_counts(spark: SparkSession, src: str) -> DataFrame:
         counts.write.mode("overwrite").parquet(target)
 
     _profiles_stream(spark, src, "stream_new_member_counts", YEAR_END, publish)
-    return spark.read.parquet(target)
+    return jobs.kept(spark.read.parquet(target))
 
 
 def stream_statement_dec(spark: SparkSession, src: str) -> DataFrame:
@@ -659,7 +659,7 @@ def stream_statement_dec(spark: SparkSession, src: str) -> DataFrame:
         st.settlement_statement(ledger, t.partners, YEAR_END, ordered=False).write.mode("overwrite").parquet(target)
 
     _profiles_stream(spark, src, "stream_statement_dec", YEAR_END, publish)
-    return st.ordered_statement(spark.read.schema(STATEMENT).parquet(target))
+    return st.ordered_statement(jobs.kept(spark.read.schema(STATEMENT).parquet(target)))
 
 
 def audit_status_mismatch(spark: SparkSession, src: str) -> DataFrame:
