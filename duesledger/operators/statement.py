@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from duesledger.config import DEFAULT_RULES, SettlementRules
 from duesledger.functions.money import as_amount, zero_amount
 from duesledger.operators.calendar import SettlementRuns
-from duesledger.schemas import STATEMENT
+from duesledger.schemas import AMOUNT, STATEMENT
 
 
 def payee_list(partners: DataFrame, rules: SettlementRules = DEFAULT_RULES) -> DataFrame:
@@ -128,15 +128,30 @@ def visible_payees(statement: DataFrame, rules: SettlementRules = DEFAULT_RULES,
     return shown if level is None else shown.filter(F.col("level") == F.lit(level))
 
 
-def with_grand_total(payee_rows: DataFrame, rules: SettlementRules = DEFAULT_RULES) -> DataFrame:
+def with_grand_total(payee_rows: DataFrame, runs_rows: DataFrame, rules: SettlementRules = DEFAULT_RULES) -> DataFrame:
     """Payee rows plus the level-3 TOTAL row of each run, in one aggregation.
 
     Grouping sets give every payee row unchanged (its own group) and the
     per-run total of fees, premiums and total in the same pass, so the
-    ledger below is not evaluated a second time for the total.
+    ledger below is not evaluated a second time for the total. One empty
+    placeholder row per run (from ``runs_rows``) guarantees a TOTAL row
+    even for a run without any visible payee; its sums are then NULL.
     """
     keys = ["year", "period", "level", "org_id", "org", "members", "recruits"]
-    grouped = payee_rows.groupingSets([keys, ["year", "period"]], *keys).agg(
+    placeholders = runs_rows.select(
+        "year",
+        "period",
+        F.lit(None).cast("int").alias("level"),
+        F.lit(None).cast("bigint").alias("org_id"),
+        F.lit(None).cast("string").alias("org"),
+        F.lit(None).cast("bigint").alias("members"),
+        F.lit(None).cast(AMOUNT).alias("fees"),
+        F.lit(None).cast("bigint").alias("recruits"),
+        F.lit(None).cast(AMOUNT).alias("premiums"),
+        F.lit(None).cast(AMOUNT).alias("total"),
+    )
+    rows = payee_rows.select(*placeholders.columns).unionByName(placeholders)
+    grouped = rows.groupingSets([keys, ["year", "period"]], *keys).agg(
         F.sum("fees").alias("fees"),
         F.sum("premiums").alias("premiums"),
         F.sum("total").alias("total"),
@@ -144,7 +159,7 @@ def with_grand_total(payee_rows: DataFrame, rules: SettlementRules = DEFAULT_RUL
     )
     is_total = F.col("is_total") == 1
     return typed_statement(
-        grouped.select(
+        grouped.filter(is_total | F.col("level").isNotNull()).select(
             "year",
             "period",
             F.when(is_total, F.lit(3)).otherwise(F.col("level")).alias("level"),
@@ -185,7 +200,7 @@ def settlement_statement(
     spine = payee_list(partners, rules).select(F.inline(runs.as_column()), "level", "org_id", "org")
     figures = payee_figures(ledger, rules) if figures is None else figures
     payees = visible_payees(_statement_rows(spine, figures), rules)
-    rows = with_grand_total(payees, rules)
+    rows = with_grand_total(payees, runs.as_rows(partners.sparkSession), rules)
     return ordered_statement(rows) if ordered else rows
 
 
@@ -234,4 +249,4 @@ def name_matched_statement(
     payees = visible.join(row_totals, ["year", "period", "org"], "left").withColumn(
         "total", F.coalesce(as_amount(F.col("name_total")), zero_amount())
     ).drop("name_total")
-    return ordered_statement(with_grand_total(payees, rules))
+    return ordered_statement(with_grand_total(payees, runs.as_rows(partners.sparkSession), rules))

@@ -137,3 +137,11 @@ def test_result_does_not_depend_on_partitioning(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many == fx.STATEMENT_DEC
+
+
+def test_run_without_payees_still_has_a_total_row(spark):
+    organisations = [o for o in fx.ORGANISATIONS if o[2] not in (1, 7)]
+    tables = fx.fixture_tables(spark, organisations=organisations)
+    runs = SettlementRuns.of(fx.YEAR)
+    rows = statement_rows(st.settlement_statement(member_ledger(tables, runs), tables.partners, runs))
+    assert rows == [(3, None, "TOTAL", None, None, None, None, None)] * 2
