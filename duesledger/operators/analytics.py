@@ -258,3 +258,22 @@ def audit_sample(ledger: DataFrame, per_branch: int = 20, seed: int = 7, salt_bu
         "k", F.row_number().over(Window.partitionBy("branch_id").orderBy("draw", "member_id"))
     ).filter(F.col("k") <= per_branch)
     return second.drop("draw", "bucket", "k")
+
+
+def payee_totals_by_year(statements: DataFrame, years: list[int]) -> DataFrame:
+    """One row per payee (and the TOTAL row): its statement total in each year, side by side.
+
+    ``statements`` holds the year-end statements of ``years``. The years are
+    given, so there is a fixed set of columns (``total_<year>``), NULL where
+    the payee was not on that year's statement; the name is the latest
+    year's. One grouping per payee does the pivot.
+    """
+    year = F.col("year")
+    return (
+        statements.filter(year.isin(*years))
+        .groupBy("level", "org_id")
+        .agg(
+            F.max_by("org", "year").alias("org"),
+            *[F.max(F.when(year == F.lit(y), F.col("total"))).alias(f"total_{y}") for y in years],
+        )
+    )

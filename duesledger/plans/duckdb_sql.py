@@ -623,3 +623,8 @@ SELECT l.year, l.recruiter_id, COUNT(*) AS recruits,
     COUNT(*) FILTER (WHERE EXISTS (SELECT 1 FROM ledger n WHERE n.year = l.year + 1 AND n.member_id = l.member_id))
         / COUNT(*) AS retention
 FROM ledger l WHERE l.year <= 2024 AND l.cohort = 'new' AND l.recruiter_id <> 0 GROUP BY l.year, l.recruiter_id"""
+
+PAYEE_TOTALS_BY_YEAR_SQL = f"""WITH {statement_ctes(_DEC_HISTORY)}
+SELECT level, org_id, arg_max(org, year) AS org,
+    {", ".join(f"MAX(total) FILTER (WHERE year = {y}) AS total_{y}" for y in range(2016, 2026))}
+FROM stmt GROUP BY level, org_id"""

@@ -673,3 +673,11 @@ def recruit_retention(spark: SparkSession, src: str) -> DataFrame:
     years = list(range(2016, 2025))
     runs = SettlementRuns.of(years + [years[-1] + 1], "DEC")
     return an.recruit_retention(_ledger(spark, src, runs), years)
+
+
+def payee_totals_by_year(spark: SparkSession, src: str) -> DataFrame:
+    """Each payee's year-end total for every year 2016 to 2025, one column per year."""
+    runs = SettlementRuns.of(HISTORY_YEARS, "DEC")
+    t = _tables(spark, src)
+    statements = st.settlement_statement(build_ledger(t, runs), t.partners, runs, ordered=False)
+    return an.payee_totals_by_year(statements, HISTORY_YEARS)

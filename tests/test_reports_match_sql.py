@@ -80,6 +80,7 @@ REPORTS = [
     "stream_statement_dec",
     "audit_status_mismatch",
     "recruit_retention",
+    "payee_totals_by_year",
 ]
 
 FOLDERS = ["sf0.001", "odd"]
