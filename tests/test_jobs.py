@@ -178,3 +178,11 @@ def test_payout_can_take_the_saved_april_statement(spark):
     computed = rows_of(reports.settlement_delta(spark, src))
     assert_same_rows(with_saved, computed)
     assert sum(1 for r in with_saved if r[1] == 3) == 1
+
+
+def test_command_line_runs_a_report(spark, capsys):
+    from duesledger.__main__ import main, report_names
+
+    assert "statement_dec" in report_names() and "payee_list" in report_names()
+    main(["payee_list", data_dir("sf0.001"), "--rows", "3"])
+    assert "org_id" in capsys.readouterr().out
