@@ -43,6 +43,15 @@ def kept(df: DataFrame) -> DataFrame:
     return materialize(df)
 
 
+def kept_if_small(df: DataFrame, rules: SettlementRules = DEFAULT_RULES) -> DataFrame:
+    """:func:`kept` for a stored result of at most ``rules.broadcast_row_limit`` rows, else the lazy read.
+
+    Counting a stored Parquet table reads only file footers. A large result
+    stays a read of the table, so it is not written twice.
+    """
+    return kept(df) if df.count() <= rules.broadcast_row_limit else df
+
+
 def runs_filter(runs: SettlementRuns) -> Column:
     """Rows of the given runs; on a stored table this prunes partitions."""
     return functools.reduce(
@@ -60,7 +69,7 @@ def store_ledger(
 ) -> DataFrame:
     """Compute the member ledger of ``runs``, store it by run, return the stored rows."""
     write_partitions(member_ledger(tables, runs, rules), path)
-    return read_partitions(tables.spark, path, LEDGER).filter(runs_filter(runs))
+    return kept_if_small(read_partitions(tables.spark, path, LEDGER).filter(runs_filter(runs)), rules)
 
 
 def settle(
@@ -153,7 +162,8 @@ def backfill_ledgers(
     years_per_job: int = 5,
 ) -> DataFrame:
     """Member ledgers of every run, stored by year and period, restartable."""
-    return backfill(tables, runs, path, lambda chunk: member_ledger(tables, chunk, rules), LEDGER, years_per_job)
+    stored = backfill(tables, runs, path, lambda chunk: member_ledger(tables, chunk, rules), LEDGER, years_per_job)
+    return kept_if_small(stored, rules)
 
 
 def backfill_payouts(
@@ -203,7 +213,7 @@ def stage_lines(tables: SettlementTables, path: str, rules: SettlementRules = DE
     staged, quarantined = stage_membership_lines(tables.lines, tables.products, tables.partners, rules)
     staged.write.mode("overwrite").parquet(os.path.join(path, "staged"))
     quarantined.write.mode("overwrite").parquet(os.path.join(path, "quarantine"))
-    return tables.spark.read.schema(MEMBERSHIP_LINE).parquet(os.path.join(path, "staged"))
+    return kept_if_small(tables.spark.read.schema(MEMBERSHIP_LINE).parquet(os.path.join(path, "staged")), rules)
 
 
 def export_statements(
