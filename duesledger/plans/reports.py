@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duesledger.config import DEFAULT_RULES
+from duesledger.functions.dates import local_time
 from duesledger.functions.sizing import materialize
 from duesledger.operators import analytics as an
 from duesledger.operators import audits as au
@@ -420,7 +421,7 @@ def statement_paid_by_cutoff(spark: SparkSession, src: str) -> DataFrame:
 
 
 def _as_of(t: SettlementTables, moment: datetime) -> SettlementTables:
-    return t.replace(membership_lines=t.lines.filter(F.col("created_at") <= F.lit(moment)))
+    return t.replace(membership_lines=t.lines.filter(F.col("created_at") <= local_time(moment)))
 
 
 def statement_as_of(spark: SparkSession, src: str) -> DataFrame:

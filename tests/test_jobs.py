@@ -9,6 +9,7 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
+from duesledger.functions.dates import local_time
 from duesledger.operators import analytics as an
 from duesledger.operators.calendar import SettlementRuns
 from duesledger.operators.lines import first_paid_dates, paid_membership_lines
@@ -96,7 +97,7 @@ def test_repeated_merge_changes_nothing(spark):
     tables = SettlementTables(spark, data_dir("sf0.001"))
     folder = scratch()
     spring = SettlementRuns.of(2024, "APR")
-    then = tables.replace(membership_lines=tables.lines.filter(F.col("created_at") <= F.lit(datetime(2024, 5, 8))))
+    then = tables.replace(membership_lines=tables.lines.filter(F.col("created_at") <= local_time(datetime(2024, 5, 8))))
     jobs.store_ledger(then, spring, os.path.join(folder, "ledger"))
     current = member_ledger(tables, spring)
     first = jobs.merge_ledger(tables, current, (2024, "APR"), os.path.join(folder, "ledger"), os.path.join(folder, "c1"))
@@ -186,3 +187,20 @@ def test_command_line_runs_a_report(spark, capsys):
     assert "statement_dec" in report_names() and "payee_list" in report_names()
     main(["payee_list", data_dir("sf0.001"), "--rows", "3"])
     assert "org_id" in capsys.readouterr().out
+
+
+def test_run_time_does_not_depend_on_time_zones(spark):
+    from pyspark.sql import Row
+
+    # Made-up entry times around the run date.
+    rows = spark.createDataFrame(
+        [Row(t=datetime(2024, 5, 7, 23, 30)), Row(t=datetime(2024, 5, 8, 0, 0)), Row(t=datetime(2024, 5, 8, 0, 30))],
+        "t timestamp_ntz",
+    )
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Pacific/Auckland", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert rows.filter(F.col("t") <= local_time(datetime(2024, 5, 8))).count() == 2
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
