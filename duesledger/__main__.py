@@ -3,7 +3,7 @@
     python -m duesledger statement_dec /data/export            # print the rows
     python -m duesledger member_ledger /data/export --csv out/  # also write CSV
 
-Reports that store their results write them under ``duesledger.output.dir``
+Reports that store their results write them under ``spark.duesledger.output.dir``
 (or ``spark.checkpoint.dir``), set with ``--conf`` on ``spark-submit``.
 """
 

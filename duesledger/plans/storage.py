@@ -1,7 +1,7 @@
 """Where results are stored, and how partitions are written and found.
 
 Results live under a shared folder that every executor can reach: the
-session setting ``duesledger.output.dir``, else the cluster's
+session setting ``spark.duesledger.output.dir``, else the cluster's
 ``spark.checkpoint.dir``. Only a local session without either gets a fresh
 temporary folder of its own.
 """
@@ -11,11 +11,12 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-OUTPUT_SETTING = "duesledger.output.dir"
+OUTPUT_SETTING = "spark.duesledger.output.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,6 +45,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+def store_once(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a Parquet table under the checkpoint folder and read it back.
+
+    For a result that several later steps read: it is computed once, its
+    lineage is cut, every executor can read it, and Spark knows its size when
+    it plans a join. Each call writes a folder of its own.
+    """
+    spark = df.sparkSession
+    folder = f"{ensure_checkpoint_dir(spark)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 def result_folder(spark: SparkSession, src: str, name: str) -> str:
     """Folder of one stored result, kept apart per input export.
 

@@ -37,7 +37,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-        .config("duesledger.output.dir", os.path.join(scratch, "out"))
+        .config("spark.duesledger.output.dir", os.path.join(scratch, "out"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
