@@ -7,12 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duesledger.llm.decontamination import contamination
+from duesledger.llm.fingerprints import as_text, following_documents, resemblance, sketch
 from duesledger.llm.mixing import mix_sources
 from duesledger.llm.sharding import shard_rows
+from duesledger.llm.similarity_join import similar_groups
 from duesledger.llm.site_style import main_texts
 from duesledger.llm.token_counts import count_tokens, read_pieces
 from duesledger.llm.toxicity import toxicity_score, train_toxicity
-from duesledger.llm.words import count_words
+from duesledger.llm.words import count_words, split_words
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,3 +67,68 @@ def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def extract_page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return main_texts(_table(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
+def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in runs of ten words that it shares with a benchmark item."""
+    found = contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of each document and of an edited copy, and what they say about their likeness.
+
+    The edited copy has its second half replaced by the beginning of the next
+    document. Its fingerprint should lie between the document's own and the next one's.
+    """
+    texts = _table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    half = F.floor(F.char_length("text") / 2).cast("int")
+    sizes = texts.select("doc_id", half.alias("half"))
+    links = following_documents(texts).join(sizes, "doc_id").withColumnRenamed("doc_id", "for_id")
+    heads = (
+        texts.join(links, F.col("doc_id") == F.col("next_id"))
+        .select("for_id", F.substring("text", F.lit(1), F.col("half")).alias("head"), split_words(F.col("text")).alias("words"))
+        .select("for_id", "head", sketch(F.col("words")).alias("next_sketch"))
+    )
+    kept = F.substring("text", F.lit(1), F.char_length("text") - half)
+    return (
+        texts.join(heads, F.col("doc_id") == F.col("for_id"))
+        .select("doc_id", "text", F.concat(kept, "head").alias("edited"), "next_sketch")
+        .select(
+            "doc_id",
+            F.char_length("text").cast("bigint").alias("n_chars"),
+            F.sha2("edited", 256).alias("edited_sha256"),
+            split_words(F.col("text")).alias("words"),
+            split_words(F.col("edited")).alias("edited_words"),
+            "next_sketch",
+        )
+        .select(
+            "doc_id",
+            "n_chars",
+            "edited_sha256",
+            sketch(F.col("words")).alias("sketch"),
+            sketch(F.col("edited_words")).alias("edited_sketch"),
+            "next_sketch",
+        )
+        .select(
+            "doc_id",
+            "n_chars",
+            "edited_sha256",
+            as_text(F.col("sketch")).alias("fingerprint"),
+            as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
+            resemblance(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
+            resemblance(F.col("sketch"), F.col("next_sketch")).alias("near_next"),
+        )
+    )
+
+
+def link_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of every document under links between texts that share 85% of their four-word shingles."""
+    return similar_groups(_table(spark, folder, "documents"), words=4, percent=85)
