@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from duesledger.llm.decontamination import contamination
 from duesledger.llm.fingerprints import as_text, following_documents, resemblance, sketch
+from duesledger.llm.license_scan import scan_licenses
 from duesledger.llm.mixing import mix_sources
+from duesledger.llm.pseudonyms import personal_values, pseudonym, replace_values
 from duesledger.llm.sharding import shard_rows
 from duesledger.llm.similarity_join import similar_groups
 from duesledger.llm.site_style import main_texts
@@ -132,3 +134,20 @@ def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
 def link_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of every document under links between texts that share 85% of their four-word shingles."""
     return similar_groups(_table(spark, folder, "documents"), words=4, percent=85)
+
+
+def pseudonymise_documents(spark: SparkSession, folder: str, key: str = "change this key") -> DataFrame:
+    """Every document with its personal numbers, dates and addresses replaced by pseudonyms; ``n_replaced`` counts them."""
+    found = _table(spark, folder, "documents").select("doc_id", "text", personal_values(F.col("text")).alias("found"))
+    new = F.transform("found", lambda value: pseudonym(value, key))
+    replaced = F.size(F.filter(F.arrays_zip("found", "new"), lambda pair: pair["found"] != pair["new"]))
+    return found.withColumn("new", new).select(
+        "doc_id",
+        replace_values(F.col("text"), F.col("found"), F.col("new")).alias("text"),
+        F.when(F.col("text").isNotNull(), replaced).otherwise(0).cast("bigint").alias("n_replaced"),
+    )
+
+
+def scan_document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The license notices in every document."""
+    return scan_licenses(_table(spark, folder, "documents"))

@@ -189,15 +189,18 @@ def _compare(pairs: DataFrame, documents: DataFrame, first: DataFrame, words: in
     pairs = store_once(pairs)
     wanted = store_once(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(first, "node"))
     ids = F.broadcast(wanted) if wanted.count() <= SENT_IDS else wanted
-    texts = store_once(documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").join(ids, "doc_id").select("node", "text"))
-    set_of = lambda text: split_words(lower_ascii(F.col(text)))
+    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").join(ids, "doc_id")
+    # Stored, so that each set is made once and not for each of its pairs.
+    sets = store_once(
+        texts.select("node", split_words(lower_ascii(F.col("text"))).alias("words")).select(
+            "node", shingle_set(F.col("words"), words).alias("shingles")
+        )
+    )
+    common = F.size(F.array_intersect("a_set", "b_set"))
     return (
-        pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-        .select("a", "b", set_of("text_a").alias("a_words"), set_of("text_b").alias("b_words"))
-        .select("a", "b", shingle_set(F.col("a_words"), words).alias("a_set"), shingle_set(F.col("b_words"), words).alias("b_set"))
-        .select("a", "b", F.size("a_set").alias("n_a"), F.size("b_set").alias("n_b"), F.size(F.array_intersect("a_set", "b_set")).alias("n"))
-        .filter(100 * F.col("n") >= percent * (F.col("n_a") + F.col("n_b") - F.col("n")))
+        pairs.join(sets.toDF("a", "a_set"), "a")
+        .join(sets.toDF("b", "b_set"), "b")
+        .filter(100 * common >= percent * (F.size("a_set") + F.size("b_set") - common))
         .select("a", "b")
     )
 
