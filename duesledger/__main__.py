@@ -2,6 +2,7 @@
 
     python -m duesledger statement_dec /data/export            # print the rows
     python -m duesledger member_ledger /data/export --csv out/  # also write CSV
+    python -m duesledger settlement_run /data/export --year 2023 --period APR --output /shared/2023
 
 Reports that store their results write them under ``spark.duesledger.output.dir``
 (or ``spark.checkpoint.dir``), set with ``--conf`` on ``spark-submit``.
@@ -14,6 +15,7 @@ import inspect
 
 from pyspark.sql import SparkSession
 
+from duesledger.operators.calendar import PERIODS
 from duesledger.plans import reports
 
 
@@ -31,10 +33,18 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("src", help="folder holding the input tables as <table>.parquet")
     parser.add_argument("--csv", help="also write the result as header CSV to this folder")
     parser.add_argument("--rows", type=int, default=50, help="rows to print (default 50)")
+    parser.add_argument("--year", type=int, help="year to settle (reports with a choice, such as settlement_run)")
+    parser.add_argument("--period", choices=PERIODS, help="period to settle")
+    parser.add_argument("--april-statement", help="folder of the stored statements that hold the paid April one")
+    parser.add_argument("--output", help="folder for the stored ledger, statement and payout")
     args = parser.parse_args(argv)
+    chosen = {n: v for n in ("year", "period", "april_statement", "output") if (v := getattr(args, n)) is not None}
+    unknown = set(chosen) - set(inspect.signature(getattr(reports, args.report)).parameters)
+    if unknown:
+        parser.error(f"{args.report} takes no {', '.join(sorted(unknown))}")
 
     spark = SparkSession.builder.appName(f"duesledger {args.report}").getOrCreate()
-    result = getattr(reports, args.report)(spark, args.src)
+    result = getattr(reports, args.report)(spark, args.src, **chosen)
     if args.csv:
         result.write.mode("overwrite").option("header", "true").csv(args.csv)
     result.show(args.rows, truncate=False)

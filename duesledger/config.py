@@ -32,9 +32,6 @@ class SettlementRules:
     # Per-member amounts are stored as decimal(3,1): a rate that rounds to
     # 100.0 or more cannot be stored and stops the run.
     rate_limit: Decimal = Decimal("99.95")
-    # Lookup tables (organisations referred to by members) up to this many
-    # rows are broadcast to every task; larger ones are joined by sort-merge.
-    broadcast_row_limit: int = 1_000_000
 
     @property
     def hidden_payee_names(self) -> tuple[str, str]:

@@ -1,9 +1,8 @@
-"""Broadcast a table only after its size has been checked."""
+"""Evaluate a result once for several readers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -17,14 +16,3 @@ def materialize(df: DataFrame) -> DataFrame:
 
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Materialise ``df`` once and mark it for broadcast when it has at most ``max_rows`` rows.
-
-    The table is written to the session's checkpoint folder, which cuts its
-    lineage and survives the loss of an executor, then counted. A larger
-    table is returned unmarked and joins fall back to sort-merge.
-    """
-    stored = materialize(df)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored

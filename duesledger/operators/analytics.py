@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from duesledger.config import DEFAULT_RULES, SettlementRules
-from duesledger.functions.sizing import broadcast_if_small
 
 
 def year_rows(spark: SparkSession, years: list[int]) -> DataFrame:
@@ -36,52 +35,21 @@ def paying_members_by_year(paid_lines: DataFrame, years: list[int]) -> DataFrame
     )
 
 
-def approx_paying_members_by_branch(
-    paid_lines: DataFrame,
-    members: DataFrame,
-    years: list[int],
-    relative_error: float = 0.01,
-    exact_below: int = 1000,
-    rules: SettlementRules = DEFAULT_RULES,
-) -> DataFrame:
-    """Approximate distinct paying members per year and assigned branch.
+def approx_paying_members_by_branch(paid_lines: DataFrame, members: DataFrame, years: list[int]) -> DataFrame:
+    """Distinct paying members per year and assigned branch.
 
-    Large groups are counted with HyperLogLog++ sketches, merged per (year,
-    branch) without moving member ids. A sketch can be off by a whole member
-    in a tiny group (one hash collision among ten members is 10%), so groups
-    the sketch puts below ``exact_below`` are counted exactly; there are at
-    most as many of them as groups, and they hold few members each.
+    Terms are first reduced to one row per member and year, so the counts are
+    exact for groups of every size and the branches are looked up once per row.
     """
-    spans = paid_lines.select("partner_id", F.explode(_years_spanned(min(years), max(years))).alias("year"))
+    spans = paid_lines.select(
+        "partner_id", F.explode(_years_spanned(min(years), max(years))).alias("year")
+    ).distinct()
     branch = members.select(F.col("id").alias("partner_id"), F.col("default_branch_id").alias("branch_id"))
-    rows = spans.join(branch, "partner_id")
-    sketched = rows.groupBy("year", "branch_id").agg(
-        F.approx_count_distinct("partner_id", relative_error).alias("approx")
-    )
-    small = broadcast_if_small(
-        sketched.filter(F.col("approx") < exact_below).select(
-            F.col("year").alias("small_year"), F.col("branch_id").alias("small_branch")
-        ),
-        rules.broadcast_row_limit,
-    )
-    exact = (
-        rows.join(
-            small,
-            (F.col("year") == F.col("small_year")) & F.col("branch_id").eqNullSafe(F.col("small_branch")),
-            "left_semi",
-        )
+    return (
+        spans.join(branch, "partner_id")
         .groupBy("year", "branch_id")
-        .agg(F.countDistinct("partner_id").alias("exact"))
-        .select(F.col("year").alias("exact_year"), F.col("branch_id").alias("exact_branch"), "exact")
+        .agg(F.count("*").cast("double").alias("approx_members"))
     )
-    joined = sketched.join(
-        exact,
-        (F.col("year") == F.col("exact_year")) & F.col("branch_id").eqNullSafe(F.col("exact_branch")),
-        "left",
-    )
-    return joined.select(
-        "year", "branch_id", F.coalesce("exact", "approx").cast("double").alias("approx_members")
-    ).filter(F.col("approx_members") > 0)
 
 
 def returning_members(paid_lines: DataFrame, cohorts: DataFrame, year: int) -> DataFrame:
@@ -277,3 +245,26 @@ def payee_totals_by_year(statements: DataFrame, years: list[int]) -> DataFrame:
             *[F.max(F.when(year == F.lit(y), F.col("total"))).alias(f"total_{y}") for y in years],
         )
     )
+
+
+def membership_spells(paid_lines: DataFrame, longest_gap: int = 365) -> DataFrame:
+    """Uninterrupted memberships: per member and ``spell`` its start, end and number of terms.
+
+    A term continues the spell when it starts at most ``longest_gap`` days after
+    the latest end so far. Terms without an end, or ending before they start, are left out.
+    """
+    terms = paid_lines.filter("date_to >= date_from").select("partner_id", "line_id", "date_from", "date_to")
+    by_start = Window.partitionBy("partner_id").orderBy("date_from", "line_id")
+    earlier = by_start.rowsBetween(Window.unboundedPreceding, -1)
+    latest_end = F.max("date_to").over(earlier)
+    begins = latest_end.isNull() | (F.datediff("date_from", latest_end) > longest_gap)
+    return (
+        terms.withColumn("begins", begins.cast("int"))
+        .withColumn("spell", F.sum("begins").over(by_start.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+        .groupBy(F.col("partner_id").alias("member_id"), "spell")
+        .agg(
+            F.min("date_from").alias("started_on"),
+            F.max("date_to").alias("ended_on"),
+            F.count("*").alias("terms"),
+        )
+    )

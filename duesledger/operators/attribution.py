@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from duesledger.config import DEFAULT_RULES, SettlementRules
 from duesledger.functions.money import per_member_amount, zero_fee
-from duesledger.functions.sizing import broadcast_if_small
+from duesledger.plans.storage import store_once
 
 LINK_COLUMNS = ("default_branch_id", "chosen_branch_id", "recruiter_id", "parent_id")
 
@@ -47,8 +47,8 @@ def partner_lookup(partners: DataFrame) -> DataFrame:
 
 
 def sized_lookup(partners: DataFrame, rules: SettlementRules = DEFAULT_RULES) -> DataFrame:
-    """:func:`partner_lookup`, stored once and broadcast when its size allows."""
-    return broadcast_if_small(partner_lookup(partners), rules.broadcast_row_limit)
+    """:func:`partner_lookup`, stored once, so that Spark knows its bytes when it plans the joins with it."""
+    return store_once(partner_lookup(partners))
 
 
 def _role(lookup: DataFrame, role: str, *columns: str) -> DataFrame:

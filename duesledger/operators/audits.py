@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duesledger.config import DEFAULT_RULES, SettlementRules
-from duesledger.functions.sizing import broadcast_if_small
 from duesledger.operators.attribution import LINK_COLUMNS
 from duesledger.operators.statement import payee_list
 
@@ -133,7 +132,7 @@ def audit_dangling_links(partners: DataFrame, rules: SettlementRules = DEFAULT_R
     links = partner_links(partners)
     targets = links.select(F.col("target_id").alias("id")).distinct()
     missing = targets.join(partners.select("id"), "id", "left_anti").withColumnRenamed("id", "target_id")
-    return links.join(broadcast_if_small(missing, rules.broadcast_row_limit), "target_id", "left_semi").select(
+    return links.join(missing, "target_id", "left_semi").select(
         "partner_id", "link", "target_id"
     )
 

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duesledger.config import DEFAULT_RULES, SettlementRules
-from duesledger.functions.sizing import broadcast_if_small
 
 LINE_CHECKS = (
     "repeated_export",
@@ -47,9 +46,9 @@ PARTNER_CHECKS = (
 
 
 def missing_ids(ids: DataFrame, partners: DataFrame, rules: SettlementRules = DEFAULT_RULES) -> DataFrame:
-    """The distinct values of ``ids.id`` that name no partner row, size-checked for broadcast."""
+    """The distinct values of ``ids.id`` that name no partner row."""
     distinct = ids.filter(F.col("id").isNotNull()).distinct()
-    return broadcast_if_small(distinct.join(partners.select("id"), "id", "left_anti"), rules.broadcast_row_limit)
+    return distinct.join(partners.select("id"), "id", "left_anti")
 
 
 def line_flags(lines: DataFrame, products: DataFrame, partners: DataFrame, rules: SettlementRules = DEFAULT_RULES) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from duesledger.config import DEFAULT_RULES, SettlementRules
 from duesledger.functions.money import zero_fee
-from duesledger.functions.sizing import broadcast_if_small
 from duesledger.operators.cohorts import eligible_partners, renewal_years
 from duesledger.operators.calendar import SettlementRuns
 from duesledger.schemas import FEE
@@ -147,7 +146,7 @@ def umbrella_by_rules(ledger: DataFrame, rules_table: DataFrame, rules: Settleme
     lowest priority wins; with none, NULL id, ``no umbrella`` and 0.0.
 
     The rules are grouped per branch into a list ordered by priority, which
-    is small and broadcast after a size check; each ledger row then picks its
+    is small, so Spark broadcasts it; each ledger row then picks its
     first applying rule in place, without shuffling the ledger.
     """
     per_branch = rules_table.groupBy(F.col("branch_id").alias("rule_branch")).agg(
@@ -158,7 +157,7 @@ def umbrella_by_rules(ledger: DataFrame, rules_table: DataFrame, rules: Settleme
         ).alias("branch_rules")
     )
     joined = ledger.join(
-        broadcast_if_small(per_branch, rules.broadcast_row_limit),
+        per_branch,
         F.col("branch_id") == F.col("rule_branch"),
         "left",
     )

@@ -12,7 +12,7 @@ import functools
 import operator
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,13 +43,21 @@ def kept(df: DataFrame) -> DataFrame:
     return materialize(df)
 
 
-def kept_if_small(df: DataFrame, rules: SettlementRules = DEFAULT_RULES) -> DataFrame:
-    """:func:`kept` for a stored result of at most ``rules.broadcast_row_limit`` rows, else the lazy read.
+def write_ledger(ledger: DataFrame, runs: SettlementRuns, path: str) -> None:
+    """Store the ledger of ``runs``, replacing what is stored for each of them.
 
-    Counting a stored Parquet table reads only file footers. A large result
-    stays a read of the table, so it is not written twice.
+    Every run also gets a row without a member. A run that settles nobody thus
+    has a partition too, and it replaces the one of an earlier run.
     """
-    return kept(df) if df.count() <= rules.broadcast_row_limit else df
+    blank = runs.as_rows(ledger.sparkSession).select(
+        *[F.col(f.name) if f.name in ("year", "period") else F.lit(None).cast(f.dataType).alias(f.name) for f in LEDGER.fields]
+    )
+    write_partitions(ledger.select(*LEDGER.fieldNames()).union(blank), path)
+
+
+def read_ledger(spark: SparkSession, path: str, runs: SettlementRuns) -> DataFrame:
+    """The stored ledger rows of ``runs``. The next run of a period replaces the files that this reads."""
+    return read_partitions(spark, path, LEDGER).filter(runs_filter(runs) & F.col("member_id").isNotNull())
 
 
 def runs_filter(runs: SettlementRuns) -> Column:
@@ -68,8 +76,8 @@ def store_ledger(
     tables: SettlementTables, runs: SettlementRuns, path: str, rules: SettlementRules = DEFAULT_RULES
 ) -> DataFrame:
     """Compute the member ledger of ``runs``, store it by run, return the stored rows."""
-    write_partitions(member_ledger(tables, runs, rules), path)
-    return kept_if_small(read_partitions(tables.spark, path, LEDGER).filter(runs_filter(runs)), rules)
+    write_ledger(member_ledger(tables, runs, rules), runs, path)
+    return read_ledger(tables.spark, path, runs)
 
 
 def settle(
@@ -105,12 +113,40 @@ def store_payout(
     return ordered_payout(kept(stored))
 
 
-def pending_runs(tables: SettlementTables, runs: SettlementRuns, path: str) -> list[tuple[int, str]]:
-    """Runs whose partition is not yet stored under ``path``."""
+def store_amounts_due(due: DataFrame, paid: DataFrame, run: SettlementRuns, path: str) -> DataFrame:
+    """Per payee and in total: the amount ``due``, the amount already ``paid`` and the difference, stored by run.
+
+    A payee that only one of the two statements has counts as 0.0 in the other.
+    """
+    ((year, period),) = run.runs
+    sides = [df.select("level", "org_id", F.col("org").alias(f"{n}_org"), F.col("total").alias(n)) for n, df in (("due", due), ("paid", paid))]
+    same = (sides[0]["level"] == sides[1]["level"]) & sides[0]["org_id"].eqNullSafe(sides[1]["org_id"])
+    amount = lambda name: F.coalesce(F.col(name), F.lit(0)).cast("decimal(18,1)")
+    payout = sides[0].join(sides[1], same, "full").select(
+        F.coalesce(sides[0]["level"], sides[1]["level"]).alias("level"),
+        F.coalesce(sides[0]["org_id"], sides[1]["org_id"]).alias("org_id"),
+        F.coalesce("due_org", "paid_org").alias("org"),
+        amount("due").alias("due"),
+        amount("paid").alias("paid"),
+        (amount("due") - amount("paid")).cast("decimal(18,1)").alias("payout"),
+        F.lit(year).alias("year"),
+        F.lit(period).alias("period"),
+    )
+    write_partitions(payout, path)
+    schema = T.StructType(payout.select("year", "period", "level", "org_id", "org", "due", "paid", "payout").schema.fields)
+    stored = read_partitions(due.sparkSession, path, schema).filter(runs_filter(run))
+    return kept(stored).orderBy("level", "org", "org_id")
+
+
+def pending_runs(
+    tables: SettlementTables, runs: SettlementRuns, path: str, rerun: tuple[tuple[int, str], ...] = ()
+) -> list[tuple[int, str]]:
+    """Runs whose partition is not yet stored under ``path``, and those to ``rerun``."""
     return [
         (y, p)
         for y, p in runs.runs
-        if not path_exists(tables.spark, partition_path(path, year=y, period=p))
+        if (y, p) in rerun
+        or not path_exists(tables.spark, partition_path(path, year=y, period=p))
     ]
 
 
@@ -118,23 +154,22 @@ def backfill(
     tables: SettlementTables,
     runs: SettlementRuns,
     path: str,
-    build: Callable[[SettlementRuns], DataFrame],
-    schema: T.StructType,
+    store: Callable[[SettlementRuns], None],
     years_per_job: int = 5,
-) -> DataFrame:
-    """Store ``build(runs)`` for every run not stored yet, a few years per job.
+    rerun: tuple[tuple[int, str], ...] = (),
+) -> None:
+    """Call ``store(runs)`` for every run not stored yet or to be ``rerun``, a few years per job.
 
     Each job commits its partitions atomically, so after a stop the finished
     years are kept and only missing runs are computed again. More years per
     job means fewer passes over the membership lines; fewer means less work
-    lost to a stop. Returns the stored rows of all ``runs``.
+    lost to a stop. Stored results of all other runs stay as they are.
     """
-    pending = pending_runs(tables, runs, path)
+    pending = pending_runs(tables, runs, path, rerun)
     years = sorted({y for y, _ in pending})
     for start in range(0, len(years), years_per_job):
         chunk = set(years[start : start + years_per_job])
-        write_partitions(build(SettlementRuns(tuple(r for r in pending if r[0] in chunk))), path)
-    return read_partitions(tables.spark, path, schema).filter(runs_filter(runs))
+        store(SettlementRuns(tuple(r for r in pending if r[0] in chunk)))
 
 
 def backfill_statements(
@@ -143,15 +178,16 @@ def backfill_statements(
     path: str,
     rules: SettlementRules = DEFAULT_RULES,
     years_per_job: int = 5,
+    rerun: tuple[tuple[int, str], ...] = (),
 ) -> DataFrame:
-    """Statements of every run, stored by year and period, restartable."""
+    """Statements of every run, stored by year and period, restartable; ``rerun`` names runs to replace."""
 
-    def build(chunk: SettlementRuns) -> DataFrame:
-        return settlement_statement(
-            member_ledger(tables, chunk, rules), tables.partners, chunk, rules, ordered=False
-        )
+    def store(chunk: SettlementRuns) -> None:
+        ledger = member_ledger(tables, chunk, rules)
+        write_partitions(settlement_statement(ledger, tables.partners, chunk, rules, ordered=False), path)
 
-    return ordered_statement(kept(backfill(tables, runs, path, build, STATEMENT, years_per_job)))
+    backfill(tables, runs, path, store, years_per_job, rerun)
+    return ordered_statement(kept(read_partitions(tables.spark, path, STATEMENT).filter(runs_filter(runs))))
 
 
 def backfill_ledgers(
@@ -160,10 +196,12 @@ def backfill_ledgers(
     path: str,
     rules: SettlementRules = DEFAULT_RULES,
     years_per_job: int = 5,
+    rerun: tuple[tuple[int, str], ...] = (),
 ) -> DataFrame:
-    """Member ledgers of every run, stored by year and period, restartable."""
-    stored = backfill(tables, runs, path, lambda chunk: member_ledger(tables, chunk, rules), LEDGER, years_per_job)
-    return kept_if_small(stored, rules)
+    """Member ledgers of every run, stored by year and period, restartable; ``rerun`` names runs to replace."""
+    store = lambda chunk: write_ledger(member_ledger(tables, chunk, rules), chunk, path)
+    backfill(tables, runs, path, store, years_per_job, rerun)
+    return read_ledger(tables.spark, path, runs)
 
 
 def backfill_payouts(
@@ -213,13 +251,13 @@ def stage_lines(tables: SettlementTables, path: str, rules: SettlementRules = DE
     staged, quarantined = stage_membership_lines(tables.lines, tables.products, tables.partners, rules)
     staged.write.mode("overwrite").parquet(os.path.join(path, "staged"))
     quarantined.write.mode("overwrite").parquet(os.path.join(path, "quarantine"))
-    return kept_if_small(tables.spark.read.schema(MEMBERSHIP_LINE).parquet(os.path.join(path, "staged")), rules)
+    return tables.spark.read.schema(MEMBERSHIP_LINE).parquet(os.path.join(path, "staged"))
 
 
 def export_statements(
     tables: SettlementTables, runs: SettlementRuns, folder: str, rules: SettlementRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Export the ledger and the statements of ``runs`` as CSV and verify the statement files.
+    """Export the ledger and the statements of ``runs`` as CSV and verify the files.
 
     The ledger is stored first (Parquet, by run) and exported from there; the
     statement is built from the stored ledger, exported, read back with its
@@ -231,12 +269,15 @@ def export_statements(
     from duesledger.sources.export import read_csv, same_rows, write_csv
 
     statement = settle(tables, runs, os.path.join(folder, "ledger"), os.path.join(folder, "statement"), rules)
-    ledger = read_partitions(tables.spark, os.path.join(folder, "ledger"), LEDGER).filter(runs_filter(runs))
+    ledger = read_ledger(tables.spark, os.path.join(folder, "ledger"), runs)
     write_csv(ledger, os.path.join(folder, "csv", "ledger"))
     write_csv(statement, os.path.join(folder, "csv", "statement"))
     exported = read_csv(tables.spark, os.path.join(folder, "csv", "statement"), STATEMENT).filter(runs_filter(runs))
     if not same_rows(exported, statement):
         raise RuntimeError("the exported statement differs from the computed statement")
+    exported_ledger = read_csv(tables.spark, os.path.join(folder, "csv", "ledger"), LEDGER).filter(runs_filter(runs))
+    if not same_rows(exported_ledger, ledger):
+        raise RuntimeError("the exported ledger differs from the stored ledger")
     return ordered_statement(kept(exported))
 
 
@@ -283,8 +324,8 @@ def merge_ledger(
     runs = SettlementRuns((run,))
     # Read twice (differences, then the new partition): evaluate it once.
     current = materialize(current)
-    stored = read_partitions(spark_tables.spark, stored_path, LEDGER).filter(runs_filter(runs))
+    stored = read_ledger(spark_tables.spark, stored_path, runs)
     changes = ledger_differences(stored, current)
     changes.write.mode("overwrite").parquet(changes_path)
-    write_partitions(current, stored_path)
+    write_ledger(current, runs, stored_path)
     return kept(spark_tables.spark.read.parquet(changes_path))

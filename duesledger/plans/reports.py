@@ -30,8 +30,8 @@ from duesledger.operators.calendar import SettlementRuns, calendar_override, per
 from duesledger.operators.ledger import ledger_from_settled
 from duesledger.operators.ledger import member_ledger as build_ledger
 from duesledger.plans import jobs
-from duesledger.plans.storage import result_folder
-from duesledger.schemas import LEDGER, STATEMENT
+from duesledger.plans.storage import export_state, result_folder
+from duesledger.schemas import STATEMENT
 from duesledger.streaming import jobs as sj
 from duesledger.sources.tables import SettlementTables
 
@@ -537,16 +537,21 @@ def audit_sample(spark: SparkSession, src: str) -> DataFrame:
     )
 
 
+def _history_folder(spark: SparkSession, src: str, name: str) -> str:
+    """Folder of a history built from the export as it is now; a new export starts a new history."""
+    return f"{result_folder(spark, src, name)}/{export_state(spark, src)}"
+
+
 def settlement_history(spark: SparkSession, src: str) -> DataFrame:
     """Statements of every year 2016 to 2025 and both periods, stored by run, restartable."""
     runs = SettlementRuns.of(HISTORY_YEARS)
-    return jobs.backfill_statements(_tables(spark, src), runs, result_folder(spark, src, "settlement_history"))
+    return jobs.backfill_statements(_tables(spark, src), runs, _history_folder(spark, src, "settlement_history"))
 
 
 def ledger_history(spark: SparkSession, src: str) -> DataFrame:
     """Member ledgers of every year 2016 to 2025 and both periods, stored by run, restartable."""
     runs = SettlementRuns.of(HISTORY_YEARS)
-    stored = jobs.backfill_ledgers(_tables(spark, src), runs, result_folder(spark, src, "ledger_history"))
+    stored = jobs.backfill_ledgers(_tables(spark, src), runs, _history_folder(spark, src, "ledger_history"))
     return stored.select(
         "year", "period", "member_id", "branch_id", "branch", "branch_fee", "recruiter_id", "premium",
         "umbrella_id", "umbrella_fee", "cohort",
@@ -555,7 +560,7 @@ def ledger_history(spark: SparkSession, src: str) -> DataFrame:
 
 def payout_history(spark: SparkSession, src: str) -> DataFrame:
     """December payouts (DEC minus APR) for every year 2016 to 2025, one partition per year."""
-    return jobs.backfill_payouts(_tables(spark, src), HISTORY_YEARS, result_folder(spark, src, "payout_history"))
+    return jobs.backfill_payouts(_tables(spark, src), HISTORY_YEARS, _history_folder(spark, src, "payout_history"))
 
 
 # Exports, merges and controls ----------------------------------------------
@@ -576,12 +581,52 @@ def ledger_changes(spark: SparkSession, src: str) -> DataFrame:
     return jobs.merge_ledger(t, build_ledger(t, SPRING), (YEAR, "APR"), stored, f"{folder}/changes")
 
 
+def settlement_run(
+    spark: SparkSession,
+    src: str,
+    year: int = 2025,
+    period: str = "DEC",
+    april_statement: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Settle one run and pay out what is due beyond the April statement that was saved and paid.
+
+    ``april_statement`` names the stored statements that hold it. Without it,
+    April is settled as it stood on 8 May, from the lines entered until then.
+    Ledger, statement and payout are stored by year and period under ``output``.
+    """
+    t = _tables(spark, src)
+    run, spring = SettlementRuns.of(year, period), SettlementRuns.of(year, "APR")
+    output = output or result_folder(spark, src, "settlement_run")
+    if april_statement is None:
+        april_statement = f"{output}/april/statement"
+        jobs.settle(_as_of(t, datetime(year, 5, 8)), spring, f"{output}/april/ledger", april_statement)
+    paid = jobs.read_partitions(spark, april_statement, STATEMENT).filter(jobs.runs_filter(spring))
+    due = jobs.settle(t, run, f"{output}/ledger", f"{output}/statement")
+    return jobs.store_amounts_due(due, paid, run, f"{output}/payout")
+
+
+def settlement_rerun(spark: SparkSession, src: str, rerun: tuple[int, str] = (YEAR, "DEC")) -> DataFrame:
+    """The statements of 2016 to 2024 as stored on 15 January 2025, with one run replaced after late lines came in."""
+    t = _tables(spark, src)
+    runs = SettlementRuns.of(list(range(2016, YEAR + 1)))
+    folder = _history_folder(spark, src, "settlement_rerun")
+    jobs.backfill_statements(_as_of(t, datetime(2025, 1, 15)), runs, folder)
+    return jobs.backfill_statements(t, runs, folder, rerun=(rerun,))
+
+
+def membership_spells(spark: SparkSession, src: str) -> DataFrame:
+    """Each uninterrupted membership of each member, across renewals, overlaps and changes of product."""
+    t = _tables(spark, src)
+    return an.membership_spells(li.paid_membership_lines(t.lines, t.products, one_per_line=True))
+
+
 def settlement_invariants(spark: SparkSession, src: str) -> DataFrame:
     """Control checks over the 2024 ledger and statements, one row per period and check."""
     t = _tables(spark, src)
     folder = result_folder(spark, src, "settlement_invariants")
     statement = jobs.settle(t, BOTH_PERIODS, f"{folder}/ledger", f"{folder}/statement")
-    ledger = jobs.read_partitions(spark, f"{folder}/ledger", LEDGER).filter(jobs.runs_filter(BOTH_PERIODS))
+    ledger = jobs.read_ledger(spark, f"{folder}/ledger", BOTH_PERIODS)
     return iv.settlement_invariants(ledger, statement).select("period", "check", "holds", "offending")
 
 

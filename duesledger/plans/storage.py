@@ -77,6 +77,19 @@ def _hadoop_path(spark: SparkSession, path: str):
     return hadoop_path, hadoop_path.getFileSystem(conf)
 
 
+def export_state(spark: SparkSession, src: str) -> str:
+    """A digest of the names, sizes and times of the files in ``src``: another one after a new export."""
+    found = []
+    pending = [_hadoop_path(spark, src)[0]]
+    while pending:
+        path = pending.pop()
+        for status in path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).listStatus(path):
+            if status.isDirectory():
+                pending.append(status.getPath())
+            found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return hashlib.sha1(repr(sorted(found)).encode("utf-8")).hexdigest()[:10]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path, fs = _hadoop_path(spark, path)
     return bool(fs.exists(hadoop_path))

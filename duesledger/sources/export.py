@@ -24,7 +24,8 @@ CSV_OPTIONS = {
 # When reading, an unquoted empty field is handed over as the null marker and
 # a quoted empty field as the empty string; the marker must differ from the
 # empty string, or quoted empty names would come back as NULL.
-READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
+# Names can hold line breaks, so a row can span lines.
+READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "multiLine": "true"}
 
 
 def write_csv(df: DataFrame, path: str, by: tuple[str, ...] = ("year", "period")) -> None:

@@ -34,13 +34,15 @@ DEDUPLICATED_LINE = T.StructType(
 )
 
 
-def line_stream(spark: SparkSession, pattern: str, files_per_batch: int = 1) -> DataFrame:
-    """Membership line files matching ``pattern`` as a stream, with the declared schema."""
-    return (
-        spark.readStream.schema(MEMBERSHIP_LINE)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(pattern)
-    )
+def line_stream(spark: SparkSession, pattern: str, files_per_batch: int | None = None) -> DataFrame:
+    """Membership line files matching ``pattern`` as a stream, with the declared schema.
+
+    A batch takes all files that have arrived, or at most ``files_per_batch``.
+    """
+    reader = spark.readStream.schema(MEMBERSHIP_LINE)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(pattern)
 
 
 def _run(query: StreamingQuery) -> None:

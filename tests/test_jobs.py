@@ -104,13 +104,13 @@ def test_repeated_merge_changes_nothing(spark):
     assert first.count() > 0
     second = jobs.merge_ledger(tables, current, (2024, "APR"), os.path.join(folder, "ledger"), os.path.join(folder, "c2"))
     assert second.count() == 0
-    stored = spark.read.parquet(os.path.join(folder, "ledger")).filter("year = 2024 AND period = 'APR'")
+    stored = jobs.read_ledger(spark, os.path.join(folder, "ledger"), spring)
     assert stored.count() == current.count()
 
 
 def test_csv_round_trip_keeps_awkward_names(spark):
     # Made-up statement rows with names that need quoting or keep blanks.
-    names = ["Branch, with comma", 'Say "hi"', "Trailing blank ", " leading", "Sint-Geërtruide-Ôverbeke", ""]
+    names = ["Line\nbreak", "Branch, with comma", 'Say "hi"', "Trailing blank ", " leading", "Sint-Geërtruide-Ôverbeke", ""]
     rows = [
         (2024, "DEC", 1, k + 1, n, k, D("1.5") if k % 2 else None, 0, D("0.0"), D("1.5"))
         for k, n in enumerate(names)
@@ -204,3 +204,56 @@ def test_run_time_does_not_depend_on_time_zones(spark):
             assert rows.filter(F.col("t") <= local_time(datetime(2024, 5, 8))).count() == 2
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_a_rerun_without_lines_replaces_the_stored_ledger(spark):
+    tables = SettlementTables(spark, data_dir("sf0.001"))
+    folder, run = scratch(), SettlementRuns.of(2024, "DEC")
+    paths = os.path.join(folder, "ledger"), os.path.join(folder, "statement")
+    before = jobs.settle(tables, run, *paths)
+    assert before.filter("level = 3").first()["total"] > 0
+    emptied = jobs.settle(tables.replace(membership_lines=tables.lines.limit(0)), run, *paths)
+    assert emptied.filter("level = 3").first()["total"] == 0
+    assert jobs.read_ledger(spark, paths[0], run).count() == 0
+
+
+def test_a_rerun_replaces_one_stored_statement_only(spark):
+    tables = SettlementTables(spark, data_dir("sf0.001"))
+    path, runs = os.path.join(scratch(), "history"), SettlementRuns.of([2023, 2024])
+    first = rows_of(jobs.backfill_statements(tables, runs, path))
+    nothing = tables.replace(membership_lines=tables.lines.limit(0))
+    second = rows_of(jobs.backfill_statements(nothing, runs, path, rerun=((2024, "DEC"),)))
+    other = lambda rows: [r for r in rows if r[:2] != (2024, "DEC")]
+    assert_same_rows(other(second), other(first))
+    assert [r[-1] for r in second if r[:3] == (2024, "DEC", 3)] == [D(0)]
+
+
+def test_command_line_settles_the_chosen_period(spark, capsys):
+    import pytest
+
+    from duesledger.__main__ import main
+
+    output = scratch()
+    main(["settlement_run", data_dir("sf0.001"), "--year", "2023", "--period", "APR", "--output", output])
+    assert os.path.isdir(os.path.join(output, "statement", "year=2023", "period=APR"))
+    with pytest.raises(SystemExit):
+        main(["settlement_run", data_dir("sf0.001"), "--period", "JUN"])
+
+
+def test_spells_join_terms_up_to_a_year_apart(spark):
+    from datetime import date
+
+    # Made-up terms: an overlap, a gap of 365 days, one of 366, and a term that ends before it starts.
+    terms = [
+        (1, 1, date(2010, 1, 1), date(2010, 12, 31)),
+        (1, 2, date(2010, 6, 1), date(2010, 8, 1)),
+        (1, 3, date(2011, 12, 31), date(2012, 12, 31)),
+        (1, 4, date(2014, 1, 1), date(2014, 12, 31)),
+        (1, 5, date(2015, 1, 1), date(2014, 12, 31)),
+        (2, 6, date(2015, 1, 1), None),
+    ]
+    lines = spark.createDataFrame(terms, "partner_id long, line_id long, date_from date, date_to date")
+    assert_same_rows(
+        rows_of(an.membership_spells(lines)),
+        [(1, 1, date(2010, 1, 1), date(2012, 12, 31), 3), (1, 2, date(2014, 1, 1), date(2014, 12, 31), 1)],
+    )
