@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duesledger.plans.storage import store_once
+
 #: Elements that never hold text of the page.
 SILENT = frozenset("head script style noscript template svg iframe object select textarea button".split())
 #: Elements around text that isn't the article.
@@ -171,7 +173,8 @@ def main_texts(pages: DataFrame, least_importance: float = 0.3) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#:]+)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
-    cuts = (
+    # Stored, so that Spark knows how small this is and leaves the pages where they are.
+    cuts = store_once(
         place_importance(pages)
         .filter(F.col("importance") < least_importance)
         .groupBy("host")
