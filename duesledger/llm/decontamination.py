@@ -50,7 +50,8 @@ def rarest_terms(documents: DataFrame, phrases: DataFrame) -> DataFrame:
     has are left out; a phrase of one word has the same term twice.
     """
     terms = phrases.select("phrase_id", F.posexplode("phrase").alias("offset", "term"))
-    needed = terms.select("term").distinct()
+    # Stored, so that Spark knows how few these are and filters the corpus where it is read.
+    needed = store_once(terms.select("term").distinct())
     counts = (
         documents.select(F.explode(terms_of(F.col("text"))).alias("term"))
         .join(needed, "term", "left_semi")
