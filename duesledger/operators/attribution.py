@@ -4,10 +4,9 @@ All lookups go against the full partner table (members and organisations),
 by id, as the administration stores them: the organisation's type and
 activity are not checked. Instead of joining the whole partner table five
 times, a lookup table holds only the partner rows that some partner refers
-to (as branch, recruiter or parent) - in practice the organisations. Its size
-is checked once, when it is stored (:func:`sized_lookup`): up to a row limit
-it is broadcast to every task, so the member rows are never shuffled for the
-lookups; beyond it the joins fall back to sort-merge.
+to (as branch, recruiter or parent) - in practice the organisations. It is
+stored once (:func:`sized_lookup`), so Spark knows its bytes and broadcasts it
+while it is small; the member rows then aren't shuffled for the lookups.
 """
 
 from __future__ import annotations
