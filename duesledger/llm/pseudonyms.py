@@ -1,7 +1,7 @@
 """Format-preserving pseudonyms for personal numbers and dates in text.
 
-Payment card numbers (with a right check digit), IPv4 addresses and calendar
-dates are replaced by others of the same format. Each kind is numbered, and a
+Payment card numbers (with a right check digit), telephone numbers, IPv4
+addresses and calendar dates are replaced by others of the same format. Each kind is numbered, and a
 keyed Feistel network permutes the numbers: equal values get equal pseudonyms in
 every document, different values never the same one. The name in an e-mail
 address gets a keyed name of equal length (a hash, so not reversible).
@@ -17,8 +17,13 @@ ROUNDS = 8
 CARD = r"\d(?:[ -]?\d){12,18}"
 ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}"
 DATE = r"\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}"
+#: North American numbers, then others with their country code.
+PHONE = (
+    r"(?:\+1[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[.-])\d{3}[ .-]\d{4}"
+    r"|\+[1-9]\d{0,2}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}"
+)
 EMAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
-PERSONAL = rf"(?<![\w.%+-])(?:{EMAIL}|{DATE}|{ADDRESS}|{CARD})(?!\w|[.-]\d)"
+PERSONAL = rf"(?<![\w.%+-])(?:{EMAIL}|{DATE}|{ADDRESS}|{PHONE}|{CARD})(?!\w|[.-]\d)"
 #: Dates from 1900-01-01 to 2099-12-31 are permuted among themselves: 73,049 days, 17 times 4,297.
 FIRST_DAY, DAY_GROUPS, GROUP_DAYS = "1900-01-01", 17, 4297
 
@@ -56,22 +61,47 @@ def luhn_sum(digits: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), lambda total, i: total + weighed(i))
 
 
-def _card(found: Column, key: str) -> Column:
-    digits = F.regexp_replace(found, "[ -]", "")
-    n = F.length(digits) - 1
+def _in_format(found: Column, digits: Column) -> Column:
+    """``found`` with its digits replaced by ``digits``, in order; everything else stays."""
+
+    def letter(i: Column) -> Column:
+        at = F.length(F.regexp_replace(F.substring(found, F.lit(1), i), r"\D", ""))
+        own = F.substring(found, i, F.lit(1))
+        return F.when(own.between("0", "9"), F.substring(digits, at, F.lit(1))).otherwise(own)
+
+    return F.array_join(F.transform(F.sequence(F.lit(1), F.length(found)), letter), "")
+
+
+def _permute_digits(digits: Column, key: str) -> Column:
+    """Two or more digits permuted among all numbers of as many digits."""
+    n = F.length(digits)
     low = F.floor(n / 2)
     power = lambda e: F.rpad(F.lit("1"), (e + 1).cast("int"), F.lit("0")).cast("bigint")
-    number = permute(F.substring(digits, F.lit(1), n), power(n - low), power(low), key).cast("string")
-    body = F.lpad(number, n, F.lit("0"))
-    new = F.concat(body, ((10 - luhn_sum(F.concat(body, F.lit("0"))) % 10) % 10).cast("string"))
+    return F.lpad(permute(digits, power(n - low), power(low), key).cast("string"), n, F.lit("0"))
 
-    def kept_format(i: Column) -> Column:
-        at = F.length(F.regexp_replace(F.substring(found, F.lit(1), i), "[ -]", ""))
-        letter = F.substring(found, i, F.lit(1))
-        return F.when(letter.isin(" ", "-"), letter).otherwise(F.substring(new, at, F.lit(1)))
 
-    spaced = F.array_join(F.transform(F.sequence(F.lit(1), F.length(found)), kept_format), "")
-    return F.when(luhn_sum(digits) % 10 == 0, spaced).otherwise(found)
+def _card(found: Column, key: str) -> Column:
+    digits = F.regexp_replace(found, "[ -]", "")
+    body = _permute_digits(F.substring(digits, F.lit(1), F.length(digits) - 1), key)
+    new = F.concat(body, ((10 - luhn_sum(F.concat(body, F.lit("0"))) % 10) % 10).cast("string"))
+    return F.when(luhn_sum(digits) % 10 == 0, _in_format(found, new)).otherwise(found)
+
+
+def _phone(found: Column, key: str) -> Column:
+    """North American area codes and exchanges run from 200 to 999; of other numbers the first three digits stay."""
+    digits = F.regexp_replace(found, r"\D", "")
+    part = lambda start, n: F.substring(digits, start, n).cast("bigint")
+    area, exchange = part(-10, 3), part(-7, 3)
+    number = permute(((area - 200) * 800 + exchange - 200) * 10_000 + part(-4, 4), F.lit(80_000), F.lit(80_000), key)
+    codes = F.floor(number / 10_000)
+    local = (F.floor(codes / 800) + 200) * 10_000_000 + (codes % 800 + 200) * 10_000 + number % 10_000
+    american = F.concat(F.when(F.length(digits) > 10, "1").otherwise(""), local.cast("string"))
+    foreign = F.concat(F.substring(digits, 1, 3), _permute_digits(F.substring(digits, F.lit(4), F.length(digits) - 3), key))
+    return (
+        F.when(found.rlike(r"^\+[2-9]"), _in_format(found, foreign))
+        .when((F.length(digits) >= 10) & (area >= 200) & (exchange >= 200), _in_format(found, american))
+        .otherwise(found)
+    )
 
 
 def _address(found: Column, key: str) -> Column:
@@ -108,6 +138,7 @@ def pseudonym(found: Column, key: str) -> Column:
         .when(found.rlike(r"^\d\d\.\d\d\.\d{4}$"), _date(found, "dd.MM.yyyy", key))
         .when(found.rlike(r"^\d\d/\d\d/\d{4}$"), _date(found, "dd/MM/yyyy", key))
         .when(found.rlike(rf"^{ADDRESS}$"), _address(found, key))
+        .when(found.rlike(rf"^(?:{PHONE})$"), _phone(found, key))
         .otherwise(_card(found, key))
     )
 
