@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duesledger.llm.decontamination import contamination
-from duesledger.llm.mixing import mix_sources
+from duesledger.llm.mixing import take_mix
 from duesledger.llm.queries import held_out
 from duesledger.llm.sharding import shard_rows
-from duesledger.llm.similarity_join import similar_groups
+from duesledger.llm.similarity_join import row_key, similar_groups
 from duesledger.llm.toxicity import toxicity_score, train_toxicity
 from duesledger.llm.words import count_words
 from duesledger.plans.storage import store_once
@@ -27,22 +27,28 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group that shares 80% of its five-word shingles."""
-    groups = similar_groups(docs.select("doc_id", "text"), words=5, percent=80)
-    return docs.join(groups.filter("doc_id != component_id").select("doc_id"), "doc_id", "left_anti")
+    """One document of each group that shares 80% of its five-word shingles; repeated rows stay once."""
+    keyed = docs.withColumn("_key", row_key())
+    groups = store_once(similar_groups(keyed.select(F.col("_key").alias("doc_id"), "text"), words=5, percent=80))
+    copies = groups.filter("doc_id != component_id").select(F.col("doc_id").alias("_key")).distinct()
+    repeated = store_once(
+        groups.filter("doc_id = component_id").groupBy(F.col("doc_id").alias("_key")).count().filter("count > 1").select("_key")
+    )
+    kept = keyed.join(copies.union(repeated), "_key", "left_anti")
+    once = keyed.join(repeated, "_key", "left_semi").dropDuplicates(["_key"])
+    return kept.union(once).select(*docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that share no run of ten words with a benchmark item."""
-    found = contamination(docs.select("doc_id", "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.filter("n_hit > 0").select("doc_id"), "doc_id", "left_anti")
+    keyed = docs.withColumn("_key", row_key())
+    found = contamination(keyed.select(F.col("_key").alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return keyed.join(found.filter("n_hit > 0").select(F.col("doc_id").alias("_key")), "_key", "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix takes them: up to twice from sources that are smaller than their weight."""
-    mixed = mix_sources(docs, ["doc_id"], "source", count_words(F.col("text")))
-    copies = mixed.filter("copies > 0").select("doc_id", F.explode(F.expr("sequence(1, copies)")).alias("_copy"))
-    return docs.join(copies, "doc_id").select(*docs.columns)
+    return take_mix(docs, ["doc_id", "text"], "source", count_words(F.col("text")))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -53,43 +53,31 @@ def _cut(histogram: DataFrame, bucket: str, start: Column) -> DataFrame:
     return histogram.withColumn("before", start + F.coalesce(F.sum("bucket_size").over(earlier), F.lit(0)))
 
 
-def mix_sources(
-    rows: DataFrame,
-    key: list[str],
-    source: str,
-    size: Column,
-    weights: tuple[int, ...] = (3, 1, 2),
-    share: float = 1.5,
-    most: float = 2.0,
-) -> DataFrame:
-    """For each row: the ``key`` columns, ``size``, ``source``, ``source_size``, ``target`` and ``copies``.
-
-    ``copies`` says how often the mix takes the row: the whole number of times
-    that its source fits into the source's target, and once more when its hash
-    lies below the source's threshold. Rows equal in ``key`` are taken alike.
-    NULL sizes count as 0; NULL is a source of its own; an empty table gives no rows.
-    """
+def _place(rows: DataFrame, key: list[str], source: str, size: Column) -> DataFrame:
+    """``rows`` with ``_source``, ``_size`` and their place (``_bucket``, ``_part``) by the hash of ``key``."""
     hashed = F.xxhash64(*key)
-    sizes = store_once(
-        rows.select(
-            *key,
-            F.col(source).alias("source"),
-            F.coalesce(size.cast("bigint"), F.lit(0)).alias("size"),
-            F.pmod(hashed, F.lit(BUCKETS)).cast("int").alias("bucket"),
-            F.pmod(F.shiftright(hashed, 12), F.lit(BUCKETS)).cast("int").alias("part"),
-        )
+    return rows.withColumns(
+        {
+            "_source": F.col(source),
+            "_size": F.coalesce(size.cast("bigint"), F.lit(0)),
+            "_bucket": F.pmod(hashed, F.lit(BUCKETS)).cast("int"),
+            "_part": F.pmod(F.shiftright(hashed, 12), F.lit(BUCKETS)).cast("int"),
+        }
     )
-    targets = source_targets(sizes, weights, share, most)
+
+
+def _thresholds(placed: DataFrame, weights: tuple[int, ...], share: float, most: float) -> DataFrame:
+    """One stored row per source: ``cut_source``, ``source_size``, ``target``, ``whole`` and the place up to which rows are taken once more."""
+    sizes = placed.select(F.col("_source").alias("source"), F.col("_size").alias("size"), "_bucket", "_part")
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     budgets = store_once(
-        targets.withColumn("whole", whole.cast("int")).withColumn(
-            "rest", F.col("target") - F.col("whole") * F.col("source_size")
-        )
+        source_targets(sizes, weights, share, most)
+        .withColumn("whole", whole.cast("int"))
+        .withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
     )
-    same_source = lambda other: sizes["source"].eqNullSafe(other["source"])
 
     # First level: the bucket of each source in which the running size passes the rest.
-    histogram = sizes.groupBy("source", "bucket").agg(F.sum("size").alias("bucket_size"))
+    histogram = sizes.groupBy("source", F.col("_bucket").alias("bucket")).agg(F.sum("size").alias("bucket_size"))
     passed = _cut(histogram, "bucket", F.lit(0)).withColumnRenamed("source", "_source")
     edge = store_once(
         passed.join(budgets, F.col("_source").eqNullSafe(F.col("source")))
@@ -98,8 +86,8 @@ def mix_sources(
     )
     # Second level: only rows of that bucket; a part is taken if more than half of it fits.
     parts = (
-        sizes.join(edge, same_source(edge) & (sizes["bucket"] == edge["edge"]))
-        .groupBy(sizes["source"], "part")
+        sizes.join(edge, sizes["source"].eqNullSafe(edge["source"]) & (sizes["_bucket"] == edge["edge"]))
+        .groupBy(sizes["source"], F.col("_part").alias("part"))
         .agg(F.sum("size").alias("bucket_size"), F.first("edge_before").alias("edge_before"), F.first("rest").alias("rest"))
     )
     last = (
@@ -111,9 +99,9 @@ def mix_sources(
     cuts = budgets.alias("b").join(edge.alias("e"), F.col("b.source").eqNullSafe(F.col("e.source")), "left").join(
         last.alias("l"), F.col("b.source").eqNullSafe(F.col("l.source")), "left"
     )
-    cuts = store_once(
+    return store_once(
         cuts.select(
-            F.col("b.source").alias("_source"),
+            F.col("b.source").alias("cut_source"),
             "source_size",
             "target",
             "whole",
@@ -121,7 +109,60 @@ def mix_sources(
             F.coalesce("last_part", F.lit(-1)).alias("last_part"),
         )
     )
-    below = (F.col("bucket") < F.col("edge")) | ((F.col("bucket") == F.col("edge")) & (F.col("part") <= F.col("last_part")))
-    return sizes.join(cuts, F.col("source").eqNullSafe(F.col("_source"))).select(
-        *key, "size", "source", "source_size", "target", (F.col("whole") + below.cast("int")).alias("copies")
+
+
+def _copies(cut: str = "") -> Column:
+    """How often a placed row joined to its source's thresholds (columns behind the prefix ``cut``) is taken."""
+    edge = F.col(f"{cut}edge")
+    at_edge = (F.col("_bucket") == edge) & (F.col("_part") <= F.col(f"{cut}last_part"))
+    return F.col(f"{cut}whole") + ((F.col("_bucket") < edge) | at_edge).cast("int")
+
+
+def mix_sources(
+    rows: DataFrame,
+    key: list[str],
+    source: str,
+    size: Column,
+    weights: tuple[int, ...] = (3, 1, 2),
+    share: float = 1.5,
+    most: float = 2.0,
+) -> DataFrame:
+    """For each row: the ``key`` columns, ``size``, ``source``, ``source_size``, ``target`` and ``copies``.
+
+    ``copies`` says how often the mix takes the row: the whole number of times
+    that its source fits into the source's target, and once more when its hash
+    lies below the source's threshold. Rows equal in ``key`` are taken alike.
+    NULL sizes count as 0; NULL is a source of its own; an empty table gives no rows.
+    """
+    placed = store_once(_place(rows, key, source, size).select(*key, "_source", "_size", "_bucket", "_part"))
+    cuts = _thresholds(placed, weights, share, most)
+    return placed.join(cuts, F.col("_source").eqNullSafe(F.col("cut_source"))).select(
+        *key,
+        F.col("_size").alias("size"),
+        F.col("_source").alias("source"),
+        "source_size",
+        "target",
+        _copies().alias("copies"),
     )
+
+
+def take_mix(
+    rows: DataFrame,
+    key: list[str],
+    source: str,
+    size: Column,
+    weights: tuple[int, ...] = (3, 1, 2),
+    share: float = 1.5,
+    most: float = 2.0,
+) -> DataFrame:
+    """``rows``, each as often as the mix of ``mix_sources`` takes it.
+
+    The thresholds (one row per source) come to the rows, which stay where they are.
+    """
+    placed = _place(rows, key, source, size)
+    cuts = _thresholds(store_once(placed.select("_source", "_size", "_bucket", "_part")), weights, share, most)
+    # As one column, so that no name clashes with those of ``rows``.
+    cuts = cuts.select(F.struct("*").alias("_cut"))
+    taken = placed.join(cuts, F.col("_source").eqNullSafe(F.col("_cut.cut_source"))).withColumn("_copies", _copies("_cut."))
+    copies = F.explode(F.expr("sequence(1, _copies)")).alias("_copy")
+    return taken.filter("_copies > 0").select(*rows.columns, copies).drop("_copy")

@@ -52,12 +52,21 @@ def shingle_set(text: Column, words: int) -> Column:
     return F.when(F.size(text) > 0, F.array_distinct(runs)).otherwise(F.array().cast("array<bigint>"))
 
 
+def row_key() -> Column:
+    """Tells documents apart that share an id or have none; only repeated rows have the same key."""
+    return F.xxhash64("doc_id", "text")
+
+
 def _with_sets(documents: DataFrame, words: int) -> DataFrame:
-    """``doc_id``, ``hashes`` (its shingle set) and ``node`` (a hash of the set) of each document."""
+    """``doc_id``, ``row_key``, ``hashes`` (its shingle set) and ``node`` (a hash of the set) of each document."""
     return (
-        documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), split_words(lower_ascii(F.col("text"))).alias("words"))
-        .select("doc_id", F.sort_array(shingle_set(F.col("words"), words)).alias("hashes"))
-        .select("doc_id", "hashes", F.xxhash64("hashes").alias("node"))
+        documents.select(
+            F.col("doc_id").cast("bigint").alias("doc_id"),
+            row_key().alias("row_key"),
+            split_words(lower_ascii(F.col("text"))).alias("words"),
+        )
+        .select("doc_id", "row_key", F.sort_array(shingle_set(F.col("words"), words)).alias("hashes"))
+        .select("doc_id", "row_key", "hashes", F.xxhash64("hashes").alias("node"))
     )
 
 
@@ -69,18 +78,19 @@ def _lists(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per document without its hashes, and at the end the task's shingle counts in 64 parts."""
-    names = ["doc_id", "node", "n_shingles", "part", "counts"]
-    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
+    names = ["doc_id", "row_key", "node", "n_shingles", "part", "counts"]
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
     counts = np.zeros(COUNTERS, dtype=np.int64)
     for batch in batches:
         values, offsets = _lists(batch.column("hashes"))
         counts += np.bincount(values[offsets[0] : offsets[-1]] & (COUNTERS - 1), minlength=COUNTERS)
         empty = [None] * batch.num_rows
-        columns = [batch.column("doc_id"), batch.column("node"), np.diff(offsets).astype(np.int32), empty, empty]
+        ids = [batch.column(name) for name in names[:3]]
+        columns = [*ids, np.diff(offsets).astype(np.int32), empty, empty]
         yield pa.record_batch([pa.array(c, type=k) for c, k in zip(columns, kinds)], names=names)
     if counts.any():
         parts = [p.astype("<u4").tobytes() for p in np.split(counts, 64)]
-        columns = [[None] * 64, [None] * 64, [None] * 64, list(range(64)), parts]
+        columns = [*[[None] * 64] * 4, list(range(64)), parts]
         yield pa.record_batch([pa.array(c, type=k) for c, k in zip(columns, kinds)], names=names)
 
 
@@ -189,7 +199,7 @@ def _compare(pairs: DataFrame, documents: DataFrame, first: DataFrame, words: in
     pairs = store_once(pairs)
     wanted = store_once(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(first, "node"))
     ids = F.broadcast(wanted) if wanted.count() <= SENT_IDS else wanted
-    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").join(ids, "doc_id")
+    texts = documents.select(row_key().alias("row_key"), "text").join(ids, "row_key")
     # Stored, so that each set is made once and not for each of its pairs.
     sets = store_once(
         texts.select("node", split_words(lower_ascii(F.col("text"))).alias("words")).select(
@@ -211,16 +221,18 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     Documents link when their sets of different ``words``-word shingles have a
     Jaccard similarity of at least ``percent`` / 100; A to Z are lower-cased.
     ``component_id`` is the smallest id reachable by links. Texts without words
-    (also NULL) link with nothing. Rows that share an id are told apart by their text.
+    (also NULL) link with nothing. Rows that share an id are told apart by their
+    text. Rows without an id link like others, but can't name a group: one
+    without other members has no ``component_id``.
     """
     described = store_once(
         _with_sets(documents, words).mapInArrow(
-            _describe, "doc_id long, node long, n_shingles int, part int, counts binary"
+            _describe, "doc_id long, row_key long, node long, n_shingles int, part int, counts binary"
         )
     )
-    members = described.filter("part is null").select("doc_id", "node", F.col("n_shingles").cast("bigint").alias("n_shingles"))
+    members = described.filter("part is null").select("doc_id", "row_key", "node", F.col("n_shingles").cast("bigint").alias("n_shingles"))
     filled = members.filter("n_shingles > 0")
-    first = store_once(filled.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n")))
+    first = store_once(filled.groupBy("node").agg(F.min("row_key").alias("row_key"), F.min("n_shingles").alias("n")))
     parts = described.filter("part is not null").groupBy("part").applyInPandas(_add_counts, "part int, counts binary")
     found = {r["part"]: r["counts"] for r in parts.collect()}  # 64 parts, 4 MB in all
     empty = bytes(COUNTERS // 64 * 4)
@@ -256,7 +268,7 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     tried = store_once(
         lists.filter((F.col("node") != F.col("pivot")) & _can_link(percent, "pivot")).select(*ordered("node", "pivot")).distinct()
     )
-    links = store_once(links.union(_compare(tried, documents, first.select("node", "doc_id"), words, percent)))
+    links = store_once(links.union(_compare(tried, documents, first.select("node", "row_key"), words, percent)))
 
     # Then members of different groups are compared with each other.
     groups = store_once(connected_components(links))
@@ -273,7 +285,7 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
         .distinct()
         .join(tried, ["a", "b"], "left_anti")
     )
-    more = _compare(untried, documents, first.select("node", "doc_id"), words, percent)
+    more = _compare(untried, documents, first.select("node", "row_key"), words, percent)
     groups = connected_components(links.union(more))
 
     # The smallest document of each group names it.

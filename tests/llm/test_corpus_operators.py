@@ -14,7 +14,7 @@ from duesledger.llm.components import connected_components
 from duesledger.llm.decontamination import contamination, find_phrases
 from duesledger.llm.fingerprints import as_text, containment, following_documents, merge_sketches, resemblance, sketch
 from duesledger.llm.license_scan import TEMPLATES, find_notices, patience_alignment, scan_licenses
-from duesledger.llm.mixing import mix_sources
+from duesledger.llm.mixing import mix_sources, take_mix
 from duesledger.llm.sharding import shard_rows
 from duesledger.llm.similarity_join import choose_boundary, similar_groups
 from duesledger.llm.site_style import main_texts
@@ -81,6 +81,14 @@ def test_similarity_join_finds_the_groups_of_all_pairs(spark):
         assert found == similar_by_brute_force(texts, words, percent)
 
 
+def test_similarity_join_tells_rows_apart_that_share_an_id(spark):
+    one, other = made_up_texts(11, 2, 60)
+    one, other = f"{one} {one[::-1]} {other}", f"{other} {other[::-1]}"
+    rows = [(1, other), (5, one), (5, f"{other} end"), (5, one), (7, f"{one} end"), (None, f"{one} fin"), (None, "alone"), (None, None)]
+    found = similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), 2, 80).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in found) == [(0, 0), (0, 0), (0, 5), (1, 1), (5, 1), (5, 5), (5, 5), (7, 5)]
+
+
 def test_similarity_join_of_an_empty_table_is_empty(spark):
     assert similar_groups(documents(spark, ["a"]).limit(0)).count() == 0
 
@@ -126,6 +134,16 @@ def test_mix_comes_near_its_targets_and_reruns_agree(spark):
         assert abs(sum(r.size * r.copies for r in own) - target) <= 5 and max(r.copies for r in own) <= 2
 
 
+def test_mix_repeats_whole_rows_whatever_their_columns_are_called(spark):
+    rows = [(i, "ab"[i % 10 == 0], 5, "x", None) for i in range(300)] + [(None, None, 5, "x", None)] * 2
+    table = spark.createDataFrame(rows, "doc_id long, source string, n int, edge string, target int")
+    copies = {r.doc_id: r.copies for r in mix_sources(table, ["doc_id"], "source", F.col("n")).collect()}
+    taken = take_mix(table, ["doc_id"], "source", F.col("n"))
+    assert taken.columns == table.columns
+    found = [r.doc_id for r in taken.collect()]
+    assert all(found.count(i) == n * (2 if i is None else 1) for i, n in copies.items())
+
+
 def test_benchmark_phrases_are_found_wherever_they_stand(spark):
     item = made_up_texts(5, 1, 1)[0] + " " + " ".join(WORDS[:14])
     texts = [*ODD, f"Intro, {item.upper()}! {item}", " ".join(WORDS[:9]), "x " + " ".join(WORDS[3:13]), *made_up_texts(6, 30)]
@@ -268,6 +286,19 @@ def test_pseudonyms_keep_format_and_link_equal_values(spark):
     assert out[3:] == texts[3:]
 
 
+def test_telephone_numbers_stay_telephone_numbers(spark):
+    # Made-up numbers; the last ones are no telephone numbers.
+    texts = ["+1 (414) 555-0198 4111111111111111", "414-555-0198.", "+49 30 1234567", "+31 20 555 0199", "114-555-0198", "1000 2000 3000"]
+    found = documents(spark, texts).select("doc_id", "text", pseudonyms.personal_values(F.col("text")).alias("found"))
+    new = found.withColumn("new", F.transform("found", lambda v: pseudonyms.pseudonym(v, "key")))
+    out = [r[0] for r in new.orderBy("doc_id").select(pseudonyms.replace_values(F.col("text"), F.col("found"), F.col("new"))).collect()]
+    first = re.fullmatch(r"\+1 \(([2-9]\d\d)\) ([2-9]\d\d)-(\d{4}) \d{16}", out[0])
+    assert first and "-".join(first.groups()) + "." == out[1] != texts[1]
+    assert re.fullmatch(r"\+49 \d0 \d{7}|\+49 3\d \d{7}", out[2]) and out[2] != texts[2]
+    assert re.fullmatch(r"\+31 2\d \d{3} \d{4}", out[3]) and out[3] != texts[3]
+    assert out[4:] == texts[4:]
+
+
 def test_patience_alignment_pairs_equal_words_in_order():
     a, b = "x one two three y four x".split(), "one two zwei three four".split()
     assert patience_alignment(a, b) == [(1, 0), (2, 1), (3, 3), (5, 4)]
