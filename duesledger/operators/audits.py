@@ -181,7 +181,7 @@ def audit_unclassified_payers(
 
 def audit_unreconciled_payments(paid_lines: DataFrame, payments: DataFrame, year: int) -> DataFrame:
     """Paid terms of ``year`` without a reconciled payment, and reconciled payments without a paid term."""
-    in_year = F.year("date_from") == F.lit(year)
+    in_year = F.col("date_from").between(date(year, 1, 1), date(year, 12, 31))
     terms = paid_lines.filter(in_year).select("line_id", "partner_id", "date_from")
     paid = payments.filter(F.col("reconciled_on").isNotNull() & in_year).select(
         "move_line_id", "partner_id", "date_from"

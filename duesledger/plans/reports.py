@@ -20,6 +20,7 @@ from duesledger.functions.sizing import materialize
 from duesledger.operators import analytics as an
 from duesledger.operators import audits as au
 from duesledger.operators import cohorts as co
+from duesledger.operators import duplicates as du
 from duesledger.operators import invariants as iv
 from duesledger.operators import lines as li
 from duesledger.operators import quality as qu
@@ -327,7 +328,9 @@ def audit_unclassified_payers(spark: SparkSession, src: str) -> DataFrame:
 def audit_unreconciled_payments(spark: SparkSession, src: str) -> DataFrame:
     """Paid 2024 terms without a reconciled payment, and reconciled 2024 payments without a term."""
     t = _tables(spark, src)
-    paid = li.paid_membership_lines(t.lines, t.products, one_per_line=True)
+    # The year is chosen before repeated lines are removed, so only its lines are read and shuffled.
+    lines = t.lines.filter(F.col("date_from").between(date(YEAR, 1, 1), date(YEAR, 12, 31)))
+    paid = li.paid_membership_lines(lines, t.products, one_per_line=True)
     return au.audit_unreconciled_payments(paid, t.payments, YEAR)
 
 
@@ -621,6 +624,13 @@ def membership_spells(spark: SparkSession, src: str) -> DataFrame:
     return an.membership_spells(li.paid_membership_lines(t.lines, t.products, one_per_line=True))
 
 
+def duplicate_members(spark: SparkSession, src: str) -> DataFrame:
+    """People registered under several member ids, and which of those were wrongly settled as new in 2024."""
+    t = _tables(spark, src)
+    first_paid = li.first_paid_dates(li.paid_membership_lines(t.lines, t.products))
+    return du.duplicate_members(t.members, first_paid, co.member_cohorts(_settled(t, YEAR_END)), YEAR)
+
+
 def settlement_invariants(spark: SparkSession, src: str) -> DataFrame:
     """Control checks over the 2024 ledger and statements, one row per period and check."""
     t = _tables(spark, src)
