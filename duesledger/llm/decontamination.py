@@ -1,7 +1,7 @@
 """Benchmark decontamination with a positional inverted index.
 
 The index holds postings (term, document, position) of the corpus for the terms
-that a search needs, and each document's length. A phrase is found from its two
+that a search needs. A phrase is found from its two
 rarest terms: their posting lists are shifted by the terms' offsets in the
 phrase and intersected, which leaves few places, and each of those is compared
 with the whole phrase. Common words, however frequent, are only read in
@@ -18,8 +18,6 @@ from duesledger.plans.storage import store_once
 
 #: Every ASCII character except digits and lower-case letters ends a word.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: The term whose position in a document is the document's number of words.
-DOCUMENT_END = ""
 
 
 def terms_of(text: Column) -> Column:
@@ -78,26 +76,20 @@ def rarest_terms(documents: DataFrame, phrases: DataFrame) -> DataFrame:
 
 
 def index_postings(documents: DataFrame, terms: DataFrame) -> DataFrame:
-    """The stored index: ``term``, ``doc_id`` and ``position`` (from 0) of every occurrence of ``terms`` (column ``term``).
-
-    Each document also has a posting of DOCUMENT_END, whose position is its length.
-    """
-    end = terms.sparkSession.range(1).select(F.lit(DOCUMENT_END).alias("term"))
-    wanted = store_once(terms.select("term").union(end).distinct())
-    words = F.concat(terms_of(F.col("text")), F.array(F.lit(DOCUMENT_END)))
-    return store_once(
-        documents.select("doc_id", F.posexplode(words).alias("position", "term")).join(wanted, "term", "left_semi")
-    )
+    """The stored index: ``term``, ``doc_id`` and ``position`` (from 0) of every occurrence of ``terms`` (column ``term``)."""
+    wanted = store_once(terms.select("term").distinct())
+    words = documents.select("doc_id", F.posexplode(terms_of(F.col("text"))).alias("position", "term"))
+    return store_once(words.join(wanted, "term", "left_semi"))
 
 
-def find_phrases(documents: DataFrame, items: DataFrame, length: int = 10, slop: int = 0) -> tuple[DataFrame, DataFrame]:
+def find_phrases(documents: DataFrame, items: DataFrame, length: int = 10, slop: int = 0) -> DataFrame:
     """Where phrases of ``items`` (``item_id``, ``text``) occur in ``documents`` (``doc_id``, ``text``).
 
-    Returns the matches (``doc_id``, ``start``, ``n_words``, ``item_ids`` and
-    ``exact``) and the documents' lengths (``doc_id``, ``n_words``). With a
-    ``slop``, places where the two rarest terms stand up to that many words
-    nearer or farther than in the phrase are returned too, with ``exact``
-    false. NULL and empty texts have no words; items without words match nothing.
+    Returns the matches: ``doc_id``, ``start``, ``n_words``, ``item_ids`` and
+    ``exact``. With a ``slop``, places where the two rarest terms stand up to
+    that many words nearer or farther than in the phrase are returned too, with
+    ``exact`` false. NULL and empty texts have no words; items without words
+    match nothing. Each ``doc_id`` has to stand for one text.
     """
     phrases = store_once(phrase_windows(items, length).withColumn("phrase_id", F.monotonically_increasing_id()))
     probes = store_once(rarest_terms(documents, phrases))
@@ -141,19 +133,24 @@ def find_phrases(documents: DataFrame, items: DataFrame, length: int = 10, slop:
         )
         .select("doc_id", "match.*")
     )
-    lengths = index.filter(F.col("term") == DOCUMENT_END).select("doc_id", F.col("position").cast("bigint").alias("n_words"))
-    return (matches if slop else matches.filter("exact")), lengths
+    return matches if slop else matches.filter("exact")
 
 
 def contamination(documents: DataFrame, items: DataFrame, length: int = 10) -> DataFrame:
-    """Per document: ``n_words``, ``n_hit`` (words inside a phrase that items share with it) and the sorted ``item_ids``."""
-    matches, lengths = find_phrases(documents, items, length)
-    hit = F.flatten(F.collect_list(F.sequence(F.col("start"), F.col("start") + F.col("n_words") - 1)))
-    hits = matches.groupBy("doc_id").agg(
+    """Per row: ``doc_id``, ``n_words``, ``n_hit`` (words inside a phrase that items share with it) and the sorted ``item_ids``.
+
+    Every row of ``documents`` gets one row, also repeated rows and rows without
+    an id. Rows that share an id are told apart by their text.
+    """
+    keyed = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
+    matches = find_phrases(keyed.select(F.col("key").alias("doc_id"), "text"), items, length)
+    hit = F.flatten(F.collect_set(F.sequence(F.col("start"), F.col("start") + F.col("n_words") - 1)))
+    hits = matches.groupBy(F.col("doc_id").alias("key")).agg(
         F.size(F.array_distinct(hit)).cast("bigint").alias("n_hit"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
     )
-    return lengths.join(hits, "doc_id", "left").select(
+    lengths = keyed.select("doc_id", "key", F.size(terms_of(F.col("text"))).cast("bigint").alias("n_words"))
+    return lengths.join(hits, "key", "left").select(
         "doc_id",
         "n_words",
         F.coalesce("n_hit", F.lit(0).cast("bigint")).alias("n_hit"),

@@ -2,7 +2,7 @@
 
 Both models predict the letters of a word from the four letters before. Each
 has letter counts of its own; below that they share one set of backoff counts,
-so an expression that neither has seen often scores alike under both and says
+gathered from all texts, labelled or not, so an expression that neither has seen often scores alike under both and says
 nothing. A passage's evidence is the difference between its two
 log-likelihoods, divided by its length in words, and a document is judged by
 its most toxic passage: one insult in a long text is still an insult.
@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from duesledger.plans.storage import store_once
+
 ORDER = 5
 DISCOUNT = 0.75
 #: Words in a passage.
@@ -77,31 +79,26 @@ def passage_evidence(text: str | None, evidence: dict[str, float]) -> float:
     return float((sums[length:] - sums[:-length]).max() / length)
 
 
-def compare_models(toxic: dict[str, int], ordinary: dict[str, int]) -> ToxicityModel:
-    """The two smoothed models' log-likelihood ratios, from letter gram counts of both classes."""
+def compare_models(toxic: dict[str, int], ordinary: dict[str, int], lower: dict[str, int]) -> ToxicityModel:
+    """The two smoothed models' log-likelihood ratios, from letter gram counts of both classes.
+
+    ``lower`` has the shared backoff counts: in how many different longer grams a shorter gram ends.
+    """
     seen = toxic.keys() | ordinary.keys()
-    # Shared lower orders: in how many different longer grams does a gram occur?
-    lower: dict[int, Counter] = {}
-    longer: Iterable[str] = seen
-    for n in range(ORDER - 1, 0, -1):
-        lower[n] = Counter(g[1:] for g in longer)
-        longer = lower[n]
-    totals = {n: Counter() for n in lower}
-    kinds = {n: Counter() for n in lower}
-    for n, counts in lower.items():
-        for gram, count in counts.items():
-            totals[n][gram[:-1]] += count
-            kinds[n][gram[:-1]] += 1
-    letters = len(lower[1]) + 1
+    totals, kinds = Counter(), Counter()
+    for gram, count in lower.items():
+        totals[gram[:-1]] += count
+        kinds[gram[:-1]] += 1
+    letters = kinds[""] + 1
 
     def shared(gram: str) -> float:
         if not gram:
             return 1 / letters
-        n, context = len(gram), gram[:-1]
-        if not totals[n][context]:
+        context = gram[:-1]
+        if not totals[context]:
             return shared(gram[1:])
-        kept = max(lower[n][gram] - DISCOUNT, 0) + DISCOUNT * kinds[n][context] * shared(gram[1:])
-        return kept / totals[n][context]
+        kept = max(lower.get(gram, 0) - DISCOUNT, 0) + DISCOUNT * kinds[context] * shared(gram[1:])
+        return kept / totals[context]
 
     by_class = []
     for counts in (toxic, ordinary):
@@ -142,6 +139,41 @@ def _count_grams(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"gram": list(grams), "toxic": toxic, "n": list(grams.values())})
 
 
+def _different_grams(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The letter grams of all texts, with few repeats."""
+    words: set[str] = set()
+    grams: set[str] = set()
+    for part in parts:
+        new_words = {w for text in part["text"] if text for w in _LETTERS.findall(text.lower())} - words
+        new_grams = {gram for word in new_words for gram in letter_grams(word)} - grams
+        for known, new in ((words, new_words), (grams, new_grams)):
+            if len(known) >= REMEMBERED:
+                known.clear()
+            known |= new
+        yield pd.DataFrame({"gram": list(new_grams)}, dtype="object")
+
+
+def backoff_counts(texts: DataFrame, grams: DataFrame) -> DataFrame:
+    """``gram`` and ``n``: in how many different longer grams of all ``texts`` a gram of up to ORDER - 1 letters ends.
+
+    Only grams that the smoothing of ``grams`` (column ``gram``) needs are
+    returned: those that share all but their last letter with an end of one.
+    """
+    found = texts.select("text").mapInPandas(_different_grams, "gram string").distinct()
+    ends = F.transform(F.sequence(F.lit(2), F.lit(ORDER)), lambda n: F.right(F.col("gram"), n))
+    counts = (
+        found.select(F.explode(ends).alias("longer"))
+        .distinct()
+        .groupBy(F.substring("longer", 2, ORDER).alias("gram"))
+        .agg(F.count("*").alias("n"))
+        .withColumn("context", F.left("gram", F.char_length("gram") - 1))
+    )
+    middle = F.substring("gram", 2, ORDER - 2)
+    contexts = F.transform(F.sequence(F.lit(0), F.lit(ORDER - 2)), lambda n: F.right(middle, n))
+    needed = grams.select(F.explode(contexts).alias("context")).distinct()
+    return counts.join(needed, "context", "left_semi").select("gram", "n")
+
+
 def _evidence_udf(model: ToxicityModel):
     """A column function from text to evidence; the model travels in the function."""
 
@@ -175,7 +207,8 @@ def train_toxicity(
     ``labels`` has ``doc_id`` and ``toxic`` (1 or 0; other values are passed
     over). Of each class, about ``max_documents_per_class`` documents are used,
     chosen by a hash of their id: three quarters for the models, one quarter to
-    turn evidence into a score. Without toxic or without ordinary documents
+    turn evidence into a score. The models' shared backoff counts come from all
+    ``texts``, without their labels. Without toxic or without ordinary documents
     every text gets the same low score.
     """
     labelled = labels.filter(allowed & F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
@@ -190,7 +223,7 @@ def train_toxicity(
     # The sample's ids are bounded by max_documents_per_class, so they can go to every task.
     sample = texts.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
-    counted = (
+    counts = store_once(
         sample.filter(~F.col("for_score"))
         .select("text", "toxic")
         .mapInPandas(_count_grams, "gram string, toxic int, n long")
@@ -199,15 +232,15 @@ def train_toxicity(
             F.sum(F.when(F.col("toxic") == 1, F.col("n"))).alias("toxic"),
             F.sum(F.when(F.col("toxic") == 0, F.col("n"))).alias("ordinary"),
         )
-        .toArrow()
-        .to_pydict()
     )
+    counted = counts.toArrow().to_pydict()
     by_class = [
         {g: n for g, n in zip(counted["gram"], counted[label]) if n is not None} for label in ("toxic", "ordinary")
     ]
     if not all(by_class):
         return ToxicityModel()
-    model = compare_models(*by_class)
+    lower = backoff_counts(texts, counts).toArrow().to_pydict()
+    model = compare_models(*by_class, dict(zip(lower["gram"], lower["n"])))
     held = (
         sample.filter("for_score").select("toxic", _evidence_udf(model)("text").alias("evidence")).toArrow().to_pandas()
     )

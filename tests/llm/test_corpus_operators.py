@@ -6,6 +6,7 @@ import json
 import random
 import re
 import string
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from duesledger.llm.sharding import shard_rows
 from duesledger.llm.similarity_join import choose_boundary, similar_groups
 from duesledger.llm.site_style import main_texts
 from duesledger.llm.token_counts import WORD_END, PieceCounter, count_tokens, read_pieces
-from duesledger.llm.toxicity import toxicity_score, train_toxicity
+from duesledger.llm.toxicity import backoff_counts, letter_grams, toxicity_score, train_toxicity
 from duesledger.llm.words import count_words, lower_ascii, split_words
 
 WORDS = [a + b for a in "bdfgklmnprst" for b in ("a", "e", "io", "un")]
@@ -167,11 +168,20 @@ def test_benchmark_phrases_are_found_wherever_they_stand(spark):
     assert {(r.doc_id, r.n_words, r.n_hit, tuple(r.item_ids)) for r in found} == expected
 
 
+def test_benchmark_phrases_with_repeated_and_missing_ids(spark):
+    phrase, other = " ".join(WORDS[:10]), " ".join(WORDS[10:19])
+    rows = [(1, phrase), (1, phrase), (1, other), (None, f"{phrase} x"), (None, other), (None, None)]
+    items = spark.createDataFrame([("q", phrase)], "item_id string, text string")
+    found = contamination(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    expected = [(1, 10, 10), (1, 10, 10), (1, 9, 0), (None, 11, 10), (None, 9, 0), (None, 0, 0)]
+    assert Counter((r.doc_id, r.n_words, r.n_hit) for r in found) == Counter(expected)
+
+
 def test_proximity_matches_allow_a_word_in_between(spark):
     phrase = ["alpha", "beta", "gamma"]
     texts = ["alpha beta gamma", "alpha new beta gamma", "beta then nothing"]
     items = spark.createDataFrame([("q", " ".join(phrase))], "item_id string, text string")
-    matches, _ = find_phrases(documents(spark, texts), items, slop=1)
+    matches = find_phrases(documents(spark, texts), items, slop=1)
     assert {(r.doc_id, r.exact) for r in matches.collect()} == {(1, True), (2, False)}
 
 
@@ -245,6 +255,17 @@ def test_toxicity_is_learned_from_allowed_labels(spark):
     assert docs.select(toxicity_score(F.col("text"), nothing).alias("s")).filter("s >= 0.5").count() == 0
 
 
+def test_backoff_counts_cover_all_texts(spark):
+    texts = ["Abc abd, abc", "xbc", "äbc 12", None, ""]
+    grams = {g for word in ("abc", "abd", "xbc", "äbc") for g in letter_grams(word)}
+    longer = {g[-n:] for g in grams for n in range(2, 6)}
+    wanted = letter_grams("abc")
+    contexts = {g[1:-1][3 - n :] for g in wanted for n in range(4)}
+    expected = {g: n for g, n in Counter(g[1:] for g in longer).items() if g[:-1] in contexts}
+    found = backoff_counts(documents(spark, texts), spark.createDataFrame([(g,) for g in wanted], "gram string")).collect()
+    assert {r.gram: r.n for r in found} == expected and len(found) == len(expected)
+
+
 def test_page_text_leaves_out_what_the_site_repeats(spark):
     page = lambda i, body: (i, f"http://site.example/{i}", f"<html><head><title>T</title></head><body>{body}</body></html>", "x")
     repeated = "<div class='top'>Welcome to the site</div>"
