@@ -2,10 +2,10 @@
 
 Both models predict the letters of a word from the four letters before. Each
 has letter counts of its own; below that they share one set of backoff counts,
-gathered from all texts, labelled or not, so an expression that neither has seen often scores alike under both and says
-nothing. A passage's evidence is the difference between its two
-log-likelihoods, divided by its length in words, and a document is judged by
-its most toxic passage: one insult in a long text is still an insult.
+gathered from all texts, labelled or not, so an expression that neither has
+seen often scores alike under both and says nothing. A word's evidence is the difference between its two log-likelihoods,
+and a document is judged by the mean evidence of its most toxic words, whatever
+its length: a few insults in a long text are still insults.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ from duesledger.plans.storage import store_once
 
 ORDER = 5
 DISCOUNT = 0.75
-#: Words in a passage.
-PASSAGE = 3
+#: How many of a document's words judge it.
+JUDGING_WORDS = 3
 #: Words whose evidence is remembered by a task; the memory starts anew beyond that.
 REMEMBERED = 300_000
 
@@ -69,14 +69,13 @@ class _Remembered(dict):
         return value
 
 
-def passage_evidence(text: str | None, evidence: dict[str, float]) -> float:
-    """The highest evidence per word over all passages of the text; 0 without words."""
+def strongest_evidence(text: str | None, evidence: dict[str, float]) -> float:
+    """The mean evidence of the text's JUDGING_WORDS most toxic words; missing and ordinary ones count as 0."""
     words = _LETTERS.findall(text.lower()) if text else []
-    if not words:
-        return 0.0
-    sums = np.cumsum([0.0, *map(evidence.__getitem__, words)])
-    length = min(PASSAGE, len(words))
-    return float((sums[length:] - sums[:-length]).max() / length)
+    found = np.fromiter(map(evidence.__getitem__, words), dtype=float, count=len(words))
+    if len(found) > JUDGING_WORDS:
+        found = np.partition(found, -JUDGING_WORDS)[-JUDGING_WORDS:]
+    return float(np.maximum(found, 0).sum() / JUDGING_WORDS)
 
 
 def compare_models(toxic: dict[str, int], ordinary: dict[str, int], lower: dict[str, int]) -> ToxicityModel:
@@ -180,7 +179,7 @@ def _evidence_udf(model: ToxicityModel):
     @F.pandas_udf(T.DoubleType())
     def evidence(texts: pd.Series) -> pd.Series:
         words = model.__dict__.setdefault("_words", _Remembered(model))
-        return texts.map(lambda text: passage_evidence(text, words)).astype("float64")
+        return texts.map(lambda text: strongest_evidence(text, words)).astype("float64")
 
     return evidence
 
