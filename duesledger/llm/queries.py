@@ -89,19 +89,27 @@ def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
 
     The edited copy has its second half replaced by the beginning of the next
     document. Its fingerprint should lie between the document's own and the next one's.
+    Rows are told apart by their place in the stored files, as ids can be missing or repeated.
     """
-    texts = _table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = _table(spark, folder, "documents").select(
+        F.struct("_metadata.file_path", "_metadata.row_index").alias("row"),
+        "doc_id",
+        F.coalesce("text", F.lit("")).alias("text"),
+    )
     half = F.floor(F.char_length("text") / 2).cast("int")
-    sizes = texts.select("doc_id", half.alias("half"))
-    links = following_documents(texts).join(sizes, "doc_id").withColumnRenamed("doc_id", "for_id")
+    sizes = texts.select("row", "doc_id", half.alias("half"))
+    keys = texts.select("row", "doc_id", F.xxhash64("text").alias("text_hash"))
+    links = following_documents(keys, "row", ("text_hash",)).join(sizes, "row").withColumnRenamed("row", "for_row")
+    # Both joins read the same columns of the texts by row, so these are shuffled once.
+    texts = texts.select("row", "text")
     heads = (
-        texts.join(links, F.col("doc_id") == F.col("next_id"))
-        .select("for_id", F.substring("text", F.lit(1), F.col("half")).alias("head"), split_words(F.col("text")).alias("words"))
-        .select("for_id", "head", sketch(F.col("words")).alias("next_sketch"))
+        texts.join(links, F.col("row") == F.col("next_id"))
+        .select("for_row", "doc_id", F.substring("text", F.lit(1), F.col("half")).alias("head"), split_words(F.col("text")).alias("words"))
+        .select("for_row", "doc_id", "head", sketch(F.col("words")).alias("next_sketch"))
     )
     kept = F.substring("text", F.lit(1), F.char_length("text") - half)
     return (
-        texts.join(heads, F.col("doc_id") == F.col("for_id"))
+        texts.join(heads, F.col("row") == F.col("for_row"))
         .select("doc_id", "text", F.concat(kept, "head").alias("edited"), "next_sketch")
         .select(
             "doc_id",

@@ -16,6 +16,7 @@ from duesledger.llm.decontamination import contamination, find_phrases
 from duesledger.llm.fingerprints import as_text, containment, following_documents, merge_sketches, resemblance, sketch
 from duesledger.llm.license_scan import TEMPLATES, find_notices, patience_alignment, scan_licenses
 from duesledger.llm.mixing import mix_sources, take_mix
+from duesledger.llm.queries import fingerprint_documents
 from duesledger.llm.sharding import shard_rows
 from duesledger.llm.similarity_join import choose_boundary, similar_groups
 from duesledger.llm.site_style import main_texts
@@ -208,6 +209,13 @@ def test_each_document_is_followed_by_the_next_lower_id(spark):
     assert {tuple(r) for r in links.collect()} == set(zip(ordered, ordered[1:] + ordered[:1]))
 
 
+def test_fingerprints_keep_rows_that_share_or_lack_an_id(spark, tmp_path):
+    rows = [(3, "a b c d"), (3, "a b c d"), (3, "e f g h"), (None, "i j"), (None, None), (1, "k l m n")]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    found = fingerprint_documents(spark, str(tmp_path)).collect()
+    assert Counter((r.doc_id, r.n_chars) for r in found) == Counter((i, len(t or "")) for i, t in rows)
+
+
 def greedy_count(word: tuple[int, ...], pieces: set[tuple[int, ...]]) -> int:
     at = count = 0
     while at < len(word):
