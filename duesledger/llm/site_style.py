@@ -6,13 +6,15 @@ What reads the same on page after page (or is laid out the same and holds
 little) is furniture, what differs is content. Importance is measured by
 entropy, as below, and branches of low importance are cut from each page.
 
-Elements and class names that declare their role outright (``article``, ``nav``,
-``footer``, ``ad`` ...) are taken at their word, so a host with a single page or
-with many copies of one article is read correctly too.
+Elements and class names that declare furniture (``nav``, ``footer``, ``ad`` ...)
+are taken at their word, as menus and advertisements vary from page to page too.
+``article`` and ``main`` only speak for what is inside: a place there is cut once
+enough pages show that it repeats.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections.abc import Iterator
@@ -38,6 +40,8 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
     "strike strong sub sup time tt u var wbr".split()
 )
+#: Pages with fully important contents that a place declared as content starts with.
+DECLARED_PAGES = 4
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that an opening block of text closes if they are still open.
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6".split())
@@ -109,32 +113,43 @@ def declared_role(place: str) -> int:
 
 
 def _features(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For each page and undeclared place: its texts, and how many blocks it holds (its layout)."""
+    """For each page and place outside declared furniture: hashes of its texts, and how many blocks it holds (its layout)."""
     for part in parts:
         rows = []
         for host, page in zip(part["host"], part["html"]):
-            places: dict[str, list[str]] = {}
+            places: dict[str, list[int]] = {}
+            whole = hashlib.blake2b(digest_size=8)
             for place, text in read_blocks(page):
-                if declared_role(place) == 0:
-                    places.setdefault(place, []).append(text)
+                if declared_role(place) >= 0:
+                    digest = hashlib.blake2b(f"{place}\n{text}".encode(errors="replace"), digest_size=8).digest()
+                    whole.update(digest)
+                    places.setdefault(place, []).append(int.from_bytes(digest, "big", signed=True))
+            page_hash = int.from_bytes(whole.digest(), "big", signed=True)
             for place, texts in places.items():
-                rows.append((host, place, "layout", str(len(texts))))
-                rows.extend((host, place, "text", text) for text in set(texts))
-        yield pd.DataFrame(rows, columns=["host", "place", "kind", "value"])
+                rows.append((host, page_hash, place, declared_role(place) == 1, len(texts), list(set(texts))))
+        yield pd.DataFrame(rows, columns=["host", "page", "place", "declared", "blocks", "texts"])
 
 
 def place_importance(pages: DataFrame, layout_weight: float = 0.1) -> DataFrame:
-    """``host``, ``place`` and ``importance`` (0 to 1) of every undeclared place of the merged trees.
+    """``host``, ``place`` and ``importance`` (0 to 1) of every place of the merged trees outside declared furniture.
 
-    With m pages showing a place, a text on k of them has entropy log k / log m;
+    With m different pages showing a place, a text on k of them has entropy log k / log m;
     the place's content is as important as its texts' mean entropy is far from
     1. Its layout is as important as the entropy of its block counts, to base m.
-    A place on a single page is fully important.
+    A place on a single page is fully important, and one declared as content
+    counts as if DECLARED_PAGES more pages had shown it to be.
     """
-    features = pages.select("host", "html").mapInPandas(_features, "host string, place string, kind string, value string")
-    counted = features.groupBy("host", "place", "kind", F.xxhash64("value").alias("value")).agg(F.count("*").alias("k"))
+    schema = "host string, page long, place string, declared boolean, blocks long, texts array<long>"
+    different = pages.select("host", "html").mapInPandas(_features, schema)
+    feature = lambda kind, value: F.struct(F.lit(kind).alias("kind"), value.alias("value"))
+    features = F.concat(F.array(feature("layout", F.col("blocks"))), F.transform("texts", lambda text: feature("text", text)))
+    counted = (
+        different.select("host", "place", "declared", F.inline(features))
+        .groupBy("host", "place", "declared", "kind", "value")
+        .agg(F.count("*").alias("k"))
+    )
     layout, text = F.col("kind") == "layout", F.col("kind") == "text"
-    summed = counted.groupBy("host", "place").agg(
+    summed = counted.groupBy("host", "place", "declared").agg(
         F.sum(F.when(layout, F.col("k"))).alias("m"),
         F.sum(F.when(layout, F.col("k") * F.ln("k"))).alias("k_ln_k"),
         F.avg(F.when(text, F.ln("k"))).alias("ln_k"),
@@ -142,18 +157,23 @@ def place_importance(pages: DataFrame, layout_weight: float = 0.1) -> DataFrame:
     ln_m = F.ln("m")
     content = 1 - F.col("ln_k") / ln_m
     variety = (ln_m - F.col("k_ln_k") / F.col("m")) / ln_m
-    importance = F.when(F.col("m") == 1, 1.0).otherwise((1 - layout_weight) * content + layout_weight * variety)
+    measured = F.when(F.col("m") == 1, 1.0).otherwise((1 - layout_weight) * content + layout_weight * variety)
+    m = F.col("m")
+    importance = F.when(F.col("declared"), (m * measured + DECLARED_PAGES) / (m + DECLARED_PAGES)).otherwise(measured)
     return summed.select("host", "place", importance.alias("importance"))
 
 
 def page_text(page: str | None, cut: frozenset[str]) -> str:
     """The blocks of a page outside furniture and outside the places in ``cut``, one per line.
 
-    If the page declares an article, only what is inside it counts.
+    If the page declares an article, only what is inside it counts. An article of which
+    nothing would be left stays whole.
     """
     blocks = [(declared_role(place), place, text) for place, text in read_blocks(page)]
     declared = any(role == 1 for role, _, _ in blocks)
-    return "\n".join(text for role, place, text in blocks if role == 1 or role == 0 and not declared and place not in cut)
+    wanted = [(place, text) for role, place, text in blocks if role == int(declared)]
+    kept = [text for place, text in wanted if place not in cut]
+    return "\n".join(kept if kept or not declared else [text for _, text in wanted])
 
 
 def _extract(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

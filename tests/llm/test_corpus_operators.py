@@ -290,6 +290,13 @@ def test_page_text_leaves_out_what_the_site_repeats(spark):
     assert (text[20], text[21], text[22], text[23]) == ("Head\ntext", "", "plain < text", "cut")
 
 
+def test_page_text_leaves_out_what_repeats_inside_articles(spark):
+    page = "<article><p>Story {0}</p><div class='box'>Read our best stories</div></article>"
+    rows = [(i, "http://site.example/", page.format(i)) for i in range(20)]
+    found = main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Story {i}" for i in range(20)}
+
+
 def luhn_valid(digits: str) -> bool:
     return sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(map(int, reversed(digits)))) % 10 == 0
 
