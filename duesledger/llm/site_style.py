@@ -9,7 +9,7 @@ entropy, as below, and branches of low importance are cut from each page.
 Elements and class names that declare furniture (``nav``, ``footer``, ``ad`` ...)
 are taken at their word, as menus and advertisements vary from page to page too.
 ``article`` and ``main`` only speak for what is inside: a place there is cut once
-enough pages show that it repeats.
+enough pages show that it repeats. Copies of a page count as one page.
 """
 
 from __future__ import annotations
@@ -140,7 +140,7 @@ def place_importance(pages: DataFrame, layout_weight: float = 0.1) -> DataFrame:
     counts as if DECLARED_PAGES more pages had shown it to be.
     """
     schema = "host string, page long, place string, declared boolean, blocks long, texts array<long>"
-    different = pages.select("host", "html").mapInPandas(_features, schema)
+    different = pages.select("host", "html").mapInPandas(_features, schema).dropDuplicates(["host", "page", "place"])
     feature = lambda kind, value: F.struct(F.lit(kind).alias("kind"), value.alias("value"))
     features = F.concat(F.array(feature("layout", F.col("blocks"))), F.transform("texts", lambda text: feature("text", text)))
     counted = (

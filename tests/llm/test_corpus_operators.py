@@ -297,6 +297,12 @@ def test_page_text_leaves_out_what_repeats_inside_articles(spark):
     assert {r.page_id: r.text for r in found} == {i: f"Story {i}" for i in range(20)}
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    rows = [(i, "http://site.example/", "<div><p>One story</p></div>") for i in range(5)]
+    found = main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert [r.text for r in found] == ["One story"] * 5
+
+
 def luhn_valid(digits: str) -> bool:
     return sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(map(int, reversed(digits)))) % 10 == 0
 
