@@ -14,7 +14,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ROUNDS = 8
-CARD = r"\d(?:[ -]?\d){12,18}"
 ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}"
 DATE = r"\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}"
 #: North American numbers, then others with their country code.
@@ -23,7 +22,11 @@ PHONE = (
     r"|\+[1-9]\d{0,2}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}"
 )
 EMAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
-PERSONAL = rf"(?<![\w.%+-])(?:{EMAIL}|{DATE}|{ADDRESS}|{PHONE}|{CARD})(?!\w|[.-]\d)"
+#: Digits that don't go on as a word or a decimal number.
+DIGITS = r"\d++(?!(?:-\d++)*+(?:\w|\.\d))"
+#: A run of 13 or more digits in groups: it may hold several card numbers, and other numbers around them.
+CARDS = rf"(?=\d(?:[ -]?\d){{12}}){DIGITS}(?:[ -](?!(?:{EMAIL}|{DATE}|{PHONE})(?!\w|[.-]\d)){DIGITS})*+"
+PERSONAL = rf"(?<![\w.%+-])(?:{EMAIL}|{DATE}|{ADDRESS}|{PHONE}|{CARDS})(?!\w|[.-]\d)"
 #: Dates from 1900-01-01 to 2099-12-31 are permuted among themselves: 73,049 days, 17 times 4,297.
 FIRST_DAY, DAY_GROUPS, GROUP_DAYS = "1900-01-01", 17, 4297
 
@@ -80,11 +83,44 @@ def _permute_digits(digits: Column, key: str) -> Column:
     return F.lpad(permute(digits, power(n - low), power(low), key).cast("string"), n, F.lit("0"))
 
 
+def _is_card(digits: Column) -> Column:
+    return F.when(F.length(digits).between(13, 19), luhn_sum(digits) % 10 == 0).otherwise(False)
+
+
+def _card_parts(found: Column) -> Column:
+    """A run of digit groups cut into card numbers (the longest from each group on) and the single groups between them."""
+    groups = F.regexp_extract_all(found, F.lit(r"[ -]?\d+"), F.lit(0))
+    joined = lambda start, end: F.array_join(F.slice(groups, start, end - start + 1), "")
+
+    def add(state: Column, i: Column) -> Column:
+        ends = F.sequence(i, F.least(F.size(groups), i + 18))
+        last = F.array_max(F.filter(ends, lambda end: _is_card(F.regexp_replace(joined(i, end), "[ -]", ""))))
+        longer = F.transform(
+            F.array(F.coalesce(last, i)),
+            lambda end: F.struct(F.concat(state["parts"], F.array(joined(i, end))).alias("parts"), (end + 1).alias("next")),
+        )
+        return F.when(i < state["next"], state).otherwise(longer[0])
+
+    start = F.struct(F.array().cast("array<string>").alias("parts"), F.lit(1).alias("next"))
+    parts = F.aggregate(F.sequence(F.lit(1), F.size(groups)), start, add, lambda state: state["parts"])
+    return F.when(_is_card(F.regexp_replace(found, "[ -]", "")), F.array(found)).otherwise(parts)
+
+
+def _cards(found: Column, key: str) -> Column:
+    return F.array_join(F.transform(_card_parts(found), lambda part: _card(part, key)), "")
+
+
+def count_replaced(found: Column, new: Column) -> Column:
+    """How many values were replaced in ``found``: a run of digits can hold several card numbers."""
+    cards = F.filter(_card_parts(found), lambda part: _is_card(F.regexp_replace(part, "[ -]", "")))
+    return F.when(found == new, 0).when(found.rlike(r"^\d[\d -]{25,}$"), F.size(cards)).otherwise(1)
+
+
 def _card(found: Column, key: str) -> Column:
     digits = F.regexp_replace(found, "[ -]", "")
     body = _permute_digits(F.substring(digits, F.lit(1), F.length(digits) - 1), key)
     new = F.concat(body, ((10 - luhn_sum(F.concat(body, F.lit("0"))) % 10) % 10).cast("string"))
-    return F.when(luhn_sum(digits) % 10 == 0, _in_format(found, new)).otherwise(found)
+    return F.when(_is_card(digits), _in_format(found, new)).otherwise(found)
 
 
 def _phone(found: Column, key: str) -> Column:
@@ -139,7 +175,7 @@ def pseudonym(found: Column, key: str) -> Column:
         .when(found.rlike(r"^\d\d/\d\d/\d{4}$"), _date(found, "dd/MM/yyyy", key))
         .when(found.rlike(rf"^{ADDRESS}$"), _address(found, key))
         .when(found.rlike(rf"^(?:{PHONE})$"), _phone(found, key))
-        .otherwise(_card(found, key))
+        .otherwise(_cards(found, key))
     )
 
 

@@ -11,7 +11,7 @@ from duesledger.llm.decontamination import contamination
 from duesledger.llm.fingerprints import as_text, following_documents, resemblance, sketch
 from duesledger.llm.license_scan import scan_licenses
 from duesledger.llm.mixing import mix_sources
-from duesledger.llm.pseudonyms import personal_values, pseudonym, replace_values
+from duesledger.llm.pseudonyms import count_replaced, personal_values, pseudonym, replace_values
 from duesledger.llm.sharding import shard_rows
 from duesledger.llm.similarity_join import similar_groups
 from duesledger.llm.site_style import main_texts
@@ -148,7 +148,7 @@ def pseudonymise_documents(spark: SparkSession, folder: str, key: str = "change
     """Every document with its personal numbers, dates and addresses replaced by pseudonyms; ``n_replaced`` counts them."""
     found = _table(spark, folder, "documents").select("doc_id", "text", personal_values(F.col("text")).alias("found"))
     new = F.transform("found", lambda value: pseudonym(value, key))
-    replaced = F.size(F.filter(F.arrays_zip("found", "new"), lambda pair: pair["found"] != pair["new"]))
+    replaced = F.aggregate(F.zip_with("found", "new", count_replaced), F.lit(0), lambda total, n: total + n)
     return found.withColumn("new", new).select(
         "doc_id",
         replace_values(F.col("text"), F.col("found"), F.col("new")).alias("text"),

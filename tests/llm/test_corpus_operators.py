@@ -328,6 +328,22 @@ def test_pseudonyms_keep_format_and_link_equal_values(spark):
     assert out[3:] == texts[3:]
 
 
+def test_card_numbers_are_found_next_to_other_numbers(spark):
+    # Made-up card numbers, between expiry dates, security codes and order numbers.
+    card, other = "4111 1111 1111 1111", "5500 0000 0000 0004"
+    texts = [f"{card} 12/27", f"{card} 123", f"12 {card.replace(' ', '')}", f"1234 {card}", f"{card} {other}", f"{card} 2020-02-29"]
+    found = documents(spark, texts).select("doc_id", pseudonyms.personal_values(F.col("text")).alias("found"), "text")
+    new = found.withColumn("new", F.transform("found", lambda v: pseudonyms.pseudonym(v, "key")))
+    whole = pseudonyms.replace_values(F.col("text"), F.col("found"), F.col("new"))
+    counts = F.zip_with("found", "new", pseudonyms.count_replaced)
+    rows = new.orderBy("doc_id").select(whole.alias("text"), counts.alias("n")).collect()
+    hidden = rows[0].text[:19]
+    assert hidden != card and luhn_valid(hidden.replace(" ", ""))
+    assert [r.text for r in rows[:4]] == [t.replace(card, hidden).replace(card.replace(" ", ""), hidden.replace(" ", "")) for t in texts[:4]]
+    assert rows[4].text.startswith(f"{hidden} ") and other not in rows[4].text and rows[5].text[:19] == hidden
+    assert [sum(r.n) for r in rows] == [1, 1, 1, 1, 2, 2] and "2020-02-29" not in rows[5].text
+
+
 def test_telephone_numbers_stay_telephone_numbers(spark):
     # Made-up numbers; the last ones are no telephone numbers.
     texts = ["+1 (414) 555-0198 4111111111111111", "414-555-0198.", "+49 30 1234567", "+31 20 555 0199", "114-555-0198", "1000 2000 3000"]
