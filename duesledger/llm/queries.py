@@ -12,6 +12,7 @@ from duesledger.llm.fingerprints import as_text, following_documents, resemblanc
 from duesledger.llm.license_scan import scan_licenses
 from duesledger.llm.mixing import mix_sources
 from duesledger.llm.pseudonyms import count_replaced, personal_values, pseudonym, replace_values
+from duesledger.llm.repeated_lines import drop_repeated_lines
 from duesledger.llm.sharding import shard_rows
 from duesledger.llm.similarity_join import similar_groups
 from duesledger.llm.site_style import main_texts
@@ -159,3 +160,9 @@ def pseudonymise_documents(spark: SparkSession, folder: str, key: str = "change
 def scan_document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The license notices in every document."""
     return scan_licenses(_table(spark, folder, "documents"))
+
+
+def drop_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that an earlier document already has."""
+    kept = drop_repeated_lines(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
