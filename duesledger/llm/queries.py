@@ -16,6 +16,7 @@ from duesledger.llm.repeated_lines import drop_repeated_lines
 from duesledger.llm.sharding import shard_rows
 from duesledger.llm.similarity_join import similar_groups
 from duesledger.llm.site_style import main_texts
+from duesledger.llm.source_divergence import source_divergence
 from duesledger.llm.token_counts import count_tokens, read_pieces
 from duesledger.llm.toxicity import toxicity_score, train_toxicity
 from duesledger.llm.words import count_words, split_words
@@ -166,3 +167,8 @@ def drop_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that an earlier document already has."""
     kept = drop_repeated_lines(_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def audit_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that set each source apart."""
+    return source_divergence(_table(spark, folder, "documents"))
