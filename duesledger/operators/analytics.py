@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from duesledger.config import DEFAULT_RULES, SettlementRules
+from duesledger.schemas import AMOUNT
 
 
 def year_rows(spark: SparkSession, years: list[int]) -> DataFrame:
@@ -268,3 +269,64 @@ def membership_spells(paid_lines: DataFrame, longest_gap: int = 365) -> DataFram
             F.count("*").alias("terms"),
         )
     )
+
+
+def _full_years(start: Column, end: Column) -> Column:
+    """How many anniversaries of ``start`` fall on or before ``end``; 29 February has them on the 28th."""
+    years = F.year(end) - F.year(start)
+    return F.greatest(F.lit(0), years - F.when(F.add_months(start, years * 12) > end, 1).otherwise(0))
+
+
+def membership_survival(spells: DataFrame, recruited: DataFrame, until: date) -> DataFrame:
+    """Per recruiting organisation, the estimated share of its members still there after 1, 2, ... years.
+
+    ``spells`` are those of :func:`membership_spells`, of which the first counts, and
+    ``recruited`` has ``member_id`` and ``recruiter_id``. A member whose n-th
+    anniversary comes after ``until`` says nothing about year n but counts in the
+    years before it, so present members are used as far as they go (a product-limit estimate).
+    """
+    first = spells.filter("spell = 1").join(recruited, "member_id")
+    lives = first.groupBy(
+        "recruiter_id",
+        _full_years(F.col("started_on"), F.col("ended_on")).alias("stayed_years"),
+        _full_years(F.col("started_on"), F.lit(until)).alias("seen_years"),
+    ).agg(F.count("*").alias("n"))
+    last = F.least(F.col("seen_years"), F.col("stayed_years") + 1)
+    by_year = (
+        lives.filter(last >= 1)
+        .select("recruiter_id", "stayed_years", "n", F.explode(F.sequence(F.lit(1), last)).alias("years"))
+        .groupBy("recruiter_id", "years")
+        .agg(F.sum("n").alias("at_risk"), F.sum(F.when(F.col("stayed_years") >= F.col("years"), F.col("n")).otherwise(0)).alias("stayed"))
+    )
+    so_far = Window.partitionBy("recruiter_id").orderBy("years").rowsBetween(Window.unboundedPreceding, 0)
+    return by_year.withColumn("share", F.product(F.col("stayed") / F.col("at_risk")).over(so_far))
+
+
+def unusual_payees(statements: DataFrame, year: int, earlier: list[int], times: int = 4) -> DataFrame:
+    """Payees whose total of ``year`` departs from their own history, and which part of it does.
+
+    ``usual`` is the median of the totals of the ``earlier`` years (an odd number)
+    and ``spread`` their median distance from it. A payee is listed if its total lies more than ``times``
+    the spread away. ``reason`` is the part, ``fees`` or ``premiums``, that lies further from its own median.
+    """
+    if len(earlier) % 2 == 0:
+        raise ValueError("the median needs an odd number of earlier years")
+    middle = lambda values: F.array_sort(values)[len(earlier) // 2]
+    now = F.col("year") == year
+    parts = {"total": F.col("total"), "fees": F.coalesce("fees", F.lit(0).cast(AMOUNT)), "premiums": F.col("premiums")}
+    history = (
+        statements.filter((F.col("level") < 3) & F.col("year").isin(year, *earlier))
+        .groupBy("level", "org_id")
+        .agg(
+            F.max_by("org", "year").alias("org"),
+            *[F.max(F.when(now, value)).alias(name) for name, value in parts.items()],
+            *[F.collect_list(F.when(~now, value)).alias(f"past_{name}") for name, value in parts.items()],
+        )
+    )
+    usual = {name: middle(F.col(f"past_{name}")) for name in parts}
+    rows = history.withColumn("usual", usual["total"]).withColumn("spread", middle(F.transform("past_total", lambda t: F.abs(t - F.col("usual")))))
+    off = {name: F.abs(F.col(name) - usual[name]) for name in parts}
+    return rows.filter(off["total"] > times * F.col("spread")).select(
+        "level", "org_id", "org", "total", F.col("usual").cast(AMOUNT).alias("usual"), F.col("spread").cast(AMOUNT).alias("spread"),
+        F.when(off["fees"] >= off["premiums"], "fees").otherwise("premiums").alias("reason"),
+    )

@@ -34,6 +34,8 @@ def partner_lookup(partners: DataFrame) -> DataFrame:
         .filter(F.col("id").isNotNull())
         .distinct()
     )
+    # Stored first: Spark then knows that they are few and doesn't shuffle the partner table to find their rows.
+    referred = store_once(referred)
     rows = partners.select(
         "id", "name", "org_type", "parent_id", "member_rate", "recruit_rate"
     ).join(referred, "id", "left_semi")

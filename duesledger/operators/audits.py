@@ -196,70 +196,6 @@ def audit_unreconciled_payments(paid_lines: DataFrame, payments: DataFrame, year
     return unpaid.unionByName(unmatched)
 
 
-def audit_headcount(statement: DataFrame) -> DataFrame:
-    """Members counted on the branch rows of each statement."""
-    return (
-        statement.filter(F.col("level") == 1)
-        .groupBy("year", "period")
-        .agg(F.sum("members").alias("branch_members"))
-    )
-
-
-def audit_hierarchy_depth(partners: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Follow every partner's parent links to the top.
-
-    One row per partner row with a parent: ``depth`` links to existing rows
-    followed, ``top_id`` the last existing row reached, and the outcome:
-    ``root`` (NULL parent), ``dangling`` (parent id names no row) or
-    ``cycle`` (the parent was already visited). ``lookup`` holds every row
-    that is some row's parent (:func:`partner_lookup`).
-
-    Chains are walked one level per step, all chains at once; each step is a
-    join of the unfinished chains with the (broadcast) parent lookup, and is
-    checkpointed so that lineage stays short. The walk ends when every chain
-    is finished, after at most one step more than the longest chain.
-    """
-    from duesledger.plans.storage import ensure_checkpoint_dir
-
-    spark = partners.sparkSession
-    ensure_checkpoint_dir(spark)
-    parents = lookup.select(F.col("id").alias("next_id"), F.col("parent_id").alias("next_parent"))
-    walking = partners.filter(F.col("parent_id").isNotNull()).select(
-        F.col("id").alias("org_id"),
-        F.col("id").alias("current_id"),
-        F.col("parent_id").alias("current_parent"),
-        F.lit(0).alias("depth"),
-        F.array(F.col("id")).alias("visited"),
-    )
-    finished: list[DataFrame] = []
-    while True:
-        joined = walking.join(parents, F.col("current_parent") == F.col("next_id"), "left")
-        outcome = (
-            F.when(F.col("current_parent").isNull(), F.lit("root"))
-            .when(F.col("next_id").isNull(), F.lit("dangling"))
-            .when(F.array_contains("visited", F.col("current_parent")), F.lit("cycle"))
-        )
-        joined = joined.withColumn("outcome", outcome).checkpoint(eager=True)
-        finished.append(
-            joined.filter(F.col("outcome").isNotNull()).select(
-                "org_id", F.col("depth").cast("int").alias("depth"), F.col("current_id").alias("top_id"), "outcome"
-            )
-        )
-        walking = joined.filter(F.col("outcome").isNull()).select(
-            "org_id",
-            F.col("next_id").alias("current_id"),
-            F.col("next_parent").alias("current_parent"),
-            (F.col("depth") + 1).alias("depth"),
-            F.array_append("visited", F.col("next_id")).alias("visited"),
-        )
-        if walking.isEmpty():
-            break
-    result = finished[0]
-    for part in finished[1:]:
-        result = result.unionByName(part)
-    return result
-
-
 def audit_status_mismatch(ledger: DataFrame, partners: DataFrame, year: int) -> DataFrame:
     """Settled members whose master data contradicts the settlement of ``year``.
 

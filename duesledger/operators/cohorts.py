@@ -6,9 +6,9 @@ ends after 1 January of the run's year, and the member joined before 1 July
 of the year before. Only eligible partners count.
 
 All runs are classified in one pass over the paid lines: per member, the
-first paid date and the set of run years that some paid term covers for
-renewal. That set is bounded by the number of years in the runs, however many
-lines a member has, so hot members cannot blow up a task.
+first paid date and the run years that some paid term covers for renewal. The
+years are bits of one number, so a single hash aggregate combines them before
+the shuffle, however many lines a member has.
 """
 
 from __future__ import annotations
@@ -60,37 +60,37 @@ def renewal_years(date_from: Column, date_to: Column, first_year: int, last_year
     return F.when(known & (lo <= hi), F.sequence(lo, hi))
 
 
-def covering_lines(paid_lines: DataFrame, calendar: DataFrame, runs: SettlementRuns) -> DataFrame:
-    """Paid lines with each run year they count for towards renewal (``year`` column).
+def renewal_year_bits(date_from: Column, date_to: Column, first_year: int, last_year: int) -> Column:
+    """The years of :func:`renewal_years` as bits of a ``bigint``; bit 0 is ``first_year``."""
+    if last_year - first_year >= 63:
+        raise ValueError("the runs span more than 63 years")
+    years = renewal_years(date_from, date_to, first_year, last_year)
+    ones = F.bitwise_not(F.call_function("shiftleft", F.lit(-1).cast("bigint"), F.size(years)))
+    return F.when(years.isNotNull(), F.call_function("shiftleft", ones, years[0] - first_year)).otherwise(0)
 
-    A line counts for year Y when it starts by Y-08-31 and ends after
-    Y-01-01. The range condition against the calendar becomes an equi-join
-    on the expanded years, which are bounded by the run years.
-    """
-    years = renewal_years(F.col("date_from"), F.col("date_to"), runs.first_year, runs.last_year)
-    expanded = paid_lines.withColumn("year", F.explode(years))
-    return expanded.join(F.broadcast(calendar.select("year").distinct()), "year", "left_semi")
-
-
-def tenure_filter(members: DataFrame) -> DataFrame:
-    """Rows whose member joined before the run's tenure bound (1 July of the year before).
 
-    ``members`` carries ``member_since`` and the calendar's ``tenure_before``;
-    a NULL start date fails.
-    """
-    return members.filter(F.coalesce(F.col("member_since") < F.col("tenure_before"), F.lit(False)))
+def years_of_bits(bits: Column, first_year: int, last_year: int) -> Column:
+    """The years whose bit is set, in order."""
+    every = F.array(*[F.lit(year) for year in range(first_year, last_year + 1)])
+    return F.filter(every, lambda year: F.getbit(bits, year - first_year) == 1)
 
 
 def member_paid_profile(paid_lines: DataFrame, runs: SettlementRuns) -> DataFrame:
     """Per member: ``first_paid`` over all history and ``renewal_years`` within the runs."""
-    years = renewal_years(F.col("date_from"), F.col("date_to"), runs.first_year, runs.last_year)
+    span = (runs.first_year, runs.last_year)
     return (
-        paid_lines.select("partner_id", "date_from", F.explode_outer(years).alias("covered_year"))
+        paid_lines.select("partner_id", "date_from", renewal_year_bits(F.col("date_from"), F.col("date_to"), *span).alias("years"))
         .groupBy("partner_id")
-        .agg(
-            F.min("date_from").alias("first_paid"),
-            F.collect_set("covered_year").alias("renewal_years"),
-        )
+        .agg(F.min("date_from").alias("first_paid"), F.bit_or("years").alias("years"))
+        .select("partner_id", "first_paid", years_of_bits(F.col("years"), *span).alias("renewal_years"))
+    )
+
+
+def run_cohort(is_candidate: Column, rules: SettlementRules = DEFAULT_RULES) -> Column:
+    """``new``, ``renewal`` or NULL, from ``first_paid``, ``member_since`` and the run's dates; new beats renewal."""
+    tenure_ok = F.coalesce(F.col("member_since") < F.col("tenure_before"), F.lit(False))
+    return F.when(F.col("first_paid").between(F.col("new_from"), F.col("new_to")), F.lit(rules.new_label)).when(
+        is_candidate & tenure_ok, F.lit(rules.renewal_label)
     )
 
 
@@ -135,9 +135,6 @@ def classify_profiles(
     is_new = F.col("first_paid").between(F.col("new_from"), F.col("new_to"))
     is_candidate = F.array_contains("renewal_years", F.col("year"))
     tenure_ok = F.coalesce(F.col("member_since") < F.col("tenure_before"), F.lit(False))
-    cohort = F.when(is_new, F.lit(rules.new_label)).when(
-        is_candidate & tenure_ok, F.lit(rules.renewal_label)
-    )
     return rows.select(
         "year",
         "period",
@@ -146,7 +143,7 @@ def classify_profiles(
         is_new.alias("is_new"),
         is_candidate.alias("is_candidate"),
         tenure_ok.alias("tenure_ok"),
-        cohort.alias("cohort"),
+        run_cohort(is_candidate, rules).alias("cohort"),
         *MEMBER_COLUMNS,
     ).filter(F.col("is_new") | F.col("is_candidate"))
 

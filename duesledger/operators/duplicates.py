@@ -55,3 +55,36 @@ def duplicate_members(members: DataFrame, first_paid: DataFrame, cohorts: DataFr
     return rows.join(early, "person_id").select(
         "member_id", "person_id", "first_paid", "cohort", wrongly_new.alias("wrongly_new")
     )
+
+
+def similar_members(members: DataFrame) -> DataFrame:
+    """Pairs of members at one postcode whose names differ by one character, probably a typing error.
+
+    Names and postcodes are compared as in :func:`duplicate_members`. Two names
+    differ by one character only if they become equal by removing at most one
+    character from each. So every name is listed with all its shortened forms, and only names
+    that share a form are compared. Members with the same name are compared
+    once, so a crowded postcode or a common name costs no comparisons of its own.
+    """
+    named = members.select(F.col("id"), "name", _plain_names("name").alias("plain"), plain_postcode(F.col("postcode")).alias("place")).dropna(
+        subset=["plain", "place"]
+    )
+    without = lambda i: F.concat(F.substring("plain", F.lit(1), i), F.substring("plain", i + 2, F.char_length("plain")))
+    forms = F.array_union(F.array("plain"), F.transform(F.sequence(F.lit(0), F.char_length("plain") - 1), without))
+    listed = named.select("place", "plain").distinct().select("place", "plain", F.explode(forms).alias("form"))
+    other = listed.select("place", "form", F.col("plain").alias("other_plain"))
+    alike = (
+        listed.join(other, ["place", "form"])
+        .filter((F.col("plain") < F.col("other_plain")) & (F.levenshtein("plain", "other_plain") == 1))
+        .select("place", "plain", "other_plain")
+        .distinct()
+    )
+    second = named.select("place", F.col("plain").alias("other_plain"), F.col("id").alias("second_id"), F.col("name").alias("second_name"))
+    pairs = alike.join(named, ["place", "plain"]).join(second, ["place", "other_plain"])
+    first = F.col("id") < F.col("second_id")
+    return pairs.select(
+        F.least("id", "second_id").alias("member_id"),
+        F.greatest("id", "second_id").alias("other_id"),
+        F.when(first, F.col("name")).otherwise(F.col("second_name")).alias("name"),
+        F.when(first, F.col("second_name")).otherwise(F.col("name")).alias("other_name"),
+    )

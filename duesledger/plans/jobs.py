@@ -281,6 +281,22 @@ def export_statements(
     return ordered_statement(kept(exported))
 
 
+def write_specification(rows: DataFrame, path: str, rows_per_file: int = 500_000) -> DataFrame:
+    """Write a statement's specification as CSV with a folder for each payee; return the rows as read back.
+
+    Each call writes a new version under ``path``. A payee's rows are brought
+    together, so a small payee has one file; Spark splits the rows of a large one over several tasks.
+    """
+    from duesledger.plans.storage import new_version
+    from duesledger.schemas import SPECIFICATION
+    from duesledger.sources.export import CSV_OPTIONS, READ_OPTIONS
+
+    folder = new_version(path)
+    together = rows.hint("rebalance", "level", "org_id").sortWithinPartitions("level", "org_id", "kind", "member_id")
+    together.write.partitionBy("level", "org_id").options(**CSV_OPTIONS, maxRecordsPerFile=rows_per_file).csv(folder)
+    return read_partitions(rows.sparkSession, folder, SPECIFICATION, fmt="csv", **READ_OPTIONS)
+
+
 def ledger_differences(stored: DataFrame, current: DataFrame) -> DataFrame:
     """Per member: ``insert``, ``delete`` or ``update`` between two ledgers of one run.
 

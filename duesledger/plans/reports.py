@@ -21,17 +21,22 @@ from duesledger.operators import analytics as an
 from duesledger.operators import audits as au
 from duesledger.operators import cohorts as co
 from duesledger.operators import duplicates as du
+from duesledger.operators import forecast as fc
+from duesledger.operators import hierarchy as hi
 from duesledger.operators import invariants as iv
 from duesledger.operators import lines as li
+from duesledger.operators import payments as pa
 from duesledger.operators import quality as qu
+from duesledger.operators import specification as sp
 from duesledger.operators import statement as st
 from duesledger.operators import variants as va
+from duesledger.operators import versions as ve
 from duesledger.operators.attribution import attribute_branch, attribute_recruiter, attribute_umbrella, sized_lookup
 from duesledger.operators.calendar import SettlementRuns, calendar_override, period_calendar
 from duesledger.operators.ledger import ledger_from_settled
 from duesledger.operators.ledger import member_ledger as build_ledger
-from duesledger.plans import jobs
-from duesledger.plans.storage import export_state, result_folder
+from duesledger.plans import incremental, jobs
+from duesledger.plans.storage import export_state, files_under, latest_version, new_version, result_folder, store_once, stream_folder
 from duesledger.schemas import STATEMENT
 from duesledger.streaming import jobs as sj
 from duesledger.sources.tables import SettlementTables
@@ -443,8 +448,7 @@ def apr_drift_members(spark: SparkSession, src: str) -> DataFrame:
 
 def audit_hierarchy_depth(spark: SparkSession, src: str) -> DataFrame:
     """Every partner's parent chain: depth, top row and how the chain ends."""
-    t = _tables(spark, src)
-    return au.audit_hierarchy_depth(t.partners, sized_lookup(t.partners))
+    return hi.hierarchy_depth(_tables(spark, src).partners)
 
 
 # Data quality and staging --------------------------------------------------
@@ -566,6 +570,89 @@ def payout_history(spark: SparkSession, src: str) -> DataFrame:
     return jobs.backfill_payouts(_tables(spark, src), HISTORY_YEARS, _history_folder(spark, src, "payout_history"))
 
 
+# Behind and ahead of the statement -----------------------------------------
+
+
+def statement_specification(spark: SparkSession, src: str, output: str | None = None) -> DataFrame:
+    """The 2024 year-end statement member by member, written as CSV with a folder per payee, for sending."""
+    t = _tables(spark, src)
+    folder = output or result_folder(spark, src, "statement_specification")
+    ledger = jobs.store_ledger(t, YEAR_END, f"{folder}/ledger")
+    return jobs.write_specification(sp.statement_specification(ledger, t.partners), f"{folder}/payees")
+
+
+def renewal_forecast(spark: SparkSession, src: str, year: int = YEAR, output: str | None = None) -> DataFrame:
+    """How likely each 2024 year-end member is settled again in 2025, as far as known on 1 January 2025.
+
+    The chances are learned from the year before, as it was known then. The number of
+    members expected to return is written per branch, for next year's budget.
+    """
+    t = _tables(spark, src)
+
+    def year_end(y: int) -> tuple[DataFrame, DataFrame]:
+        """The ledger of a year and its members' traits, both as known at the end of that year."""
+        lines = fc.known_lines(t.lines, datetime(y + 1, 1, 1))
+        settled = _settled(t.replace(membership_lines=lines), SettlementRuns.of(y, "DEC"))
+        ledger = store_once(attribute_branch(settled, lookup).select("member_id", "branch_id", "cohort"))
+        return ledger, fc.member_traits(ledger, t.members, lines, t.products, y)
+
+    lookup = sized_lookup(t.partners)
+    (_, past), (ledger, current) = year_end(year - 1), year_end(year)
+    chances = store_once(fc.renewal_chances(past, ledger, current))
+    expected = chances.groupBy("branch_id").agg(F.count("*").alias("members"), F.sum("chance").alias("expected_to_return"))
+    expected.write.parquet(new_version(f"{output or result_folder(spark, src, 'renewal_forecast')}/branches"))
+    return chances
+
+
+def payment_allocation(spark: SparkSession, src: str) -> DataFrame:
+    """The money each paid line received, and the day on which its price was complete."""
+    t = _tables(spark, src)
+    return pa.payment_allocation(t.lines, t.payments)
+
+
+def hierarchy_totals(spark: SparkSession, src: str) -> DataFrame:
+    """The 2024 year-end amounts rolled up the whole organisation tree."""
+    t = _tables(spark, src)
+    return hi.hierarchy_totals(st.settlement_statement(build_ledger(t, YEAR_END), t.partners, YEAR_END, ordered=False), t.partners)
+
+
+def cohort_versions(spark: SparkSession, src: str) -> DataFrame:
+    """Every version of each member's 2024 cohort, with the time at which it held."""
+    t = _tables(spark, src)
+    return ve.cohort_versions(t.partners, t.lines, t.products, BOTH_PERIODS)
+
+
+def incremental_settlement(spark: SparkSession, src: str, history: str | None = None) -> DataFrame:
+    """What each run on 15 January of 2017 to 2027 had to pay or reclaim for the year ends since 2016.
+
+    ``history`` keeps the runs. With that of an earlier export, only new runs are
+    done, from the lines entered since; by default each export has a history of its own.
+    """
+    runs_on = [date(year + 1, 1, 15) for year in [*HISTORY_YEARS, HISTORY_YEARS[-1] + 1]]
+    history = history or _history_folder(spark, src, "incremental_settlement")
+    return incremental.incremental_settlement(_tables(spark, src), runs_on, HISTORY_YEARS, history)
+
+
+def similar_members(spark: SparkSession, src: str) -> DataFrame:
+    """Pairs of members at one postcode whose names differ by one character."""
+    return du.similar_members(_tables(spark, src).members)
+
+
+def membership_survival(spark: SparkSession, src: str) -> DataFrame:
+    """Per recruiting organisation, the estimated share of its members still there after 1, 2, ... years."""
+    t = _tables(spark, src)
+    recruited = attribute_recruiter(t.members, sized_lookup(t.partners)).select(F.col("id").alias("member_id"), "recruiter_id")
+    return an.membership_survival(membership_spells(spark, src), recruited, date(2025, 12, 31))
+
+
+def unusual_payees(spark: SparkSession, src: str) -> DataFrame:
+    """Payees whose 2025 year-end total departs from their own totals of 2016 to 2024, and which part of it does."""
+    t = _tables(spark, src)
+    runs = SettlementRuns.of(HISTORY_YEARS, "DEC")
+    statements = st.settlement_statement(build_ledger(t, runs), t.partners, runs, ordered=False)
+    return an.unusual_payees(statements, HISTORY_YEARS[-1], HISTORY_YEARS[:-1])
+
+
 # Exports, merges and controls ----------------------------------------------
 
 
@@ -655,31 +742,35 @@ def _line_files(src: str) -> str:
     return f"{src}/membership_lines*.parquet"
 
 
+def _stream_folder(spark: SparkSession, src: str, name: str) -> str:
+    """Folder of a stream's state and results; a replaced export file begins a new one."""
+    lines = {f: stamp for f, stamp in files_under(spark, src).items() if "/membership_lines" in f}
+    return stream_folder(spark, result_folder(spark, src, name), lines)
+
+
 def stream_line_dedup(spark: SparkSession, src: str) -> DataFrame:
     """Each exported membership line once, delivered by a restartable stream."""
-    folder = result_folder(spark, src, "stream_line_dedup")
+    folder = _stream_folder(spark, src, "stream_line_dedup")
     sink = f"{folder}/lines"
     sj.deduplicate_lines(sj.line_stream(spark, _line_files(src)), sink, f"{folder}/checkpoint")
     return spark.read.schema(sj.DEDUPLICATED_LINE).parquet(sink)
 
 
-def _profiles_stream(spark: SparkSession, src: str, name: str, runs: SettlementRuns, publish=None) -> str:
-    t = _tables(spark, src)
-    folder = result_folder(spark, src, name)
+def _profiles_stream(spark: SparkSession, src: str, folder: str, runs: SettlementRuns, publish=None) -> None:
     sj.maintain_paid_profiles(
         sj.line_stream(spark, _line_files(src)),
-        t.products,
+        _tables(spark, src).products,
         runs,
         f"{folder}/changes",
         f"{folder}/checkpoint",
         publish,
     )
-    return folder
 
 
 def stream_first_paid_dates(spark: SparkSession, src: str) -> DataFrame:
     """Each member's first paid date, kept current by a restartable stream of lines."""
-    folder = _profiles_stream(spark, src, "stream_first_paid_dates", YEAR_END)
+    folder = _stream_folder(spark, src, "stream_first_paid_dates")
+    _profiles_stream(spark, src, folder, YEAR_END)
     changes = f"{folder}/changes"
     return sj.current_profiles(spark, changes, sj.snapshot_path(changes)).select(
         "partner_id", "first_paid", "last_paid_to", "paid_lines"
@@ -689,33 +780,40 @@ def stream_first_paid_dates(spark: SparkSession, src: str) -> DataFrame:
 def stream_new_member_counts(spark: SparkSession, src: str) -> DataFrame:
     """2024 new members per attributed branch, republished after every batch of lines."""
     t = _tables(spark, src)
-    target = result_folder(spark, src, "stream_new_member_counts") + "/published"
+    folder = _stream_folder(spark, src, "stream_new_member_counts")
+    lookup = sized_lookup(t.partners)
 
     def publish(profiles: DataFrame, batch_id: int) -> None:
         new = co.classify_profiles(profiles, t.partners, YEAR_END).filter(
             F.col("cohort") == DEFAULT_RULES.new_label
         )
-        counts = attribute_branch(new, sized_lookup(t.partners)).groupBy("branch_id").agg(
-            F.count("*").alias("new_members")
-        )
-        counts.write.mode("overwrite").parquet(target)
+        counts = attribute_branch(new, lookup).groupBy("branch_id").agg(F.count("*").alias("new_members"))
+        counts.write.parquet(new_version(f"{folder}/published"))
 
-    _profiles_stream(spark, src, "stream_new_member_counts", YEAR_END, publish)
-    return jobs.kept(spark.read.parquet(target))
+    _profiles_stream(spark, src, folder, YEAR_END, publish)
+    return spark.read.parquet(latest_version(spark, f"{folder}/published"))
 
 
 def stream_statement_dec(spark: SparkSession, src: str) -> DataFrame:
     """The 2024 year-end statement, republished in full after every batch of lines."""
     t = _tables(spark, src)
-    target = result_folder(spark, src, "stream_statement_dec") + "/published"
+    folder = _stream_folder(spark, src, "stream_statement_dec")
+    lookup = sized_lookup(t.partners)
 
     def publish(profiles: DataFrame, batch_id: int) -> None:
         settled = co.classify_profiles(profiles, t.partners, YEAR_END).filter(F.col("cohort").isNotNull())
-        ledger = ledger_from_settled(settled, t.partners)
-        st.settlement_statement(ledger, t.partners, YEAR_END, ordered=False).write.mode("overwrite").parquet(target)
+        ledger = ledger_from_settled(settled, t.partners, lookup=lookup)
+        st.settlement_statement(ledger, t.partners, YEAR_END, ordered=False).write.parquet(new_version(f"{folder}/published"))
+
+    _profiles_stream(spark, src, folder, YEAR_END, publish)
+    return st.ordered_statement(spark.read.schema(STATEMENT).parquet(latest_version(spark, f"{folder}/published")))
+
 
-    _profiles_stream(spark, src, "stream_statement_dec", YEAR_END, publish)
-    return st.ordered_statement(jobs.kept(spark.read.schema(STATEMENT).parquet(target)))
+def lapse_alerts(spark: SparkSession, src: str) -> DataFrame:
+    """Members without a new paid term 60 days after the last one ended, kept current by a restartable stream."""
+    folder = _stream_folder(spark, src, "lapse_alerts")
+    sj.maintain_lapse_alerts(sj.line_stream(spark, _line_files(src)), _tables(spark, src).products, folder)
+    return spark.read.parquet(latest_version(spark, f"{folder}/alerts"))
 
 
 def audit_status_mismatch(spark: SparkSession, src: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,17 +78,53 @@ def _hadoop_path(spark: SparkSession, path: str):
     return hadoop_path, hadoop_path.getFileSystem(conf)
 
 
-def export_state(spark: SparkSession, src: str) -> str:
-    """A digest of the names, sizes and times of the files in ``src``: another one after a new export."""
-    found = []
-    pending = [_hadoop_path(spark, src)[0]]
+def files_under(spark: SparkSession, path: str) -> dict[str, str]:
+    """Size and time of every file under ``path``, by its path."""
+    root, fs = _hadoop_path(spark, path)
+    found, pending = {}, [root]
     while pending:
-        path = pending.pop()
-        for status in path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).listStatus(path):
+        for status in fs.listStatus(pending.pop()):
             if status.isDirectory():
                 pending.append(status.getPath())
-            found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
-    return hashlib.sha1(repr(sorted(found)).encode("utf-8")).hexdigest()[:10]
+            else:
+                found[status.getPath().toString()] = f"{status.getLen()}-{status.getModificationTime()}"
+    return found
+
+
+def export_state(spark: SparkSession, src: str) -> str:
+    """A digest of the names, sizes and times of the files in ``src``: another one after a new export."""
+    return hashlib.sha1(repr(sorted(files_under(spark, src).items())).encode("utf-8")).hexdigest()[:10]
+
+
+def stream_folder(spark: SparkSession, folder: str, files: dict[str, str]) -> str:
+    """Where a stream over ``files`` (see :func:`files_under`) keeps its state, under ``folder``.
+
+    A stream reads each path once. So its state goes on while files are only added,
+    and a new state is begun when one that it has read was replaced or removed.
+    """
+    recorded = latest_version(spark, f"{folder}/inputs")
+    known = spark.read.schema("state string, file string, stamp string").json(recorded).collect() if recorded else []
+    goes_on = known and all(files.get(row["file"]) == row["stamp"] for row in known)
+    state = known[0]["state"] if goes_on else f"state-{uuid.uuid4().hex[:8]}"
+    if len(known) != len(files) or not goes_on:
+        rows = [(state, file, stamp) for file, stamp in files.items()]
+        spark.createDataFrame(rows, "state string, file string, stamp string").coalesce(1).write.json(new_version(f"{folder}/inputs"))
+    return f"{folder}/{state}"
+
+
+def new_version(path: str) -> str:
+    """A fresh folder under ``path`` for one complete result. Earlier results stay readable while it is written."""
+    return os.path.join(path, f"version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The newest folder under ``path`` (:func:`new_version`) whose writing was finished, if there is one."""
+    hadoop_path, fs = _hadoop_path(spark, path)
+    if not fs.exists(hadoop_path):
+        return None
+    names = sorted((s.getPath().getName() for s in fs.listStatus(hadoop_path)), reverse=True)
+    complete = (n for n in names if n.startswith("version-") and path_exists(spark, os.path.join(path, n, "_SUCCESS")))
+    return next((os.path.join(path, n) for n in complete), None)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

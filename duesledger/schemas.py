@@ -130,3 +130,14 @@ STATEMENT = _schema(
 )
 
 PAYOUT = T.StructType([f for f in STATEMENT.fields if f.name != "period"])
+
+# One row per (payee, member it is paid for).
+SPECIFICATION = _schema(
+    ("level", T.IntegerType()),
+    ("org_id", T.LongType()),
+    ("org", T.StringType()),
+    ("member_id", T.LongType()),
+    ("kind", T.StringType()),
+    ("cohort", T.StringType()),
+    ("amount", FEE),
+)

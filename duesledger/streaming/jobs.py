@@ -14,10 +14,9 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -26,7 +25,7 @@ from duesledger.config import DEFAULT_RULES, SettlementRules
 from duesledger.operators.calendar import SettlementRuns
 from duesledger.operators.cohorts import renewal_years
 from duesledger.operators.lines import paid_membership_lines
-from duesledger.plans.storage import partition_path, partition_values, write_partitions
+from duesledger.plans.storage import new_version, partition_path, partition_values, store_once, write_partitions
 from duesledger.schemas import MEMBERSHIP_LINE
 
 DEDUPLICATED_LINE = T.StructType(
@@ -164,5 +163,59 @@ def snapshot_path(changes: str) -> str:
     return changes.rstrip("/") + "_snapshots"
 
 
-def published_path(folder: str) -> str:
-    return os.path.join(folder, "published")
+def membership_ends(lines: DataFrame, products: DataFrame, rules: SettlementRules = DEFAULT_RULES) -> DataFrame:
+    """Streaming aggregate: since when each end of a member's paid terms is known.
+
+    Lines that are no paid terms share one row without a member, for the latest
+    entry time of all lines. Repeated lines and their order change nothing.
+    """
+    membership = F.broadcast(products.filter("is_membership").select(F.col("id").alias("product_id"), F.lit(True).alias("counts")))
+    term = F.col("counts") & (F.col("state") == F.lit(rules.paid_state)) & (F.col("date_to") >= F.col("date_from"))
+    return (
+        lines.join(membership, "product_id", "left")
+        .select(F.when(term, F.struct("partner_id", "date_to")).alias("term"), "created_at")
+        .groupBy(F.col("term.partner_id").alias("member_id"), F.col("term.date_to").alias("ended_on"))
+        .agg(F.min("created_at").alias("known_from"), F.max("created_at").alias("entered_until"))
+    )
+
+
+def lapse_alerts(ends: DataFrame, days: int = 60) -> DataFrame:
+    """Members without a later term when ``days`` days had passed since the end of the last one.
+
+    ``ends`` has, per member and end of a term, the earliest entry time ``known_from``
+    (see :func:`membership_ends`). What was entered after the alert fell due doesn't withdraw it,
+    and an end entered only after its own due day raises none.
+    """
+    today = ends.agg(F.max("entered_until").alias("today"))
+    later = Window.partitionBy("member_id").orderBy(F.desc("ended_on")).rowsBetween(Window.unboundedPreceding, -1)
+    due = F.date_add("ended_on", days)
+    at = due.cast("timestamp_ntz")
+    return (
+        ends.filter("member_id IS NOT NULL")
+        .withColumn("continued_from", F.min("known_from").over(later))
+        .join(F.broadcast(today), at <= F.col("today"))
+        .filter((F.col("known_from") <= at) & (F.col("continued_from").isNull() | (F.col("continued_from") > at)))
+        .select("member_id", "ended_on", due.alias("alert_on"))
+    )
+
+
+def maintain_lapse_alerts(
+    lines: DataFrame, products: DataFrame, folder: str, days: int = 60, rules: SettlementRules = DEFAULT_RULES
+) -> StreamingQuery:
+    """Keep the alerts of :func:`lapse_alerts` current; each batch publishes them as a new version in ``folder/alerts``.
+
+    The state is one entry time per end of a term. A batch that is repeated after a
+    stop writes the same changes again, so no alert is lost or doubled.
+    """
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        write_partitions(batch.withColumn("batch", F.lit(batch_id)), f"{folder}/ends", by=("batch",))
+        ends = batch.sparkSession.read.parquet(f"{folder}/ends").groupBy("member_id", "ended_on")
+        current = ends.agg(F.min("known_from").alias("known_from"), F.max("entered_until").alias("entered_until"))
+        lapse_alerts(store_once(current), days).write.parquet(new_version(f"{folder}/alerts"))
+
+    ends = membership_ends(lines, products, rules)
+    writer = ends.writeStream.outputMode("update").foreachBatch(each_batch).option("checkpointLocation", f"{folder}/checkpoint")
+    query = writer.trigger(availableNow=True).start()
+    _run(query)
+    return query
