@@ -36,9 +36,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--year", type=int, help="year to settle (reports with a choice, such as settlement_run)")
     parser.add_argument("--period", choices=PERIODS, help="period to settle")
     parser.add_argument("--april-statement", help="folder of the stored statements that hold the paid April one")
+    parser.add_argument("--history", help="folder of earlier runs to continue (settlement_rerun, incremental_settlement)")
     parser.add_argument("--output", help="folder for the stored ledger, statement and payout")
     args = parser.parse_args(argv)
-    chosen = {n: v for n in ("year", "period", "april_statement", "output") if (v := getattr(args, n)) is not None}
+    chosen = {n: v for n in ("year", "period", "april_statement", "history", "output") if (v := getattr(args, n)) is not None}
     unknown = set(chosen) - set(inspect.signature(getattr(reports, args.report)).parameters)
     if unknown:
         parser.error(f"{args.report} takes no {', '.join(sorted(unknown))}")

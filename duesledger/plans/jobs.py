@@ -190,6 +190,24 @@ def backfill_statements(
     return ordered_statement(kept(read_partitions(tables.spark, path, STATEMENT).filter(runs_filter(runs))))
 
 
+def backfill_settlements(
+    tables: SettlementTables,
+    runs: SettlementRuns,
+    folder: str,
+    rules: SettlementRules = DEFAULT_RULES,
+    years_per_job: int = 5,
+    rerun: tuple[tuple[int, str], ...] = (),
+) -> DataFrame:
+    """Ledger and statement of every run, stored under ``folder``, restartable; ``rerun`` names runs to replace.
+
+    Each statement is built from the ledger as stored. Returns the statements.
+    """
+    path = f"{folder}/statement"
+    store = lambda chunk: settle(tables, chunk, f"{folder}/ledger", path, rules)
+    backfill(tables, runs, path, store, years_per_job, rerun)
+    return ordered_statement(kept(read_partitions(tables.spark, path, STATEMENT).filter(runs_filter(runs))))
+
+
 def backfill_ledgers(
     tables: SettlementTables,
     runs: SettlementRuns,
@@ -262,23 +280,23 @@ def export_statements(
     The ledger is stored first (Parquet, by run) and exported from there; the
     statement is built from the stored ledger, exported, read back with its
     schema and compared with the computed rows. A difference stops the job.
+    Each export is a new version, so nothing of an earlier one is left in it.
     Returns the statement rows as read back, ordered.
     """
-    import os
-
+    from duesledger.plans.storage import new_version
     from duesledger.sources.export import read_csv, same_rows, write_csv
 
-    statement = settle(tables, runs, os.path.join(folder, "ledger"), os.path.join(folder, "statement"), rules)
-    ledger = read_ledger(tables.spark, os.path.join(folder, "ledger"), runs)
-    write_csv(ledger, os.path.join(folder, "csv", "ledger"))
-    write_csv(statement, os.path.join(folder, "csv", "statement"))
-    exported = read_csv(tables.spark, os.path.join(folder, "csv", "statement"), STATEMENT).filter(runs_filter(runs))
+    statement = settle(tables, runs, f"{folder}/ledger", f"{folder}/statement", rules)
+    ledger = read_ledger(tables.spark, f"{folder}/ledger", runs)
+    files = new_version(f"{folder}/csv")
+    write_csv(ledger, f"{files}/ledger")
+    write_csv(statement, f"{files}/statement")
+    exported = read_csv(tables.spark, f"{files}/statement", STATEMENT)
     if not same_rows(exported, statement):
         raise RuntimeError("the exported statement differs from the computed statement")
-    exported_ledger = read_csv(tables.spark, os.path.join(folder, "csv", "ledger"), LEDGER).filter(runs_filter(runs))
-    if not same_rows(exported_ledger, ledger):
+    if not same_rows(read_csv(tables.spark, f"{files}/ledger", LEDGER), ledger):
         raise RuntimeError("the exported ledger differs from the stored ledger")
-    return ordered_statement(kept(exported))
+    return ordered_statement(exported)
 
 
 def write_specification(rows: DataFrame, path: str, rows_per_file: int = 500_000) -> DataFrame:

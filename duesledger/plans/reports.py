@@ -683,6 +683,7 @@ def settlement_run(
 
     ``april_statement`` names the stored statements that hold it. Without it,
     April is settled as it stood on 8 May, from the lines entered until then.
+    Statements without that year's April are refused: its payees would be paid twice.
     Ledger, statement and payout are stored by year and period under ``output``.
     """
     t = _tables(spark, src)
@@ -691,18 +692,27 @@ def settlement_run(
     if april_statement is None:
         april_statement = f"{output}/april/statement"
         jobs.settle(_as_of(t, datetime(year, 5, 8)), spring, f"{output}/april/ledger", april_statement)
-    paid = jobs.read_partitions(spark, april_statement, STATEMENT).filter(jobs.runs_filter(spring))
+    # Copied, as the run may replace the very statement that was paid.
+    paid = store_once(jobs.read_partitions(spark, april_statement, STATEMENT).filter(jobs.runs_filter(spring)))
+    if paid.filter("level = 3").isEmpty():
+        raise ValueError(f"{april_statement} holds no statement of April {year}")
     due = jobs.settle(t, run, f"{output}/ledger", f"{output}/statement")
     return jobs.store_amounts_due(due, paid, run, f"{output}/payout")
 
 
-def settlement_rerun(spark: SparkSession, src: str, rerun: tuple[int, str] = (YEAR, "DEC")) -> DataFrame:
-    """The statements of 2016 to 2024 as stored on 15 January 2025, with one run replaced after late lines came in."""
+def settlement_rerun(
+    spark: SparkSession, src: str, year: int = YEAR, period: str = "DEC", history: str | None = None
+) -> DataFrame:
+    """The statements of 2016 to 2024 as stored on 15 January 2025, with one run replaced after late lines came in.
+
+    ``history`` is the folder of the stored ledgers and statements. With that of an
+    earlier export, all other runs stay as they were paid; by default each export has a history of its own.
+    """
     t = _tables(spark, src)
     runs = SettlementRuns.of(list(range(2016, YEAR + 1)))
-    folder = _history_folder(spark, src, "settlement_rerun")
-    jobs.backfill_statements(_as_of(t, datetime(2025, 1, 15)), runs, folder)
-    return jobs.backfill_statements(t, runs, folder, rerun=(rerun,))
+    history = history or _history_folder(spark, src, "settlement_rerun")
+    jobs.backfill_settlements(_as_of(t, datetime(2025, 1, 15)), runs, history)
+    return jobs.backfill_settlements(t, runs, history, rerun=((year, period),))
 
 
 def membership_spells(spark: SparkSession, src: str) -> DataFrame:
