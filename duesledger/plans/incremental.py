@@ -76,15 +76,19 @@ def settle_new_lines(
         raise ValueError(f"a run on {run_on} would come before the stored one on {done[-1]}")
     lines = tables.lines
     if done:
-        taken_until = spark.read.schema("until string").json(f"{history}/run_on={done[-1]}/taken").first()["until"]
-        lines = lines.filter(F.col("created_at") > F.lit(taken_until).cast("timestamp_ntz"))
+        taken = _union([spark.read.parquet(f"{history}/run_on={run}/profiles") for run in done]).agg(F.max("entered_until")).first()[0]
+        lines = lines.filter(F.col("created_at") > local_time(taken)) if taken else lines
     if until:
         lines = lines.filter(F.col("created_at") <= local_time(until))
     span = (min(years), max(years))
     new = (
         paid_membership_lines(lines, tables.products, rules)
         .groupBy("partner_id")
-        .agg(F.min("date_from").alias("first_paid"), F.bit_or(renewal_year_bits(F.col("date_from"), F.col("date_to"), *span)).alias("years"))
+        .agg(
+            F.min("date_from").alias("first_paid"),
+            F.bit_or(renewal_year_bits(F.col("date_from"), F.col("date_to"), *span)).alias("years"),
+            F.max("created_at").alias("entered_until"),
+        )
     )
     new.write.mode("overwrite").parquet(f"{folder}/profiles")
     new = spark.read.parquet(f"{folder}/profiles")
@@ -126,8 +130,6 @@ def settle_new_lines(
         write_partitions(settlement_statement(ledger, tables.partners, year_end(renewed), rules, ordered=False), f"{folder}/statement")
         before = [read_partitions(spark, f"{f}/statement", STATEMENT).filter(F.col("year").isin(ys)) for f, ys in folders.items()]
         found = statement_corrections(before, read_partitions(spark, f"{folder}/statement", STATEMENT), first_time)
-    latest = local_time(until) if until else F.max("created_at")
-    tables.lines.agg(latest.cast("string").alias("until")).write.mode("overwrite").json(f"{folder}/taken")
     found.write.mode("overwrite").parquet(f"{folder}/corrections")
 
 
