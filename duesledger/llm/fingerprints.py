@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duesledger.plans.storage import store_once
-
 #: Hashes kept; an estimated resemblance is off by about 1 / (2 * sqrt(K)) at most, in standard deviations.
 K = 128
 #: Hashes have 48 bits, twelve hexadecimal digits.
@@ -69,26 +67,3 @@ def merge_sketches(sketches: DataFrame, by: list[str], column: str, k: int = K)
     sliced = hashes.withColumn("slice", F.pmod(F.col("hash"), F.lit(64)))
     kept = sliced.withColumn("rank", rank).filter(F.col("rank") <= k)
     return kept.groupBy(*by).agg(F.slice(F.sort_array(F.collect_list("hash")), 1, k).alias(column))
-
-
-def following_documents(documents: DataFrame, row: str = "doc_id", ties: tuple[str, ...] = ()) -> DataFrame:
-    """``row`` and ``next_id`` of every row: the ``row`` of the next lower ``doc_id``, for the lowest that of the highest.
-
-    ``row`` names a column that tells all rows apart. Rows that share a
-    ``doc_id`` follow each other by ``ties``; those without one come last.
-    They are sorted over many partitions and numbered from each partition's
-    first number on, so no task sees them all.
-    """
-    order = [F.desc("doc_id"), *ties, row]
-    keys = documents.select(*dict.fromkeys(["doc_id", *ties, row]))
-    ordered = store_once(keys.orderBy(*order).select(row, F.monotonically_increasing_id().alias("at")))
-    part, at = F.shiftright("at", 33), F.col("at").bitwiseAND((1 << 33) - 1)
-    counts = ordered.groupBy(part.alias("part")).agg(F.count("*").alias("n"))  # one row per partition
-    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
-    ranked = ordered.withColumn("part", part).join(starts, "part").select(row, (F.col("start") + at).alias("rank"))
-    total = ordered.count()
-    following = ranked.select(
-        F.col(row).alias("next_id"), F.pmod(F.col("rank") - 1, F.lit(max(total, 1))).alias("rank")
-    )
-    return ranked.join(following, "rank").select(row, "next_id")

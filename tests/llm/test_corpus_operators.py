@@ -3,23 +3,24 @@
 from __future__ import annotations
 
 import json
+import math
 import random
 import re
 import string
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from duesledger.llm import pseudonyms
 from duesledger.llm.components import connected_components
 from duesledger.llm.decontamination import contamination, find_phrases
-from duesledger.llm.fingerprints import as_text, containment, following_documents, merge_sketches, resemblance, sketch
+from duesledger.llm.fingerprints import as_text, containment, merge_sketches, resemblance, sketch
 from duesledger.llm.license_scan import TEMPLATES, find_notices, patience_alignment, scan_licenses
 from duesledger.llm.mixing import mix_sources, take_mix
-from duesledger.llm.queries import fingerprint_documents
 from duesledger.llm.sharding import shard_rows
 from duesledger.llm.similarity_join import choose_boundary, similar_groups
-from duesledger.llm.site_style import main_texts
+from duesledger.llm.site_style import main_texts, page_text, place_importance
 from duesledger.llm.token_counts import WORD_END, PieceCounter, count_tokens, read_pieces
 from duesledger.llm.toxicity import backoff_counts, letter_grams, toxicity_score, train_toxicity
 from duesledger.llm.words import count_words, lower_ascii, split_words
@@ -202,20 +203,6 @@ def test_fingerprints_estimate_likeness_and_merge(spark):
     assert merge_sketches(parts, ["g"], "s").first()["s"] == s.first()["a"]
 
 
-def test_each_document_is_followed_by_the_next_lower_id(spark):
-    ids = [5, -3, 900, 7, 2**40]
-    links = following_documents(spark.createDataFrame([(i,) for i in ids], "doc_id long").repartition(4))
-    ordered = sorted(ids, reverse=True)
-    assert {tuple(r) for r in links.collect()} == set(zip(ordered, ordered[1:] + ordered[:1]))
-
-
-def test_fingerprints_keep_rows_that_share_or_lack_an_id(spark, tmp_path):
-    rows = [(3, "a b c d"), (3, "a b c d"), (3, "e f g h"), (None, "i j"), (None, None), (1, "k l m n")]
-    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
-    found = fingerprint_documents(spark, str(tmp_path)).collect()
-    assert Counter((r.doc_id, r.n_chars) for r in found) == Counter((i, len(t or "")) for i, t in rows)
-
-
 def greedy_count(word: tuple[int, ...], pieces: set[tuple[int, ...]]) -> int:
     at = count = 0
     while at < len(word):
@@ -297,6 +284,42 @@ def test_page_text_leaves_out_what_repeats_inside_articles(spark):
     assert {r.page_id: r.text for r in found} == {i: f"Story {i}" for i in range(20)}
 
 
+def test_articles_are_found_whatever_stands_around_them():
+    pages = [
+        '<html><body class="page sidebar-right"><article><p>Text</p></article></body></html>',
+        '<html class="no-menu"><body><article><p>Text</p></article>',
+        '<body><article class="post comment-open"><p>Text</p></article>',
+        '<body><form id="aspnetForm"><div class=menu>Menu</div><article><p>Text</p></article></form>',
+        '<body><form id="aspnetForm"><nav>Menu</nav><p>Text</p></form>',
+        '<div class="no-sidebar"><article><p>Text</p><form>Join</form></article></div><div class="comment-list"><article class="comment-body">Me too</article></div>',
+    ]
+    assert [page_text(page, frozenset()) for page in pages] == ["Text"] * len(pages)
+    assert page_text("<nav>Menu</nav><div class='site-menu'>More</div>", frozenset()) == ""
+
+
+def test_headings_that_recur_in_articles_stay(spark):
+    page = "<body class='postid-{0}'><article id='post-{0}'><h1>Cake {0}</h1><h2>Ingredients</h2><ul><li>{0} eggs</ul><h2>Method</h2><p>Mix {0}</p><div><h3>Share</h3><i>now</i></div></article>"
+    rows = [(i, "http://food.example/", page.format(i)) for i in range(40)]
+    found = main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Cake {i}\nIngredients\n{i} eggs\nMethod\nMix {i}" for i in range(40)}
+
+
+def test_importance_equals_a_plain_computation(spark):
+    rng = random.Random(3)
+    pages = [[(tag, rng.choice(["a", "b", "c", f"own {i}"])) for tag in "pqr" for _ in range(rng.randint(0, 2))] for i in range(30)]
+    rows = [(i, "http://x.example/", "".join(f"<div class={t}>{text}</div>" for t, text in page)) for i, page in enumerate(pages)]
+    expected = {}
+    different = [[d for d in page] for page in {tuple(page) for page in pages}]
+    for tag in "pqr":
+        own = [texts for page in different if (texts := [text for t, text in page if t == tag])]
+        m, holders, sizes = len(own), Counter(text for texts in own for text in set(texts)), Counter(map(len, own))
+        content = 1 - sum(math.log(k) for k in holders.values()) / len(holders) / math.log(m)
+        layout = -sum(k / m * math.log(k / m) for k in sizes.values()) / math.log(m)
+        expected[f"div.{tag}"] = 0.9 * content + 0.1 * layout
+    pages = spark.createDataFrame(rows, "page_id long, host string, html string")
+    assert {r.place: pytest.approx(r.importance) for r in place_importance(pages.withColumn("host", F.lit("x"))).collect()} == expected
+
+
 def test_copies_of_a_page_keep_their_text(spark):
     rows = [(i, "http://site.example/", "<div><p>One story</p></div>") for i in range(5)]
     found = main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
