@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duesledger.llm.words import lower_ascii
+from duesledger.plans.storage import store_once
 
 WHITE = " \t\n\x0b\x0c\r"
 
@@ -55,7 +56,8 @@ def drop_repeated_lines(documents: DataFrame, least_documents: int = 2, least_ch
         .filter(F.char_length(key) >= least_chars)
         .select("doc", "version", "position", F.xxhash64(key).alias("hash"), F.xxhash64(F.lit(1), key).alias("hash2"))
     )
-    repeated = (
+    # Stored: if they are few, the lines needn't be shuffled to find them; else Spark can split a line that is everywhere.
+    repeated = store_once(
         lines.groupBy("hash", "hash2")
         .agg(F.count_distinct(F.struct("doc")).alias("documents"), F.min("doc").alias("keeper"))
         .filter(F.col("documents") >= least_documents)
