@@ -181,12 +181,3 @@ def renewed_members(classified: DataFrame, rules: SettlementRules = DEFAULT_RULE
     return classified.filter(F.col("cohort") == F.lit(rules.renewal_label)).select(
         "year", "period", "member_id"
     )
-
-
-def cohort_changes(before: DataFrame, after: DataFrame, before_name: str, after_name: str) -> DataFrame:
-    """Members whose cohort differs between two classifications (NULL when absent)."""
-    left = before.select("member_id", F.col("cohort").alias(before_name))
-    right = after.select("member_id", F.col("cohort").alias(after_name))
-    return left.join(right, "member_id", "full").filter(
-        ~F.col(before_name).eqNullSafe(F.col(after_name))
-    )

@@ -97,21 +97,11 @@ def membership_line_checks(lines: DataFrame, products: DataFrame, partners: Data
     return _check_rows(counts, LINE_CHECKS)
 
 
-def stage_membership_lines(lines: DataFrame, products: DataFrame, partners: DataFrame, rules: SettlementRules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame]:
-    """(staged, quarantined): each distinct line once, in exactly one of the two.
-
-    A line is quarantined for the first failing reason among
-    :data:`QUARANTINE_REASONS`; values are copied unchanged.
-    """
-    columns = lines.columns
+def stage_membership_lines(lines: DataFrame, products: DataFrame, partners: DataFrame, rules: SettlementRules = DEFAULT_RULES) -> DataFrame:
+    """Each distinct line once, with the ``reason`` why it can't be used: NULL, or the first that applies of :data:`QUARANTINE_REASONS`."""
     flagged = line_flags(lines.dropDuplicates(["line_id"]), products, partners, rules)
-    reason = F.lit(None).cast("string")
-    for name in reversed(QUARANTINE_REASONS):
-        reason = F.when(F.col(name), F.lit(name)).otherwise(reason)
-    with_reason = flagged.withColumn("reason", reason)
-    staged = with_reason.filter(F.col("reason").isNull()).select(*columns)
-    quarantined = with_reason.filter(F.col("reason").isNotNull()).select(*columns, "reason")
-    return staged, quarantined
+    reason = F.coalesce(*[F.when(F.col(name), F.lit(name)) for name in QUARANTINE_REASONS])
+    return flagged.select(*lines.columns, reason.alias("reason"))
 
 
 def partner_checks(members: DataFrame, partners: DataFrame, lookup: DataFrame, rules: SettlementRules = DEFAULT_RULES) -> DataFrame:

@@ -67,49 +67,40 @@ def renewals_with_late_cancel(
 def renewals_by_period(
     paid_lines: DataFrame,
     calendar: DataFrame,
-    runs: SettlementRuns,
     product_ids: tuple[int, ...] | None = None,
 ) -> DataFrame:
     """Earlier renewal rule: terms starting inside the run's renewal window.
 
     In APR a term also qualifies when it spans 1 January; an APR term must
-    end after 1 January. ``calendar`` has one row per run of ``runs`` with
+    end after 1 January. ``calendar`` has one row per run with
     ``renewal_from`` and ``renewal_to`` (possibly set by hand). No
     eligibility test. ``product_ids`` optionally restricts the products.
 
-    Both conditions are range conditions; they become equi-joins on a year
-    bucket: a window is expanded into the years it touches, and a term into
-    the run years it spans, so no line is compared with every run.
+    Both conditions are range conditions; they become one equi-join on years: a
+    run is listed under the years of its window and its own, a term under the
+    years it spans, so no line is compared with every run and the lines are read once.
     """
-    windows = calendar.select("year", "period", "year_start", "renewal_from", "renewal_to")
     spring = F.col("period") == F.lit("APR")
-    ends_after_new_year = F.col("date_to") > F.col("year_start")
+    window_years = F.sequence(F.year("renewal_from"), F.year("renewal_to"))
+    windows = calendar.select(
+        "year", "period", "year_start", "renewal_from", "renewal_to", F.explode(F.array_union(window_years, F.array("year"))).alias("bucket")
+    )
     if product_ids is not None:
         paid_lines = paid_lines.filter(F.col("product_id").isin(*product_ids))
-    terms = paid_lines.select("partner_id", "date_from", "date_to")
-
-    by_start_year = windows.withColumn(
-        "bucket", F.explode(F.sequence(F.year("renewal_from"), F.year("renewal_to")))
-    )
-    started_in_window = (
-        terms.withColumn("bucket", F.year("date_from"))
-        .join(F.broadcast(by_start_year), "bucket")
-        .filter(
-            F.col("date_from").between(F.col("renewal_from"), F.col("renewal_to"))
-            & (~spring | F.coalesce(ends_after_new_year, F.lit(False)))
-        )
-    )
-    known = F.col("date_from").isNotNull() & F.col("date_to").isNotNull()
-    lo = F.greatest(F.year("date_from"), F.lit(runs.first_year))
-    hi = F.least(F.year("date_to"), F.lit(runs.last_year))
-    spanned = F.when(known & (lo <= hi), F.sequence(lo, hi))
-    spans_new_year = (
-        terms.withColumn("year", F.explode(spanned))
-        .join(F.broadcast(windows.filter(spring)), "year")
-        .filter(F.col("year_start").between(F.col("date_from"), F.col("date_to")) & ends_after_new_year)
+    # A term without a valid end counts in the year it starts in; long ones only matter up to the last window.
+    last = windows.agg(F.max("bucket")).first()[0]
+    first_year = F.year("date_from")
+    last_year = F.greatest(first_year, F.least(F.year("date_to"), F.lit(last)))
+    terms = paid_lines.select("partner_id", "date_from", "date_to", F.explode(F.sequence(first_year, last_year)).alias("bucket"))
+    ends_after_new_year = F.coalesce(F.col("date_to") > F.col("year_start"), F.lit(False))
+    started_in_window = F.col("date_from").between(F.col("renewal_from"), F.col("renewal_to")) & (~spring | ends_after_new_year)
+    spans_new_year = spring & (F.col("date_from") <= F.col("year_start")) & ends_after_new_year
+    return (
+        terms.join(F.broadcast(windows), "bucket")
+        .filter(started_in_window | spans_new_year)
+        .select("year", "period", F.col("partner_id").alias("member_id"))
+        .distinct()
     )
-    columns = ["year", "period", F.col("partner_id").alias("member_id")]
-    return started_in_window.select(*columns).unionByName(spans_new_year.select(*columns)).distinct()
 
 
 def payment_cutoff(ledger: DataFrame, cutoff) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duesledger.config import DEFAULT_RULES, SettlementRules
+from duesledger.functions.dates import local_time
 from duesledger.operators.calendar import SettlementRuns, window_dates
 from duesledger.operators.cohorts import eligible_partners, renewal_year_bits, run_cohort
 from duesledger.operators.lines import paid_membership_lines
@@ -51,3 +54,17 @@ def cohort_versions(
         .filter("cohort IS NOT NULL")
         .select("year", "period", F.col("partner_id").alias("member_id"), "cohort", F.col("created_at").alias("valid_from"), "valid_to")
     )
+
+
+def cohort_drift(versions: DataFrame, moment: datetime) -> DataFrame:
+    """Members whose cohort at ``moment`` differs from that of now, NULL for none. ``versions`` are those of one run."""
+    at = local_time(moment)
+    then = (F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at))
+    return (
+        versions.groupBy("member_id")
+        .agg(
+            F.max(F.when(then, F.col("cohort"))).alias("then_cohort"),
+            F.max(F.when(F.col("valid_to").isNull(), F.col("cohort"))).alias("now_cohort"),
+        )
+        .filter(~F.col("then_cohort").eqNullSafe(F.col("now_cohort")))
+    )

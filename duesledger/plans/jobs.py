@@ -256,20 +256,19 @@ def backfill_payouts(
 
 
 def stage_lines(tables: SettlementTables, path: str, rules: SettlementRules = DEFAULT_RULES) -> DataFrame:
-    """Write the staged membership lines and their quarantine; return the staged rows.
+    """Write the staged membership lines and those in quarantine, with the reason; return the staged ones.
 
-    Both tables are replaced as a whole, so a rerun over the same input
-    gives the same tables.
+    Both are partitions of one table, so the lines are checked once. Each call writes a new version under ``path``.
     """
-    import os
-
     from duesledger.operators.quality import stage_membership_lines
+    from duesledger.plans.storage import new_version
     from duesledger.schemas import MEMBERSHIP_LINE
 
-    staged, quarantined = stage_membership_lines(tables.lines, tables.products, tables.partners, rules)
-    staged.write.mode("overwrite").parquet(os.path.join(path, "staged"))
-    quarantined.write.mode("overwrite").parquet(os.path.join(path, "quarantine"))
-    return tables.spark.read.schema(MEMBERSHIP_LINE).parquet(os.path.join(path, "staged"))
+    folder = new_version(path)
+    checked = stage_membership_lines(tables.lines, tables.products, tables.partners, rules)
+    checked.withColumn("quarantined", F.col("reason").isNotNull()).write.partitionBy("quarantined").parquet(folder)
+    schema = T.StructType([*MEMBERSHIP_LINE.fields, T.StructField("quarantined", T.BooleanType())])
+    return tables.spark.read.schema(schema).parquet(folder).filter("NOT quarantined").drop("quarantined")
 
 
 def export_statements(

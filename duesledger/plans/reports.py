@@ -369,7 +369,7 @@ def renewals_by_period(spark: SparkSession, src: str) -> DataFrame:
     """Earlier renewal rule: paid terms starting in the 2024 renewal windows."""
     t = _tables(spark, src)
     paid = li.paid_membership_lines(t.lines, t.products)
-    return va.renewals_by_period(paid, period_calendar(spark, BOTH_PERIODS), BOTH_PERIODS)
+    return va.renewals_by_period(paid, period_calendar(spark, BOTH_PERIODS))
 
 
 def renewals_by_overridden_period(spark: SparkSession, src: str) -> DataFrame:
@@ -377,7 +377,7 @@ def renewals_by_overridden_period(spark: SparkSession, src: str) -> DataFrame:
     t = _tables(spark, src)
     paid = li.paid_membership_lines(t.lines, t.products)
     calendar = calendar_override(period_calendar(spark, BOTH_PERIODS), t.calendar_overrides)
-    return va.renewals_by_period(paid, calendar, BOTH_PERIODS)
+    return va.renewals_by_period(paid, calendar)
 
 
 def recruiter_fallback_ledger(spark: SparkSession, src: str) -> DataFrame:
@@ -441,9 +441,7 @@ def statement_as_of(spark: SparkSession, src: str) -> DataFrame:
 def apr_drift_members(spark: SparkSession, src: str) -> DataFrame:
     """Members whose April 2024 cohort changed between the run date and now."""
     t = _tables(spark, src)
-    then = co.member_cohorts(_settled(_as_of(t, APRIL_RUN_TIME), SPRING))
-    now = co.member_cohorts(_settled(t, SPRING))
-    return co.cohort_changes(then, now, "then_cohort", "now_cohort")
+    return ve.cohort_drift(ve.cohort_versions(t.partners, t.lines, t.products, SPRING), APRIL_RUN_TIME)
 
 
 def audit_hierarchy_depth(spark: SparkSession, src: str) -> DataFrame:
