@@ -17,19 +17,69 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 
-#: Short forms by which texts commonly name their license, and the grant of the MIT license.
-TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "MIT": "Released under the MIT License.",
-    "MIT (full text)": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
-    "and associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
-    "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies "
-    "of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
-    "conditions: The above copyright notice and this permission notice shall be included in all copies or "
-    "substantial portions of the Software.",
+#: Notices by which texts and source files name their license. The words in brackets tell it from others:
+#: they must stand in the text one after the other.
+NOTICES = {
+    "Apache-2.0": ["Licensed under the [Apache License, Version 2.0].", "Released under the [Apache License 2.0]."],
+    "BSD": [
+        "Released under the [BSD License].",
+        "[Redistribution and use in source and binary forms], with or without modification, are permitted provided that "
+        "the following conditions are met",
+    ],
+    "ISC": [
+        "Released under the [ISC License].",
+        "[Permission to use, copy, modify], and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ],
+    "MIT": [
+        "Released under the [MIT License].",
+        "[Permission is hereby granted], free of charge, to any person obtaining a copy of this software "
+        "and associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
+        "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies "
+        "of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
+        "conditions: The above copyright notice and this permission notice shall be included in all copies or "
+        "substantial portions of the Software.",
+    ],
+    "MPL-2.0": [
+        "Released under the [Mozilla Public License 2.0].",
+        "This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0].",
+    ],
 }
+GNU_LICENSES = {
+    "GPL": ("GNU General Public License", ["2", "3"]),
+    "LGPL": ("GNU Lesser General Public License", ["2.1", "3"]),
+    "AGPL": ("GNU Affero General Public License", ["3"]),
+}
+#: The terms of Creative Commons licenses, short and in full.
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
+
+def license_notices() -> dict[str, list[str]]:
+    """The notices of all known licenses, by name."""
+    notices = dict(NOTICES)
+    for short, (title, versions) in GNU_LICENSES.items():
+        for version in versions:
+            notices[f"{short}-{version if '.' in version else version + '.0'}"] = [
+                f"This work is licensed under the [{title}], [version {version}].",
+                f"licensed under the [{title} v{version}]",
+                f"you can redistribute it and/or modify it under the terms of the [{title}] as published by the Free "
+                f"Software Foundation, either [version {version}] of the License, or (at your option) any later version.",
+            ]
+    for short, title in CREATIVE_COMMONS.items():
+        for version in ("3.0", "4.0"):
+            notices[f"CC-{short}-{version}"] = [
+                f"Licensed under [CC {short} {version}].",
+                f"This work is licensed under a [Creative Commons {title} {version}] International License.",
+            ]
+    return notices
+
 
 _WORDS = re.compile(r"\w+")
 
@@ -91,26 +141,45 @@ def _passages(words: list[str], template: list[str]) -> Iterator[tuple[int, int]
         yield max(0, start), end
 
 
-def find_notices(text: str | None, templates: dict[str, list[str]], coverage: float) -> dict[str, float]:
-    """The templates that ``text`` contains, with the highest coverage of each."""
+class Notice:
+    """The words of a notice, and the phrases among them that no other license has."""
+
+    def __init__(self, text: str):
+        self.words = _WORDS.findall(text.lower())
+        self.phrases = [_WORDS.findall(phrase) for phrase in re.findall(r"\[(.*?)\]", text.lower())]
+        self.needed = {word for phrase in self.phrases for word in phrase}
+
+    def coverage(self, words: list[str]) -> float:
+        """The aligned part of the notice in ``words``; 0 if a phrase isn't inside the aligned stretch."""
+        aligned = patience_alignment(words, self.words)
+        if not aligned:
+            return 0.0
+        stretch = f" {' '.join(words[aligned[0][0] : aligned[-1][0] + 1])} "
+        return len(aligned) / len(self.words) if all(f" {' '.join(p)} " in stretch for p in self.phrases) else 0.0
+
+
+def find_notices(text: str | None, notices: dict[str, list[Notice]], coverage: float) -> dict[str, float]:
+    """The licenses whose notices ``text`` contains, with the highest coverage of each."""
     words = _WORDS.findall(text.lower()) if text else []
     known, found = set(words), {}
-    for name, template in templates.items():
-        if sum(w in known for w in template) < coverage * len(template):
-            continue
-        for start, end in _passages(words, template):
-            covered = len(patience_alignment(words[start:end], template)) / len(template)
-            if covered >= max(coverage, found.get(name, 0)):
-                found[name] = covered
+    for name, texts in notices.items():
+        for notice in texts:
+            if not notice.needed <= known or sum(w in known for w in notice.words) < coverage * len(notice.words):
+                continue
+            for start, end in _passages(words, notice.words):
+                covered = notice.coverage(words[start:end])
+                if covered >= max(coverage, found.get(name, 0)):
+                    found[name] = covered
     return found
 
 
-def scan_licenses(documents: DataFrame, templates: dict[str, str] = TEMPLATES, coverage: float = 0.8) -> DataFrame:
+def scan_licenses(documents: DataFrame, notices: dict[str, list[str]] | None = None, coverage: float = 0.8) -> DataFrame:
     """``doc_id``, ``licenses`` (sorted names) and ``coverage`` (of the best, else 0) of every document.
 
-    A notice counts from ``coverage`` of its template's words on, case aside. NULL and empty texts have none.
+    A notice counts from ``coverage`` of its words on, case aside, if the words in
+    brackets are there in full. NULL and empty texts have none. ``notices`` replaces the known ones.
     """
-    split = {name: _WORDS.findall(text.lower()) for name, text in templates.items()}
+    split = {name: [Notice(text) for text in texts] for name, texts in (notices or license_notices()).items()}
 
     def scan(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:

@@ -16,7 +16,7 @@ from duesledger.llm import pseudonyms
 from duesledger.llm.components import connected_components
 from duesledger.llm.decontamination import contamination, find_phrases
 from duesledger.llm.fingerprints import as_text, containment, merge_sketches, resemblance, sketch
-from duesledger.llm.license_scan import TEMPLATES, find_notices, patience_alignment, scan_licenses
+from duesledger.llm.license_scan import Notice, find_notices, license_notices, patience_alignment, scan_licenses
 from duesledger.llm.mixing import mix_sources, take_mix
 from duesledger.llm.sharding import shard_rows
 from duesledger.llm.similarity_join import choose_boundary, similar_groups
@@ -385,12 +385,43 @@ def test_patience_alignment_pairs_equal_words_in_order():
     assert patience_alignment(a, b) == [(1, 0), (2, 1), (3, 3), (5, 4)]
 
 
+def licenses_in(text: str) -> set[str]:
+    notices = {name: [Notice(t) for t in texts] for name, texts in license_notices().items()}
+    return set(find_notices(text, notices, 0.8))
+
+
+@pytest.mark.parametrize(
+    "text, license",
+    [
+        ("Released under the BSD License", "BSD"),
+        ("Licensed under CC BY 4.0", "CC-BY-4.0"),
+        ("This text is licensed under CC BY-SA 4.0.", "CC-BY-SA-4.0"),
+        ("Licensed under CC BY-NC-SA 3.0", "CC-BY-NC-SA-3.0"),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"),
+        ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+        ("This work is licensed under the GNU Lesser General Public License, version 3.", "LGPL-3.0"),
+        ("This work is licensed under the GNU Affero General Public License, version 3.", "AGPL-3.0"),
+        ("# Frob is free software; you can redistribute it and/or modify\n# it under the terms of the GNU General Public License\n"
+         "# as published by the Free Software Foundation; either version 2\n# of the License, or (at your option) any later version.", "GPL-2.0"),
+        ("Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that "
+         "the above copyright notice and this permission notice appear in all copies.", "ISC"),
+        ("/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed */", "MPL-2.0"),
+        ('Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance', "Apache-2.0"),
+        ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions", "BSD"),
+        ("He was released under the condition that the license of the public house be renewed by version 3 of the general plan.", None),
+    ],
+)
+def test_licenses_are_told_apart(text, license):
+    around = " ".join(WORDS)
+    assert licenses_in(f"{around} {text} {around}") == ({license} if license else set())
+
+
 def test_license_notices_are_found_with_changes_and_repeats(spark):
-    words = {name: re.findall(r"\w+", t.lower()) for name, t in TEMPLATES.items()}
+    notices = license_notices()
     filler = " ".join(WORDS)
-    mit = TEMPLATES["MIT (full text)"].replace("free of charge", "free").replace("Software", "Program")
-    assert find_notices(f"{filler} {mit} {filler}", words, 0.8).keys() == {"MIT (full text)"}
-    gpl = TEMPLATES["GPL-3.0"]
+    mit = notices["MIT"][1].replace("free of charge", "free").replace("Software", "Program")
+    assert licenses_in(f"{filler} {mit} {filler}") == {"MIT"}
+    gpl = notices["GPL-3.0"][0]
     texts = [f"{filler} {gpl} {gpl} {filler}", f"{filler} license public work general", *ODD]
     found = [r.licenses for r in scan_licenses(documents(spark, texts)).orderBy("doc_id").collect()]
     assert found == [["GPL-3.0"], *[[]] * 7]
