@@ -18,6 +18,10 @@ from duesledger.plans.storage import store_once
 BUCKETS = 4096
 
 
+#: Holds a whole row while it is placed.
+KEPT_ROW = "whole row, kept as one column"
+
+
 def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, most: float) -> DataFrame:
     """One row per source: ``source``, ``source_size`` and the ``target`` it contributes.
 
@@ -105,8 +109,9 @@ def _thresholds(placed: DataFrame, weights: tuple[int, ...], share: float, most:
             "source_size",
             "target",
             "whole",
-            F.coalesce("edge", F.lit(0)).alias("edge"),
-            F.coalesce("last_part", F.lit(-1)).alias("last_part"),
+            # A source whose copies reach its target exactly gives nothing more, also no rows of size 0.
+            F.when(F.col("b.rest") > 0, F.coalesce("edge", F.lit(0))).otherwise(0).alias("edge"),
+            F.when(F.col("b.rest") > 0, F.coalesce("last_part", F.lit(-1))).otherwise(-1).alias("last_part"),
         )
     )
 
@@ -159,10 +164,10 @@ def take_mix(
 
     The thresholds (one row per source) come to the rows, which stay where they are.
     """
-    placed = _place(rows, key, source, size)
+    # The row travels as one column, and so do the thresholds: no name can clash.
+    whole = rows.withColumn(KEPT_ROW, F.struct("*"))
+    placed = _place(whole, key, source, size).select(F.col(KEPT_ROW).alias("row"), "_source", "_size", "_bucket", "_part")
     cuts = _thresholds(store_once(placed.select("_source", "_size", "_bucket", "_part")), weights, share, most)
-    # As one column, so that no name clashes with those of ``rows``.
-    cuts = cuts.select(F.struct("*").alias("_cut"))
-    taken = placed.join(cuts, F.col("_source").eqNullSafe(F.col("_cut.cut_source"))).withColumn("_copies", _copies("_cut."))
-    copies = F.explode(F.expr("sequence(1, _copies)")).alias("_copy")
-    return taken.filter("_copies > 0").select(*rows.columns, copies).drop("_copy")
+    cuts = cuts.select(F.struct("*").alias("cut"))
+    taken = placed.join(cuts, F.col("_source").eqNullSafe(F.col("cut.cut_source"))).withColumn("copies", _copies("cut."))
+    return taken.filter("copies > 0").select("row", F.explode(F.expr("sequence(1, copies)"))).select("row.*")

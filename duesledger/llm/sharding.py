@@ -74,8 +74,11 @@ def shard_rows(
     """
     spark = rows.sparkSession
     rows = rows.drop("shard", "slot")
-    celled = rows.withColumn("_cell", F.pmod(F.xxhash64(key), F.lit(cells)).cast("int")).withColumn(
-        "_size", F.coalesce(size.cast("bigint"), F.lit(0))
+    # The row travels as one column, so no name can clash.
+    celled = rows.select(
+        F.struct("*").alias("row"),
+        F.pmod(F.xxhash64(key), F.lit(cells)).cast("int").alias("_cell"),
+        F.coalesce(size.cast("bigint"), F.lit(0)).alias("_size"),
     )
     loads = celled.groupBy("_cell").agg(F.sum("_size").alias("load"), F.count("*").alias("n")).toArrow().to_pydict()
     counts = dict(zip(loads["_cell"], loads["n"]))
@@ -91,10 +94,9 @@ def shard_rows(
     schema = pa.schema([("_cell", pa.int32()), ("shard", pa.int32()), ("_first", pa.int64())])
     cell_table = spark.createDataFrame(pa.table(table, schema=schema))  # at most ``cells`` rows
 
-    in_cell = F.row_number().over(Window.partitionBy("_cell").orderBy(*order))
+    in_cell = F.row_number().over(Window.partitionBy("_cell").orderBy(*[f"row.{c}" for c in order]))
     return (
         celled.withColumn("_row", in_cell)
         .join(F.broadcast(cell_table), "_cell")
-        .withColumn("slot", F.col("_first") + F.col("_row") - 1)
-        .drop("_cell", "_size", "_first", "_row")
+        .select("row.*", "shard", (F.col("_first") + F.col("_row") - 1).alias("slot"))
     )

@@ -32,6 +32,8 @@ from duesledger.plans.storage import store_once
 
 #: Shingles are counted by this many hash buckets; the counts only decide which lists are short.
 COUNTERS = 1 << 20
+#: Groups in which the counts of a part are first added.
+COUNT_STEPS = 256
 #: What an entry in an inverted list costs, with the comparisons it leads to, against one listed subset.
 ENTRY_COST = 10
 #: Small sets never have more shingles than this.
@@ -233,7 +235,10 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     members = described.filter("part is null").select("doc_id", "row_key", "node", F.col("n_shingles").cast("bigint").alias("n_shingles"))
     filled = members.filter("n_shingles > 0")
     first = store_once(filled.groupBy("node").agg(F.min("row_key").alias("row_key"), F.min("n_shingles").alias("n")))
-    parts = described.filter("part is not null").groupBy("part").applyInPandas(_add_counts, "part int, counts binary")
+    # Added in two steps: every input task has counts, and no group may hold those of all.
+    parts = described.filter("part is not null").select("part", "counts", (F.spark_partition_id() % COUNT_STEPS).alias("step"))
+    for by in (["part", "step"], ["part"]):
+        parts = parts.groupBy(*by).applyInPandas(_add_counts, "part int, counts binary")
     found = {r["part"]: r["counts"] for r in parts.collect()}  # 64 parts, 4 MB in all
     empty = bytes(COUNTERS // 64 * 4)
     counts = np.frombuffer(b"".join(found.get(i, empty) for i in range(64)), dtype="<i4")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import corpus_pipeline
 
@@ -41,6 +42,27 @@ def test_stages_remove_what_they_should_and_keep_the_rest(spark, tmp_path):
     assert len(kept["shards"]) == len(kept["source mix"]) and {r.shard for r in kept["shards"]} <= set(range(40))
 
 
+def test_stages_keep_columns_of_any_name(spark, tmp_path):
+    # Names that the stages might use themselves, and one with a dot.
+    names = ["_key", "key", "row", "_toxic", "_size", "_cell", "_row", "_first", "_source", "_bucket", "_part", "copies", "cut", "a.b"]
+    rows = [(i, f"text number {i} " + "word " * i, "s", *[f"{n} {i}" for n in names]) for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, " + ", ".join(f"`{n}` string" for n in names))
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([("q", "a question")], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES:
+        found = stage(spark, docs, str(tmp_path))
+        assert found.columns[: len(docs.columns)] == docs.columns
+        assert {tuple(r)[: len(docs.columns)] for r in found.collect()} == set(rows)
+
+
+def test_mix_takes_no_document_more_often_than_its_limit(spark):
+    # The only small source reaches its limit of twice its size; most of its documents have no words.
+    rows = [(i, "" if i % 5 else "one word", "a") for i in range(300)] + [(1000 + i, "many words " * 50, "b") for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = Counter(r.doc_id for r in corpus_pipeline.mix(spark, docs, "").collect())
+    assert {taken[i] for i in range(300)} == {2}
+
+
 def test_stages_take_empty_tables(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
