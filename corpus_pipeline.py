@@ -3,6 +3,9 @@
 ``run`` applies the stages in order. Each one reads what its predecessor kept,
 and its result is written as a Parquet table in the session's shared folder, so
 a lost executor costs only the work of the current stage.
+
+Every stage keeps all columns of the documents. NULL and empty texts pass all
+stages; so do documents without an id, of which repeated rows stay once.
 """
 
 from __future__ import annotations
@@ -20,30 +23,35 @@ from duesledger.llm.words import count_words
 from duesledger.plans.storage import store_once
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Each document as one column ``row``, so that no name can clash, with a ``key`` that only repeated rows share."""
+    return docs.select(row_key().alias("key"), F.struct("*").alias("row"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are more likely ordinary than toxic."""
     model = train_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), ~held_out(F.col("doc_id")))
-    return docs.withColumn("_toxic", toxicity_score(F.col("text"), model)).filter("_toxic < 0.5").drop("_toxic")
+    return docs.filter(toxicity_score(F.col("text"), model) < 0.5)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares 80% of its five-word shingles; repeated rows stay once."""
-    keyed = docs.withColumn("_key", row_key())
-    groups = store_once(similar_groups(keyed.select(F.col("_key").alias("doc_id"), "text"), words=5, percent=80))
-    copies = groups.filter("doc_id != component_id").select(F.col("doc_id").alias("_key")).distinct()
+    keyed = _keyed(docs)
+    groups = store_once(similar_groups(keyed.select(F.col("key").alias("doc_id"), "row.text"), words=5, percent=80))
+    copies = groups.filter("doc_id != component_id").select(F.col("doc_id").alias("key")).distinct()
     repeated = store_once(
-        groups.filter("doc_id = component_id").groupBy(F.col("doc_id").alias("_key")).count().filter("count > 1").select("_key")
+        groups.filter("doc_id = component_id").groupBy(F.col("doc_id").alias("key")).count().filter("count > 1").select("key")
     )
-    kept = keyed.join(copies.union(repeated), "_key", "left_anti")
-    once = keyed.join(repeated, "_key", "left_semi").dropDuplicates(["_key"])
-    return kept.union(once).select(*docs.columns)
+    kept = keyed.join(copies.union(repeated), "key", "left_anti")
+    once = keyed.join(repeated, "key", "left_semi").dropDuplicates(["key"])
+    return kept.union(once).select("row.*")
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that share no run of ten words with a benchmark item."""
-    keyed = docs.withColumn("_key", row_key())
-    found = contamination(keyed.select(F.col("_key").alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return keyed.join(found.filter("n_hit > 0").select(F.col("doc_id").alias("_key")), "_key", "left_anti").select(*docs.columns)
+    keyed = _keyed(docs)
+    found = contamination(keyed.select(F.col("key").alias("doc_id"), "row.text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return keyed.join(found.filter("n_hit > 0").select(F.col("doc_id").alias("key")), "key", "left_anti").select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
