@@ -29,6 +29,7 @@ from duesledger.operators import payments as pa
 from duesledger.operators import quality as qu
 from duesledger.operators import specification as sp
 from duesledger.operators import statement as st
+from duesledger.operators import suggestions as su
 from duesledger.operators import variants as va
 from duesledger.operators import versions as ve
 from duesledger.operators.attribution import attribute_branch, attribute_recruiter, attribute_umbrella, sized_lookup
@@ -636,6 +637,13 @@ def similar_members(spark: SparkSession, src: str) -> DataFrame:
     return du.similar_members(_tables(spark, src).members)
 
 
+def branch_suggestions(spark: SparkSession, src: str) -> DataFrame:
+    """Members of the 2024 year end without a branch, and the branch that most of their neighbours belong to."""
+    t = _tables(spark, src)
+    lookup = sized_lookup(t.partners)
+    return su.branch_suggestions(build_ledger(t, YEAR_END, lookup=lookup), t.members, t.partners, lookup)
+
+
 def membership_survival(spark: SparkSession, src: str) -> DataFrame:
     """Per recruiting organisation, the estimated share of its members still there after 1, 2, ... years."""
     t = _tables(spark, src)
