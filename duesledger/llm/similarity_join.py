@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,8 +37,8 @@ COUNTERS = 1 << 20
 ENTRY_COST = 10
 #: Small sets never have more shingles than this.
 LARGEST_SMALL = 24
-#: Ids of up to this many texts (8 bytes each) are sent to every task; beyond that, texts are joined by shuffling.
-SENT_IDS = 1_000_000
+#: Shingle counts of this many tasks (64 kB each) are added up at a time.
+ADDED_TASKS = 1000
 
 
 def needed_overlap(a: int, b: int, percent: int) -> int:
@@ -78,29 +79,29 @@ def _lists(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per document without its hashes, and at the end the task's shingle counts in 64 parts."""
-    names = ["doc_id", "row_key", "node", "n_shingles", "part", "counts"]
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
+    names = ["doc_id", "row_key", "node", "n_shingles", "part", "task", "counts"]
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary()]
     counts = np.zeros(COUNTERS, dtype=np.int64)
     for batch in batches:
         values, offsets = _lists(batch.column("hashes"))
         counts += np.bincount(values[offsets[0] : offsets[-1]] & (COUNTERS - 1), minlength=COUNTERS)
         empty = [None] * batch.num_rows
         ids = [batch.column(name) for name in names[:3]]
-        columns = [*ids, np.diff(offsets).astype(np.int32), empty, empty]
+        columns = [*ids, np.diff(offsets).astype(np.int32), empty, empty, empty]
         yield pa.record_batch([pa.array(c, type=k) for c, k in zip(columns, kinds)], names=names)
     if counts.any():
         parts = [p.astype("<u4").tobytes() for p in np.split(counts, 64)]
-        columns = [*[[None] * 64] * 4, list(range(64)), parts]
+        columns = [*[[None] * 64] * 4, list(range(64)), [TaskContext.get().partitionId()] * 64, parts]
         yield pa.record_batch([pa.array(c, type=k) for c, k in zip(columns, kinds)], names=names)
 
 
 def _add_counts(rows):
-    """The sum of one part's counts over all tasks, capped where the type ends (only their order matters)."""
+    """The sum of one part's counts, capped where the type ends (only their order matters)."""
     total = np.zeros(COUNTERS // 64, dtype=np.int64)
     for counts in rows["counts"]:
         total += np.frombuffer(counts, dtype="<u4")
     capped = np.minimum(total, 2**31 - 1).astype("<i4")
-    return rows.head(1)[["part"]].assign(counts=[capped.tobytes()])
+    return rows.head(1)[["part", "task"]].assign(counts=[capped.tobytes()])
 
 
 def subset_count(n: int, largest: int, percent: int) -> int:
@@ -194,12 +195,16 @@ def _can_link(percent: int, other: str) -> Column:
     return (F.col("place") <= F.col("size") - overlap) & (F.col(f"{other}_place") <= F.col(f"{other}_size") - overlap)
 
 
+def size_class(size: Column, percent: int) -> Column:
+    """Numbers sizes so that a set's larger partners are in its own class or the next."""
+    return F.floor(F.ln(size) / math.log(101 / percent))
+
+
 def _compare(pairs: DataFrame, documents: DataFrame, first: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (nodes ``a``, ``b``) whose whole sets are similar enough."""
     pairs = store_once(pairs)
     wanted = store_once(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(first, "node"))
-    ids = F.broadcast(wanted) if wanted.count() <= SENT_IDS else wanted
-    texts = documents.select(row_key().alias("row_key"), "text").join(ids, "row_key")
+    texts = documents.select(row_key().alias("row_key"), "text").join(wanted, "row_key")
     # Stored, so that each set is made once and not for each of its pairs.
     sets = store_once(
         texts.select("node", split_words(lower_ascii(F.col("text"))).alias("words")).select(
@@ -227,13 +232,15 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     """
     described = store_once(
         _with_sets(documents, words).mapInArrow(
-            _describe, "doc_id long, row_key long, node long, n_shingles int, part int, counts binary"
+            _describe, "doc_id long, row_key long, node long, n_shingles int, part int, task int, counts binary"
         )
     )
     members = described.filter("part is null").select("doc_id", "row_key", "node", F.col("n_shingles").cast("bigint").alias("n_shingles"))
     filled = members.filter("n_shingles > 0")
     first = store_once(filled.groupBy("node").agg(F.min("row_key").alias("row_key"), F.min("n_shingles").alias("n")))
-    parts = described.filter("part is not null").groupBy("part").applyInPandas(_add_counts, "part int, counts binary")
+    parts = described.filter("part is not null").select("part", "task", "counts")
+    for tasks in (F.floor(F.col("task") / ADDED_TASKS), F.lit(0)):
+        parts = parts.groupBy("part", tasks.alias("tasks")).applyInPandas(_add_counts, parts.schema)
     found = {r["part"]: r["counts"] for r in parts.collect()}  # 64 parts, 4 MB in all
     empty = bytes(COUNTERS // 64 * 4)
     counts = np.frombuffer(b"".join(found.get(i, empty) for i in range(64)), dtype="<i4")
@@ -277,10 +284,15 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     )
     apart = grouped.groupBy("key").agg(F.min("component").alias("lowest"), F.max("component").alias("highest"))
     mixed = store_once(grouped.join(apart.filter("lowest < highest").select("key"), "key"))
+    # Lists are split by size, so that a phrase in many unlike texts only pairs those of nearly equal length.
     others = mixed.select("key", *[F.col(c).alias(f"other_{c}") for c in ("node", "size", "place", "component")])
+    others = others.withColumn("class", size_class(F.col("other_size"), percent))
+    own = size_class(F.col("size"), percent)
+    once = (F.col("size") < F.col("other_size")) | (F.col("size") == F.col("other_size")) & (F.col("node") < F.col("other_node"))
     untried = (
-        mixed.join(others, "key")
-        .filter((F.col("component") < F.col("other_component")) & _can_link(percent, "other"))
+        mixed.withColumn("class", F.explode(F.array(own, own + 1)))
+        .join(others, ["key", "class"])
+        .filter(once & (F.col("component") != F.col("other_component")) & _can_link(percent, "other"))
         .select(*ordered("node", "other_node"))
         .distinct()
         .join(tried, ["a", "b"], "left_anti")

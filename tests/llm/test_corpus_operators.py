@@ -12,14 +12,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from duesledger.llm import pseudonyms
+from duesledger.llm import pseudonyms, similarity_join
 from duesledger.llm.components import connected_components
 from duesledger.llm.decontamination import contamination, find_phrases
 from duesledger.llm.fingerprints import as_text, containment, merge_sketches, resemblance, sketch
 from duesledger.llm.license_scan import Notice, find_notices, license_notices, patience_alignment, scan_licenses
 from duesledger.llm.mixing import mix_sources, take_mix
 from duesledger.llm.sharding import shard_rows
-from duesledger.llm.similarity_join import choose_boundary, similar_groups
+from duesledger.llm.similarity_join import choose_boundary, similar_groups, size_class
 from duesledger.llm.site_style import main_texts, page_text, place_importance
 from duesledger.llm.token_counts import WORD_END, PieceCounter, count_tokens, read_pieces
 from duesledger.llm.toxicity import backoff_counts, letter_grams, toxicity_score, train_toxicity
@@ -84,6 +84,23 @@ def test_similarity_join_finds_the_groups_of_all_pairs(spark):
         assert found == similar_by_brute_force(texts, words, percent)
 
 
+def test_unlike_texts_around_one_phrase_stay_apart(spark, monkeypatch):
+    monkeypatch.setattr(similarity_join, "ADDED_TASKS", 2)  # counts are added in several steps
+    # Passages that most texts repeat, so that the phrase is the rarest thing in many of them, and a few near copies.
+    rng, passages = random.Random(8), made_up_texts(13, 12, 40)
+    phrase = "a phrase that many unlike texts have in common"
+    texts = [" ".join([*rng.sample(passages, rng.randint(2, 8)), *([phrase] if i % 3 else [])]) for i in range(150)]
+    texts += [f"{text} end" for text in texts[:20]]
+    found = {tuple(r) for r in similar_groups(documents(spark, texts), 3, 80).collect()}
+    assert found == similar_by_brute_force(texts, 3, 80) and len({r[2] for r in found}) > 100
+
+
+def test_sets_that_can_link_are_in_neighbouring_size_classes(spark):
+    for percent in (50, 80, 85, 100):
+        classes = [r[0] for r in spark.range(1, 3001).orderBy("id").select(size_class(F.col("id"), percent)).collect()]
+        assert all(classes[100 * a // percent - 1] - classes[a - 1] in (0, 1) for a in range(1, 3001) if 100 * a // percent <= 3000)
+
+
 def test_similarity_join_tells_rows_apart_that_share_an_id(spark):
     one, other = made_up_texts(11, 2, 60)
     one, other = f"{one} {one[::-1]} {other}", f"{other} {other[::-1]}"
