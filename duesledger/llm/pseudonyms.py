@@ -1,10 +1,12 @@
 """Format-preserving pseudonyms for personal numbers and dates in text.
 
-Payment card numbers (with a right check digit), telephone numbers, IPv4
-addresses and calendar dates are replaced by others of the same format. Each kind is numbered, and a
+Payment card and bank account numbers (IBANs) with right check digits, telephone
+and US social security numbers, IPv4 addresses and calendar dates, also written
+out in English, are replaced by others of the same format. Each kind is numbered, and a
 keyed Feistel network permutes the numbers: equal values get equal pseudonyms in
 every document, different values never the same one. The name in an e-mail
 address gets a keyed name of equal length (a hash, so not reversible).
+NULL stays NULL, and a text without such values stays as it is.
 All work is done in column expressions.
 """
 
@@ -15,7 +17,20 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}"
-DATE = r"\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}"
+MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+#: The formats of dates, and what they look like.
+DATES = {
+    "yyyy-MM-dd": r"\d{4}-\d\d-\d\d",
+    "dd.MM.yyyy": r"\d\d\.\d\d\.\d{4}",
+    "dd/MM/yyyy": r"\d\d/\d\d/\d{4}",
+    "yyyy/MM/dd": r"\d{4}/\d\d/\d\d",
+    "d MMMM yyyy": rf"[1-3]?\d {MONTH} \d{{4}}",
+    "MMMM d, yyyy": rf"{MONTH} [1-3]?\d, \d{{4}}",
+}
+DATE = "|".join(DATES.values())
+SOCIAL_SECURITY = r"\d{3}-\d\d-\d{4}"
+#: A country, two check digits and up to 30 letters and digits, often in groups of four.
+IBAN = r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
 #: North American numbers, then others with their country code.
 PHONE = (
     r"(?:\+1[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[.-])\d{3}[ .-]\d{4}"
@@ -26,7 +41,7 @@ EMAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 DIGITS = r"\d++(?!(?:-\d++)*+(?:\w|\.\d))"
 #: A run of 13 or more digits in groups: it may hold several card numbers, and other numbers around them.
 CARDS = rf"(?=\d(?:[ -]?\d){{12}}){DIGITS}(?:[ -](?!(?:{EMAIL}|{DATE}|{PHONE})(?!\w|[.-]\d)){DIGITS})*+"
-PERSONAL = rf"(?<![\w.%+-])(?:{EMAIL}|{DATE}|{ADDRESS}|{PHONE}|{CARDS})(?!\w|[.-]\d)"
+PERSONAL = rf"(?<![\w.%+-])(?:{EMAIL}|{DATE}|{ADDRESS}|{SOCIAL_SECURITY}|{PHONE}|{CARDS}|{IBAN})(?!\w|[.-]\d)"
 #: Dates from 1900-01-01 to 2099-12-31 are permuted among themselves: 73,049 days, 17 times 4,297.
 FIRST_DAY, DAY_GROUPS, GROUP_DAYS = "1900-01-01", 17, 4297
 
@@ -123,6 +138,61 @@ def _card(found: Column, key: str) -> Column:
     return F.when(_is_card(digits), _in_format(found, new)).otherwise(found)
 
 
+def _remainder_97(letters: Column) -> Column:
+    """The remainder by 97 of the number that ``letters`` spell, with 10 to 35 for A to Z."""
+
+    def add(total: Column, letter: Column) -> Column:
+        return F.when(letter <= "9", total * 10 + F.try_to_number(letter, F.lit("9"))).otherwise(total * 100 + F.ascii(letter) - 55) % 97
+
+    return F.aggregate(F.regexp_extract_all(letters, F.lit("."), F.lit(0)), F.lit(0).cast("bigint"), lambda total, letter: add(total, letter).cast("bigint"))
+
+
+def _iban(found: Column, key: str) -> Column:
+    """The longest valid account number that ``found`` begins with, its digits permuted; country and letters stay.
+
+    What follows it, or all of ``found`` after the first group if there is none, may hold card numbers.
+    """
+    groups = F.split(found, " ")
+    start = lambda end: F.array_join(F.slice(groups, F.lit(1), end), " ")
+    plain = lambda text: F.replace(text, F.lit(" "))
+    valid = lambda text: _remainder_97(F.concat(F.substring(plain(text), 5, 30), F.substring(text, 1, 4))) == 1
+    ends = F.filter(F.sequence(F.lit(1), F.size(groups)), lambda end: F.when(F.length(plain(start(end))) >= 15, valid(start(end))).otherwise(False))
+
+    def replaced(end: Column) -> Column:
+        number = start(end)
+        account = F.substring(number, F.lit(5), F.length(number))
+        digits = F.regexp_replace(account, r"\D", "")
+        half = F.floor(F.length(digits) / 2).cast("int")
+        halves = F.concat(
+            _permute_digits(F.substring(digits, F.lit(1), half), key),
+            _permute_digits(F.substring(digits, half + 1, F.length(digits)), key),
+        )
+        new = _in_format(account, F.when(half >= 2, halves).otherwise(digits))
+        check = 98 - _remainder_97(F.concat(plain(new), F.substring(number, 1, 2), F.lit("00")))
+        return F.concat(F.substring(number, 1, 2), F.lpad(check.cast("string"), 2, "0"), new)
+
+    number = F.transform(F.slice(F.reverse(ends), 1, 1), replaced)
+    after = F.when(F.size(ends) > 0, F.length(start(F.array_max(ends)))).otherwise(4)
+    rest = F.substring(found, after + 1, F.length(found))
+    cards = F.when(rest.rlike(r"^ \d[\d ]*$"), F.concat(F.lit(" "), _cards(F.substring(rest, F.lit(2), F.length(rest)), key))).otherwise(rest)
+    return F.concat(F.coalesce(F.get(number, F.lit(0)), F.substring(found, 1, 4)), cards)
+
+
+def _social_security(found: Column, key: str) -> Column:
+    """Areas run from 001 to 899 without 666, groups from 01 and serial numbers from 0001."""
+    area, group, serial = (F.split_part(found, F.lit("-"), F.lit(i)).cast("bigint") for i in (1, 2, 3))
+    areas = area - F.when(area > 666, 2).otherwise(1)
+    new = permute((areas * 99 + group - 1) * 9999 + serial - 1, F.lit(898 * 99), F.lit(9999), key)
+    new_area = F.floor(new / (99 * 9999)) + 1
+    parts = (
+        (new_area + F.when(new_area >= 666, 1).otherwise(0), 3),
+        (F.floor(new / 9999) % 99 + 1, 2),
+        (new % 9999 + 1, 4),
+    )
+    valid = area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0)
+    return F.when(valid, F.concat_ws("-", *[F.lpad(part.cast("string"), n, "0") for part, n in parts])).otherwise(found)
+
+
 def _phone(found: Column, key: str) -> Column:
     """North American area codes and exchanges run from 200 to 999; of other numbers the first three digits stay."""
     digits = F.regexp_replace(found, r"\D", "")
@@ -168,13 +238,14 @@ def personal_values(text: Column) -> Column:
 
 def pseudonym(found: Column, key: str) -> Column:
     """The pseudonym of one value; numbers that fail their check and dates that don't exist stay."""
+    new = F.when(found.contains("@"), _email(found, key))
+    for pattern, looks in DATES.items():
+        new = new.when(found.rlike(f"^{looks}$"), _date(found, pattern, key))
     return (
-        F.when(found.contains("@"), _email(found, key))
-        .when(found.rlike(r"^\d{4}-\d\d-\d\d$"), _date(found, "yyyy-MM-dd", key))
-        .when(found.rlike(r"^\d\d\.\d\d\.\d{4}$"), _date(found, "dd.MM.yyyy", key))
-        .when(found.rlike(r"^\d\d/\d\d/\d{4}$"), _date(found, "dd/MM/yyyy", key))
-        .when(found.rlike(rf"^{ADDRESS}$"), _address(found, key))
+        new.when(found.rlike(rf"^{ADDRESS}$"), _address(found, key))
+        .when(found.rlike(f"^{SOCIAL_SECURITY}$"), _social_security(found, key))
         .when(found.rlike(rf"^(?:{PHONE})$"), _phone(found, key))
+        .when(found.rlike("^[A-Z]"), _iban(found, key))
         .otherwise(_cards(found, key))
     )
 

@@ -8,6 +8,7 @@ import random
 import re
 import string
 from collections import Counter
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -397,6 +398,30 @@ def test_telephone_numbers_stay_telephone_numbers(spark):
     assert out[4:] == texts[4:]
 
 
+def iban_valid(number: str) -> bool:
+    return int("".join(str(int(c, 36)) for c in number[4:] + number[:4])) % 97 == 1
+
+
+def test_account_and_security_numbers_and_written_dates_keep_their_format(spark):
+    # Made-up numbers; those of the last texts are invalid.
+    german, british, card = "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "4111 1111 1111 1111"
+    texts = [f"to {german}.", german.replace(" ", ""), f"{british} is paid", f"BE68 5390 0754 7034 PLUS", f"AB12 {card}",
+             "078-05-1120", "born 1 March 1980, 1980/03/01, March 1, 1980", "DE88 3704 0044 0532 0130 00", "666-05-1120", "31 June 1980"]
+    found = documents(spark, texts).select("doc_id", "text", pseudonyms.personal_values(F.col("text")).alias("found"))
+    new = found.withColumn("new", F.transform("found", lambda v: pseudonyms.pseudonym(v, "key")))
+    out = [r[0] for r in new.orderBy("doc_id").select(pseudonyms.replace_values(F.col("text"), F.col("found"), F.col("new"))).collect()]
+    hidden = re.fullmatch(r"to (DE\d\d( \d{4}){4} \d\d)\.", out[0])[1]
+    assert hidden != german and iban_valid(hidden.replace(" ", "")) and out[1] == hidden.replace(" ", "")
+    assert re.fullmatch(r"GB\d\dWEST\d{14} is paid", out[2]) and out[2] != texts[2] and iban_valid(out[2][:22])
+    assert re.fullmatch(r"BE\d\d( \d{4}){3} PLUS", out[3]) and iban_valid(out[3][:19].replace(" ", "")) and out[3] != texts[3]
+    assert out[4].startswith("AB12 ") and out[4][5:] != card and luhn_valid(out[4][5:].replace(" ", ""))
+    assert re.fullmatch(r"\d{3}-\d\d-\d{4}", out[5]) and out[5] != texts[5]
+    written, slashed, american = re.fullmatch(r"born (\d+ \w+ \d{4}), (\d{4}/\d\d/\d\d), (\w+ \d+, \d{4})", out[6]).groups()
+    days = {datetime.strptime(written, "%d %B %Y"), datetime.strptime(slashed, "%Y/%m/%d"), datetime.strptime(american, "%B %d, %Y")}
+    assert len(days) == 1 and days != {datetime(1980, 3, 1)}
+    assert out[7:] == texts[7:]
+
+
 def test_patience_alignment_pairs_equal_words_in_order():
     a, b = "x one two three y four x".split(), "one two zwei three four".split()
     assert patience_alignment(a, b) == [(1, 0), (2, 1), (3, 3), (5, 4)]
