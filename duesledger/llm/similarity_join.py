@@ -37,6 +37,8 @@ COUNTERS = 1 << 20
 ENTRY_COST = 10
 #: Small sets never have more shingles than this.
 LARGEST_SMALL = 24
+#: Ids of up to this many texts (20 bytes each) are sent to every task, so that the texts stay where they are.
+SENT_IDS = 1_000_000
 #: Shingle counts of this many tasks (64 kB each) are added up at a time.
 ADDED_TASKS = 1000
 
@@ -204,7 +206,8 @@ def _compare(pairs: DataFrame, documents: DataFrame, first: DataFrame, words: in
     """Those of ``pairs`` (nodes ``a``, ``b``) whose whole sets are similar enough."""
     pairs = store_once(pairs)
     wanted = store_once(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(first, "node"))
-    texts = documents.select(row_key().alias("row_key"), "text").join(wanted, "row_key")
+    ids = F.broadcast(wanted) if wanted.count() <= SENT_IDS else wanted
+    texts = documents.select(row_key().alias("row_key"), "text").join(ids, "row_key")
     # Stored, so that each set is made once and not for each of its pairs.
     sets = store_once(
         texts.select("node", split_words(lower_ascii(F.col("text"))).alias("words")).select(
