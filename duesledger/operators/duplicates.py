@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from duesledger.plans.storage import store_once
+
 
 def plain_name(name: str | None) -> str | None:
     """``name`` without case, accents and surplus white space; None if nothing is left."""
@@ -66,16 +68,18 @@ def similar_members(members: DataFrame) -> DataFrame:
     that share a form are compared. Members with the same name are compared
     once, so a crowded postcode or a common name costs no comparisons of its own.
     """
-    named = members.select(F.col("id"), "name", _plain_names("name").alias("plain"), plain_postcode(F.col("postcode")).alias("place")).dropna(
-        subset=["plain", "place"]
-    )
+    plain = members.select(F.col("id"), "name", _plain_names("name").alias("plain"), plain_postcode(F.col("postcode")).alias("place"))
+    named = store_once(plain.dropna(subset=["plain", "place"]))
     without = lambda i: F.concat(F.substring("plain", F.lit(1), i), F.substring("plain", i + 2, F.char_length("plain")))
     forms = F.array_union(F.array("plain"), F.transform(F.sequence(F.lit(0), F.char_length("plain") - 1), without))
-    listed = named.select("place", "plain").distinct().select("place", "plain", F.explode(forms).alias("form"))
-    other = listed.select("place", "form", F.col("plain").alias("other_plain"))
-    alike = (
-        listed.join(other, ["place", "form"])
-        .filter((F.col("plain") < F.col("other_plain")) & (F.levenshtein("plain", "other_plain") == 1))
+    # The names are compared themselves, so a number can stand for each form.
+    numbers = F.array_distinct(F.transform(forms, lambda form: F.xxhash64(form)))
+    listed = named.select("place", "plain").distinct().select("place", "plain", F.explode(numbers).alias("form"))
+    other = listed.select("place", F.col("plain").alias("other_plain"), "form")
+    # Spark takes the forms for as few as the names, and would send them all to the driver and every task.
+    alike = store_once(
+        listed.join(other.hint("merge"), ["place", "form"])
+        .filter((F.col("plain") < F.col("other_plain")) & (F.levenshtein("plain", "other_plain", 1) == 1))
         .select("place", "plain", "other_plain")
         .distinct()
     )

@@ -64,6 +64,19 @@ def test_names_one_character_apart_are_all_found(spark):
     assert_same_rows(rows_of(similar_members(spark.createDataFrame(rows, PARTNER))), expected)
 
 
+def test_shortened_names_are_not_sent_to_every_task(spark, tmp_path):
+    # Made-up names, no two alike but the last: their shortened forms take many times the room of the names.
+    names = [f"{i:04d}" * 10 for i in range(2000)] + ["0007" * 9 + "000"]
+    rows = [tuple(dict(id=i, name=name, postcode="1000").get(f.name) for f in PARTNER.fields) for i, name in enumerate(names)]
+    spark.createDataFrame(rows, PARTNER).write.parquet(f"{tmp_path}/partners")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "8m")
+    try:
+        found = rows_of(similar_members(spark.read.schema(PARTNER).parquet(f"{tmp_path}/partners")))
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert_same_rows(found, [(7, 2000, names[7], names[2000])])
+
+
 def test_alerts_do_not_depend_on_arrival_or_restarts(spark, tmp_path):
     rng = random.Random(8)
     lines = []
