@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duesledger.config import DEFAULT_RULES, SettlementRules
+from duesledger.plans.storage import store_once
 
 LINE_CHECKS = (
     "repeated_export",
@@ -33,6 +34,9 @@ QUARANTINE_REASONS = (
     "unknown_partner",
 )
 
+# Lines whose copies one task looks for: its memory stays the same however long the export is.
+LINES_PER_TASK = 250_000
+
 PARTNER_CHECKS = (
     "null_active",
     "null_member_since",
@@ -46,9 +50,12 @@ PARTNER_CHECKS = (
 
 
 def missing_ids(ids: DataFrame, partners: DataFrame, rules: SettlementRules = DEFAULT_RULES) -> DataFrame:
-    """The distinct values of ``ids.id`` that name no partner row."""
+    """The distinct values of ``ids.id`` that name no partner row.
+
+    They are stored, so that Spark knows how few they are and doesn't shuffle the large tables to match them.
+    """
     distinct = ids.filter(F.col("id").isNotNull()).distinct()
-    return distinct.join(partners.select("id"), "id", "left_anti")
+    return store_once(distinct.join(partners.select("id"), "id", "left_anti"))
 
 
 def line_flags(lines: DataFrame, products: DataFrame, partners: DataFrame, rules: SettlementRules = DEFAULT_RULES) -> DataFrame:
@@ -83,16 +90,22 @@ def _check_rows(counts: DataFrame, names: tuple[str, ...]) -> DataFrame:
 def membership_line_checks(lines: DataFrame, products: DataFrame, partners: DataFrame, rules: SettlementRules = DEFAULT_RULES) -> DataFrame:
     """How many lines fail each check: copies beyond the first, and distinct lines per check.
 
-    Copies of a line are identical, so lines are first reduced to one row per
-    ``line_id`` carrying its number of copies; the checks are then counted.
+    Lines are first reduced to one row per ``line_id`` with its number of copies
+    and, as bits of one number, the checks that it fails; these are then counted.
     """
     flagged = line_flags(lines, products, partners, rules)
-    per_line = flagged.groupBy("line_id").agg(
-        F.count("*").alias("copies"), *[F.max(c).alias(c) for c in LINE_CHECKS[1:]]
+    bits = {name: 1 << i for i, name in enumerate(LINE_CHECKS[1:])}
+    failed = sum((F.when(F.col(name), bit).otherwise(0) for name, bit in bits.items()), F.lit(0))
+    tasks = lines.count() // LINES_PER_TASK + 1
+    per_line = (
+        flagged.select("line_id", failed.alias("failed"))
+        .repartition(tasks, "line_id")
+        .groupBy("line_id")
+        .agg(F.count("*").alias("copies"), F.bit_or("failed").alias("failed"))
     )
     counts = per_line.agg(
         F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("repeated_export"),
-        *[F.count_if(F.col(c)).alias(c) for c in LINE_CHECKS[1:]],
+        *[F.count_if(F.col("failed").bitwiseAND(bit) != 0).alias(name) for name, bit in bits.items()],
     )
     return _check_rows(counts, LINE_CHECKS)
 

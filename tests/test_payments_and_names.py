@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import defaultdict
 from datetime import date, datetime, timedelta
 from decimal import Decimal as D
 
+from duesledger.operators import quality
 from duesledger.operators.duplicates import plain_name, similar_members
 from duesledger.operators.payments import payment_allocation
 from duesledger.plans.storage import latest_version
@@ -77,6 +79,26 @@ def test_shortened_names_are_not_sent_to_every_task(spark, tmp_path):
     assert_same_rows(found, [(7, 2000, names[7], names[2000])])
 
 
+def test_copies_of_lines_are_counted_in_tasks_of_bounded_size(spark, monkeypatch, capsys):
+    monkeypatch.setattr(quality, "LINES_PER_TASK", 10, raising=False)
+    kinds = [dict(state="paid", date_to=date(2020, 12, 31)), dict(date_to=date(2019, 12, 31)), dict()]
+    rows = []
+    for i in range(45):
+        row = dict(line_id=i, partner_id=i % 9, product_id=i % 5 or None, date_from=date(2020, 1, 1), created_at=datetime(2020, 3, 1 + i % 2), member_price=D(1)) | kinds[i % 3]
+        rows += [tuple(row.get(f.name) for f in MEMBERSHIP_LINE.fields)] * (1 + i % 2)
+    products = spark.createDataFrame([(i,) for i in range(1, 4)], "id long")
+    partners = spark.createDataFrame([(i,) for i in range(7)], "id long")
+    checks = quality.membership_line_checks(spark.createDataFrame(rows, MEMBERSHIP_LINE), products, partners)
+    expected = [
+        ("repeated_export", 22), ("null_date_to", 15), ("date_to_before_from", 15), ("null_product", 9),
+        ("unknown_product", 9), ("unknown_partner", 10), ("null_state", 30), ("entered_late", 22),
+    ]
+    assert_same_rows(rows_of(checks), expected)
+    checks.explain()
+    # 67 rows: the lines are dealt out before any task collects their ids.
+    assert re.search(r"hashpartitioning\(line_id#\d+L?, 7\)", capsys.readouterr().out)
+
+
 def test_alerts_do_not_depend_on_arrival_or_restarts(spark, tmp_path):
     rng = random.Random(8)
     lines = []
