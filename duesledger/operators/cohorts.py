@@ -86,10 +86,10 @@ def member_paid_profile(paid_lines: DataFrame, runs: SettlementRuns) -> DataFram
     )
 
 
-def run_cohort(is_candidate: Column, rules: SettlementRules = DEFAULT_RULES) -> Column:
+def run_cohort(is_candidate: Column, rules: SettlementRules = DEFAULT_RULES, first_paid: str = "first_paid") -> Column:
     """``new``, ``renewal`` or NULL, from ``first_paid``, ``member_since`` and the run's dates; new beats renewal."""
     tenure_ok = F.coalesce(F.col("member_since") < F.col("tenure_before"), F.lit(False))
-    return F.when(F.col("first_paid").between(F.col("new_from"), F.col("new_to")), F.lit(rules.new_label)).when(
+    return F.when(F.col(first_paid).between(F.col("new_from"), F.col("new_to")), F.lit(rules.new_label)).when(
         is_candidate & tenure_ok, F.lit(rules.renewal_label)
     )
 
@@ -116,8 +116,12 @@ def classify_profiles(
     partners: DataFrame,
     runs: SettlementRuns,
     rules: SettlementRules = DEFAULT_RULES,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Classify members from their paid profile (:func:`member_paid_profile`) for every run."""
+    """Classify members from their paid profile (:func:`member_paid_profile`) for every run.
+
+    ``keep`` names further columns of the profile or of the run's calendar to carry along.
+    """
     spark = partners.sparkSession
     members = eligible_partners(partners, rules).select(
         F.col("id").alias("partner_id"), *MEMBER_COLUMNS
@@ -145,6 +149,7 @@ def classify_profiles(
         tenure_ok.alias("tenure_ok"),
         run_cohort(is_candidate, rules).alias("cohort"),
         *MEMBER_COLUMNS,
+        *keep,
     ).filter(F.col("is_new") | F.col("is_candidate"))
 
 

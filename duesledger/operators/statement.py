@@ -51,8 +51,13 @@ def counted_members(ledger: DataFrame, rules: SettlementRules = DEFAULT_RULES) -
     return ledger.filter(is_counted(rules))
 
 
-def payee_figures(ledger: DataFrame, rules: SettlementRules = DEFAULT_RULES) -> DataFrame:
-    """Per (run, payee id): members and fees as branch, as umbrella, and recruits and premiums."""
+def payee_figures(
+    ledger: DataFrame, rules: SettlementRules = DEFAULT_RULES, by: tuple[str, ...] = ("year", "period")
+) -> DataFrame:
+    """Per (run, payee id): members and fees as branch, as umbrella, and recruits and premiums.
+
+    ``by`` names the columns that tell the runs apart.
+    """
     counted = is_counted(rules)
     is_new = F.col("cohort") == F.lit(rules.new_label)
 
@@ -73,7 +78,7 @@ def payee_figures(ledger: DataFrame, rules: SettlementRules = DEFAULT_RULES) ->
             entry("recruiter", "recruiter_id", "premium", is_new),
         )
     )
-    expanded = ledger.select("year", "period", F.inline(entries))
+    expanded = ledger.select(*by, F.inline(entries))
 
     def measures(role: str, count_name: str, sum_name: str) -> list[Column]:
         mine = F.col("role") == F.lit(role)
@@ -82,7 +87,7 @@ def payee_figures(ledger: DataFrame, rules: SettlementRules = DEFAULT_RULES) ->
             F.sum(F.when(mine, F.col("amount"))).alias(sum_name),
         ]
 
-    return expanded.groupBy("year", "period", "payee_id").agg(
+    return expanded.groupBy(*by, "payee_id").agg(
         *measures("branch", "branch_members", "branch_fees"),
         *measures("umbrella", "umbrella_members", "umbrella_fees"),
         *measures("recruiter", "recruits", "premiums"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import shutil
 from collections import Counter, defaultdict
 from datetime import date, datetime
 from decimal import Decimal as D
@@ -18,11 +19,12 @@ from duesledger.operators import forecast as fc
 from duesledger.operators.calendar import SettlementRuns
 from duesledger.operators.hierarchy import hierarchy_depth, hierarchy_totals
 from duesledger.operators.ledger import member_ledger
+from duesledger.operators.lines import paid_membership_lines
 from duesledger.operators.specification import statement_specification
 from duesledger.operators.statement import settlement_statement
 from duesledger.operators.versions import cohort_versions
 from duesledger.plans import jobs, reports
-from duesledger.plans.incremental import finished_runs, incremental_settlement
+from duesledger.plans.incremental import finished_runs, incremental_settlement, settled_ledger
 from duesledger.schemas import STATEMENT
 from duesledger.sources.tables import SettlementTables
 from tests import fixture as fx
@@ -142,6 +144,54 @@ def test_corrections_equal_full_settlements(spark, tmp_path):
         incremental_settlement(tables, [date(2024, 1, 15)], years, history)
 
 
+def lines_until(tables, moment: datetime):
+    return tables.replace(membership_lines=tables.lines.filter(F.col("created_at") <= local_time(moment)))
+
+
+def test_a_run_stores_only_the_ledger_rows_that_it_changes(spark, tmp_path):
+    tables, years, history = SettlementTables(spark, data_dir("sf0.001")), [2021, 2022], str(tmp_path)
+    runs_on = [date(2022, 1, 15), date(2023, 1, 15), date(2024, 1, 15)]
+    incremental_settlement(tables, runs_on, years, history).collect()
+    before, changed = Counter(), 0
+    for run_on, known_until in zip(runs_on, (datetime(2022, 1, 15), datetime(2023, 1, 15), datetime(2030, 1, 1))):
+        ended = [y for y in years if y < run_on.year]
+        full = rows_of(member_ledger(lines_until(tables, known_until), SettlementRuns.of(ended, "DEC")))
+        assert_same_rows(rows_of(settled_ledger(tables, history, ended, run_on)), full)
+        changed += ((now := Counter(full)) - before).total() + (before - now).total()
+        before = now
+    stored = [os.path.join(d, f) for d, _, names in os.walk(history) for f in names if "/ledger/" in d and f.endswith(".parquet")]
+    assert spark.read.parquet(*stored).filter("member_id IS NOT NULL").count() == changed
+
+
+def test_only_members_with_new_lines_are_settled_anew(spark, tmp_path):
+    tables, years = SettlementTables(spark, data_dir("sf0.001")), [2021, 2022]
+    runs_on, history, until = [date(2022, 1, 15), date(2024, 1, 15)], str(tmp_path), datetime(2022, 6, 1)
+    early = lines_until(tables, until)
+    incremental_settlement(early, runs_on[:1], years, history)
+    # Then all members are made to choose another branch, for the test.
+    moved = tables.replace(partners=tables.members.withColumn("chosen_branch_id", F.lit(102).cast("long")))
+    incremental_settlement(moved, runs_on, years, history)
+    late = paid_membership_lines(tables.lines.filter(F.col("created_at") > local_time(until)), tables.products)
+    renewed = {r.partner_id for r in late.select("partner_id").distinct().collect()}
+    old = rows_of(member_ledger(early, SettlementRuns.of(2021, "DEC")))
+    new = rows_of(member_ledger(moved, SettlementRuns.of(years, "DEC")))
+    expected = [r for r in old if r[2] not in renewed] + [r for r in new if r[0] == 2022 or r[2] in renewed]
+    assert_same_rows(rows_of(settled_ledger(moved, history, years)), expected)
+
+
+def test_a_history_with_whole_ledgers_goes_on(spark, tmp_path):
+    tables, years, runs_on = SettlementTables(spark, data_dir("sf0.001")), [2021, 2022], [date(2022, 1, 15), date(2024, 1, 15)]
+    early, history, older = lines_until(tables, datetime(2022, 6, 1)), f"{tmp_path}/history", f"{tmp_path}/older"
+    incremental_settlement(early, runs_on[:1], years, history)
+    # The same run as older versions stored it: each run in one folder, with the whole ledger of a year.
+    run = shutil.copytree(f"{history}/run_on=2022-01-15", f"{older}/run_on=2022-01-15")
+    spark.read.parquet(f"{history}/profiles/run_on=2022-01-15").write.parquet(f"{run}/profiles")
+    jobs.write_ledger(settled_ledger(early, history, [2021]), SettlementRuns.of(2021, "DEC"), f"{run}/ledger")
+    found = [rows_of(incremental_settlement(tables, runs_on, years, folder)) for folder in (older, history)]
+    assert_same_rows(*found)
+    assert_same_rows(*[rows_of(settled_ledger(tables, folder, years)) for folder in (older, history)])
+
+
 def test_forecast_beats_the_plain_share(spark, tmp_path):
     src = data_dir("sf0.01")
     chances = {r.member_id: r.chance for r in reports.renewal_forecast(spark, src, output=str(tmp_path)).collect()}
